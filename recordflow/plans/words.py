@@ -18,7 +18,7 @@ from pyspark.sql.functions import pandas_udf
 
 from recordflow.functions.text import word_tokens
 from recordflow.sinks.text import key_value_line, write_sorted_lines
-from recordflow.sources.lines import read_table
+from recordflow.sources.lines import number_lines, read_table
 
 PROSE_TABLE = "prose_lines"
 
@@ -142,6 +142,12 @@ def distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_words_per_file(read_table(spark, tables_dir, PROSE_TABLE))
 
 
+def line_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each prose file's lines numbered from zero in file order."""
+    lines = read_table(spark, tables_dir, PROSE_TABLE).select("file", "byte_offset", "value")
+    return number_lines(lines).select("file", "line_no", "value")
+
+
 # ---- batch job ----------------------------------------------------------------------
 
 
@@ -180,3 +186,13 @@ WORD_DOCUMENT_FREQUENCY_SQL = (
     _TOKENS_SQL
     + "\nSELECT word, count(DISTINCT file) AS files, count(*) AS n FROM toks GROUP BY word"
 )
+
+TOKEN_POSITIONS_SQL = _TOKENS_SQL.replace(
+    "unnest(CASE", "generate_subscripts(CASE WHEN s = '' THEN [''] WHEN rtrim(s, ' ') = '' "
+    "THEN []::VARCHAR[] ELSE string_split(rtrim(s, ' '), ' ') END, 1) - 1 AS position,\n"
+    "         unnest(CASE"
+) + "\nSELECT file, byte_offset, CAST(position AS INTEGER) AS position, word AS token FROM toks"
+
+LINE_NUMBERS_SQL = """
+SELECT file, row_number() OVER (PARTITION BY file ORDER BY byte_offset) - 1 AS line_no, value
+FROM (SELECT DISTINCT file, byte_offset, value FROM prose_lines)"""
