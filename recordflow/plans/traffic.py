@@ -26,6 +26,7 @@ from recordflow.functions.text import (
     split_fields,
 )
 from recordflow.operators.aggregates import count_by_key, int_div, sum_by_key
+from recordflow.operators.graph import connected_components
 from recordflow.operators.ordering import top_with_ties
 from recordflow.operators.routing import route_by_prefix
 from recordflow.sinks.text import key_value_line, write_buckets, write_sorted_lines
@@ -258,6 +259,28 @@ def total_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
+def device_groups(lines: DataFrame) -> DataFrame:
+    """``phone, group_phone, group_size``: phones linked through shared devices, transitively.
+
+    Phones and devices are the nodes of one graph (kept apart by a one-letter
+    tag, so equal texts stay different nodes) with an edge per valid line of
+    five or more fields.  Each phone gets the smallest phone of its connected
+    component and the number of phones in it.
+    """
+    v = valid_lines(lines, "phone", "device", "n_fields").where(F.col("n_fields") >= 5)
+    edges = v.select(
+        F.concat(F.lit("p"), "phone").alias("src"), F.concat(F.lit("d"), "device").alias("dst")
+    ).distinct()
+    comp = connected_components(edges)
+    phones = comp.where(F.col("node").startswith("p")).select(
+        F.substring("node", 2, 1 << 30).alias("phone"), "component"
+    )
+    groups = phones.groupBy("component").agg(
+        F.min("phone").alias("group_phone"), F.count(F.lit(1)).alias("group_size")
+    )
+    return phones.join(groups, "component").select("phone", "group_phone", "group_size")
+
+
 # ---- queries over a folder of tables ------------------------------------------------
 
 
@@ -345,6 +368,11 @@ def traffic_total_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return total_quantiles(_log(spark, tables_dir))
 
 
+def device_phone_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phones grouped by shared devices."""
+    return device_groups(_log(spark, tables_dir))
+
+
 # ---- batch jobs ---------------------------------------------------------------------
 
 
