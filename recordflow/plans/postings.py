@@ -52,6 +52,11 @@ def parse_postings(lines: DataFrame) -> DataFrame:
     parsed = decoded.select(
         *decoded.columns,
         F.size(f).alias("n_fields"),
+        F.get(f, 1).alias("title"),
+        F.get(f, 3).alias("city"),
+        F.get(f, 5).alias("industry"),
+        F.get(f, 6).alias("company_size"),
+        F.get(f, 8).alias("education"),
         F.get(f, SALARY_FIELD).alias("salary_text"),
         F.get(f, EXPERIENCE_FIELD).alias("work_year"),
     ).withColumn("salary", salary_lower_bound_expr(F.col("salary_text")))
@@ -274,3 +279,38 @@ def run_paired_records(spark: SparkSession, input_path: str, output_path: str,
     records = paired(spark.read.parquet(input_path), keep_partial)
     write_sorted_lines(records, F.col("record"), output_path, "record")
     return records
+
+
+# ---- salary prediction ----------------------------------------------------------------
+
+SALARY_FEATURES = ["title", "city", "industry", "company_size", "education", "work_year"]
+
+
+def salary_training_rows(lines: DataFrame) -> DataFrame:
+    """Accepted postings with their features and salary label."""
+    return parse_postings(lines).where(F.col("reason").isNull()).select(
+        "file", "byte_offset", *SALARY_FEATURES, "salary"
+    )
+
+
+def run_salary_prediction(spark: SparkSession, input_path: str, model_path: str,
+                          report_path: str | None = None) -> DataFrame:
+    """Job: train the salary model, save it, and write the held-out error report."""
+    from recordflow.models.regression import train_and_predict
+
+    rows = salary_training_rows(spark.read.parquet(input_path))
+    predictions, report = train_and_predict(rows, SALARY_FEATURES, "salary", model_path)
+    if report_path:
+        report.write.mode("overwrite").json(report_path)
+    return predictions.select("file", "byte_offset", "salary", "predicted")
+
+
+def salary_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out salary predictions; the model is saved under the checkpoint folder."""
+    import uuid
+
+    from recordflow.session import checkpoint_dir
+
+    model_path = f"{checkpoint_dir(spark)}/salary_model/{uuid.uuid4().hex}"
+    return run_salary_prediction(spark, f"{tables_dir.rstrip('/')}/{POSTING_TABLE}.parquet",
+                                 model_path)

@@ -47,6 +47,9 @@ def parse_orders(lines: DataFrame) -> DataFrame:
     parsed = body.select(
         *body.columns,
         F.size(f).alias("n_fields"),
+        F.get(f, 2).alias("region"),
+        F.get(f, 4).alias("category"),
+        F.get(f, 9).alias("channel"),
         F.get(f, 5).alias("installed_text"),
         F.get(f, 6).alias("appointment_text"),
         F.get(f, 13).alias("brand"),
@@ -370,3 +373,39 @@ FROM used GROUP BY brand, month"""
 REPEATED_SERVICE_RECORDS_SQL = """
 SELECT value, count(*) AS copies, count(DISTINCT file) AS files
 FROM service_lines WHERE byte_offset > 0 GROUP BY value HAVING count(*) >= 2"""
+
+
+# ---- days-to-repair prediction --------------------------------------------------------
+
+REPAIR_FEATURES = ["region", "category", "channel", "brand"]
+
+
+def repair_training_rows(lines: DataFrame) -> DataFrame:
+    """Used repair lines with their features and ``used_days`` label."""
+    return parse_orders(lines).where(F.col("reason").isNull()).select(
+        "file", "byte_offset", *REPAIR_FEATURES, F.col("used_days").cast("int").alias("used_days")
+    )
+
+
+def run_repair_days_prediction(spark: SparkSession, input_path: str, model_path: str,
+                               report_path: str | None = None) -> DataFrame:
+    """Job: train the days-to-repair model, save it, and write the held-out error report."""
+    from recordflow.models.regression import train_and_predict
+
+    rows = repair_training_rows(spark.read.parquet(input_path))
+    predictions, report = train_and_predict(rows, REPAIR_FEATURES, "used_days", model_path)
+    if report_path:
+        report.write.mode("overwrite").json(report_path)
+    return predictions.select("file", "byte_offset", "used_days", "predicted")
+
+
+def repair_days_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out days-to-repair predictions; the model is saved under the checkpoint folder."""
+    import uuid
+
+    from recordflow.session import checkpoint_dir
+
+    model_path = f"{checkpoint_dir(spark)}/repair_days_model/{uuid.uuid4().hex}"
+    return run_repair_days_prediction(
+        spark, f"{tables_dir.rstrip('/')}/{SERVICE_TABLE}.parquet", model_path
+    )

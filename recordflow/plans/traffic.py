@@ -373,6 +373,14 @@ def device_phone_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return device_groups(_log(spark, tables_dir))
 
 
+def traffic_usage_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phones segmented by volume, activity hours and statuses (k-means, four segments)."""
+    from recordflow.models.clustering import phone_behaviour, segments
+
+    timed = _timed(_log(spark, tables_dir), "phone", "total", "status")
+    return segments(phone_behaviour(timed))
+
+
 # ---- batch jobs ---------------------------------------------------------------------
 
 
