@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from recordflow.functions.text import word_tokens
 from recordflow.sinks.text import key_value_line, write_sorted_lines
@@ -55,7 +56,7 @@ def document_frequency(lines: DataFrame) -> DataFrame:
     )
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _nfkc_lower(words: pd.Series) -> pd.Series:
     return words.map(lambda w: unicodedata.normalize("NFKC", w).lower())
 
