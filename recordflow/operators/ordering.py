@@ -102,7 +102,8 @@ def ranking_snapshots(ranking: DataFrame, label: str, score: str, sentinel: str)
     snap_last = F.coalesce(s_until - 1, visits_total)
     first = F.greatest(F.col("_visit"), s_from)
     last = F.least(F.coalesce(F.col("_until") - 1, visits_total), snap_last)
-    entries = spans.where(last >= first).select(
+    # greatest() skips nulls, so an absent sentinel must be ruled out explicitly
+    entries = spans.where(s_from.isNotNull() & (last >= first)).select(
         label, score, F.explode(F.sequence(first, last)).alias("visit")
     )
     visit_names = numbered.select(F.col("_visit").alias("visit"), F.col(label).alias("as_of"))
