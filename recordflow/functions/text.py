@@ -10,8 +10,9 @@ field, and a text made only of delimiters yields no field at all.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Regex metacharacters that must be escaped when a delimiter is used literally.
@@ -116,3 +117,19 @@ def split_lines(text: Column | str) -> Column:
     return F.when(text == "", F.array().cast("array<string>")).otherwise(
         F.split(body, "\\r\\n|\\r|\\n", -1)
     )
+
+
+def with_split_fields(df: DataFrame, text: Column | str, delimiter: str,
+                      extract: dict[str, Callable[[Column], Column]], runs: bool = False) -> DataFrame:
+    """Split ``text`` once per row and add one column per entry of ``extract``.
+
+    Each ``extract`` function receives the field array and returns a column.
+    The array is bound once (a lambda over a one-element array, expanded with
+    ``inline``), so however many fields are taken, and however filters on
+    them are pushed down, the line is split a single time.
+    """
+    holder = F.array(F.struct(split_fields(text, delimiter, runs).alias("f")))
+    parts = F.transform(
+        holder, lambda s: F.struct(*[fn(s["f"]).alias(name) for name, fn in extract.items()])
+    )
+    return df.select("*", F.inline(parts))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.functions.text import REPLACEMENT_CHAR, parse_int32, split_fields
+from recordflow.functions.text import REPLACEMENT_CHAR, parse_int32, with_split_fields
 from recordflow.operators.aggregates import int_div
 from recordflow.operators.ordering import carry_forward, ranked
 from recordflow.sinks.text import formatted_line, write_sorted_lines
@@ -48,18 +48,16 @@ def parse_postings(lines: DataFrame) -> DataFrame:
     is null for an accepted line, else the first rule it fails.
     """
     decoded = decode_line_table(skip_header(lines), "GBK")
-    f = split_fields(F.translate(F.col("text"), '"', ""), ",")
-    parsed = decoded.select(
-        *decoded.columns,
-        F.size(f).alias("n_fields"),
-        F.get(f, 1).alias("title"),
-        F.get(f, 3).alias("city"),
-        F.get(f, 5).alias("industry"),
-        F.get(f, 6).alias("company_size"),
-        F.get(f, 8).alias("education"),
-        F.get(f, SALARY_FIELD).alias("salary_text"),
-        F.get(f, EXPERIENCE_FIELD).alias("work_year"),
-    ).withColumn("salary", salary_lower_bound_expr(F.col("salary_text")))
+    parsed = with_split_fields(decoded, F.translate(F.col("text"), '"', ""), ",", extract={
+        "n_fields": F.size,
+        "title": lambda f: F.get(f, 1),
+        "city": lambda f: F.get(f, 3),
+        "industry": lambda f: F.get(f, 5),
+        "company_size": lambda f: F.get(f, 6),
+        "education": lambda f: F.get(f, 8),
+        "salary_text": lambda f: F.get(f, SALARY_FIELD),
+        "work_year": lambda f: F.get(f, EXPERIENCE_FIELD),
+    }).withColumn("salary", salary_lower_bound_expr(F.col("salary_text")))
     reason = (
         F.when(F.col("n_fields") < MIN_FIELDS, F.lit("too_few_fields"))
         .when(~F.col("salary_text").rlike("^[1-9]"), F.lit("no_leading_digit"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.dates import DATE_PREFIX, days_between, lenient_date
-from recordflow.functions.text import split_fields
+from recordflow.functions.text import with_split_fields
 from recordflow.operators.aggregates import int_div
 from recordflow.operators.ordering import (
     carry_forward,
@@ -42,19 +42,16 @@ def parse_orders(lines: DataFrame) -> DataFrame:
     the lenient dates ``installed, appointment``, ``used_days`` and
     ``reason``: null for a used line, else the first rule it fails.
     """
-    f = split_fields("value", ",")
-    body = skip_header(lines)
-    parsed = body.select(
-        *body.columns,
-        F.size(f).alias("n_fields"),
-        F.get(f, 2).alias("region"),
-        F.get(f, 4).alias("category"),
-        F.get(f, 9).alias("channel"),
-        F.get(f, 5).alias("installed_text"),
-        F.get(f, 6).alias("appointment_text"),
-        F.get(f, 13).alias("brand"),
-        F.get(f, 26).alias("service_type"),
-    )
+    parsed = with_split_fields(skip_header(lines), "value", ",", extract={
+        "n_fields": F.size,
+        "region": lambda f: F.get(f, 2),
+        "category": lambda f: F.get(f, 4),
+        "channel": lambda f: F.get(f, 9),
+        "installed_text": lambda f: F.get(f, 5),
+        "appointment_text": lambda f: F.get(f, 6),
+        "brand": lambda f: F.get(f, 13),
+        "service_type": lambda f: F.get(f, 26),
+    })
     parsed = parsed.withColumn("installed", lenient_date("installed_text")).withColumn(
         "appointment", lenient_date("appointment_text")
     )

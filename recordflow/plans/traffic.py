@@ -23,7 +23,7 @@ from recordflow.functions.text import (
     UNICODE_DIGITS,
     parse_ascii_long,
     parse_int32,
-    split_fields,
+    with_split_fields,
 )
 from recordflow.operators.aggregates import count_by_key, int_div, sum_by_key
 from recordflow.operators.graph import connected_components
@@ -39,25 +39,28 @@ _MAX_EPOCH_MS = 9_223_372_036_854_775
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
-    """Parse every line: adds ``n_fields, phone, up, down, total, reason`` and ``record_ms``.
+    """Parse every line: adds ``n_fields, phone, device, up, down, status, record_ms, reason, total``.
 
     ``reason`` is null for a valid line, else ``too_few_fields`` (under three
     fields) or ``bad_amount`` (an amount that is not a 32-bit integer).
     ``record_ms`` is field 0 when it is an optional-sign run of ASCII digits.
+    Each line is split once, whatever is taken from it.
     """
-    f = split_fields("value", "\t", runs=True)
-    n = F.size(f)
-    up = F.when(n >= 3, parse_int32(F.element_at(f, -3)))
-    down = F.when(n >= 3, parse_int32(F.element_at(f, -2)))
-    parsed = lines.select(
-        *lines.columns,
-        n.alias("n_fields"),
-        F.when(n >= 3, F.get(f, 1)).alias("phone"),
-        F.when(n >= 5, F.get(f, 2)).alias("device"),
-        up.alias("up"),
-        down.alias("down"),
-        F.when(n >= 1, F.element_at(f, -1)).alias("status"),
-        parse_ascii_long(F.get(f, 0)).alias("record_ms"),
+    fields = with_split_fields(lines, "value", "\t", runs=True, extract={
+        "n_fields": F.size,
+        "phone": lambda f: F.when(F.size(f) >= 3, F.get(f, 1)),
+        "device": lambda f: F.when(F.size(f) >= 5, F.get(f, 2)),
+        "_up_text": lambda f: F.when(F.size(f) >= 3, F.try_element_at(f, F.lit(-3))),
+        "_down_text": lambda f: F.when(F.size(f) >= 3, F.try_element_at(f, F.lit(-2))),
+        "status": lambda f: F.try_element_at(f, F.lit(-1)),
+        "_time_text": lambda f: F.get(f, 0),
+    })
+    parsed = fields.select(
+        *lines.columns, "n_fields", "phone", "device",
+        parse_int32("_up_text").alias("up"),
+        parse_int32("_down_text").alias("down"),
+        "status",
+        parse_ascii_long("_time_text").alias("record_ms"),
     )
     return parsed.withColumn(
         "reason",
@@ -94,18 +97,20 @@ def record_hour(ms: str = "record_ms"):
 
 
 def valid_lines(lines: DataFrame, *cols: str) -> DataFrame:
-    """Valid lines, one row per (file, byte_offset), with the requested parsed columns."""
+    """Valid lines, one row per (file, byte_offset), with the requested parsed columns.
+
+    Copies of a row agree in every column, so the narrow projection is
+    deduplicated as a whole: a hash aggregate combined inside each task.
+    """
     keep = ["file", "byte_offset", *[c for c in cols if c not in ("file", "byte_offset")]]
     parsed = parse_records(lines).where(F.col("reason").isNull())
-    return parsed.select(*keep).dropDuplicates(["file", "byte_offset"])
+    return parsed.select(*keep).distinct()
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """``file, byte_offset, value, reason`` for every line the totals jobs cannot use."""
     parsed = parse_records(lines).where(F.col("reason").isNotNull())
-    return parsed.select("file", "byte_offset", "value", "reason").dropDuplicates(
-        ["file", "byte_offset"]
-    )
+    return parsed.select("file", "byte_offset", "value", "reason").distinct()
 
 
 def log_fields(lines: DataFrame) -> DataFrame:
@@ -127,7 +132,7 @@ def prefix_totals(lines: DataFrame) -> DataFrame:
 def distinct_record_totals(lines: DataFrame) -> DataFrame:
     """``phone, total, records``: totals where identical text in one file counts once."""
     parsed = parse_records(lines).where(F.col("reason").isNull())
-    distinct = parsed.select("file", "value", "phone", "total").dropDuplicates(["file", "value"])
+    distinct = parsed.select("file", "value", "phone", "total").distinct()
     return distinct.groupBy("phone").agg(
         F.sum("total").alias("total"), F.count(F.lit(1)).alias("records")
     )

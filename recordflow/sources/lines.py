@@ -72,7 +72,9 @@ def number_lines(lines: DataFrame, file: str = "file", offset: str = "byte_offse
     """
     chunked = lines.withColumn("_chunk", F.floor(F.col(offset) / F.lit(chunk_bytes)))
     spread = chunked.repartition(file, "_chunk")
-    unique = spread.dropDuplicates([file, "_chunk", offset])
+    # copies of a row agree in every column; grouping on all of them keeps the
+    # (file, chunk) partitioning, so no second shuffle is needed
+    unique = spread.distinct()
     sizes = unique.groupBy(file, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(file).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(

@@ -112,8 +112,9 @@ def run_traffic_ingest_stream(spark: SparkSession, landing: str, state: str, che
     A row delivered twice within the stream's micro-batch is stored once.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = traffic_plan.parse_records(batch).dropDuplicates(["file", "byte_offset"])
-        parsed = parsed.persist()
+        parsed = traffic_plan.parse_records(batch).select(
+            "file", "byte_offset", "value", "received_at", "phone", "up", "down", "reason"
+        ).distinct().persist()
         valid = parsed.where(F.col("reason").isNull()).select(
             "file", "byte_offset", "phone", "up", "down", "received_at"
         )
@@ -189,7 +190,7 @@ def run_repair_ranking_stream(spark: SparkSession, landing: str, state: str, che
     idempotent.  ``{state}/brands`` holds the per-brand sums and counts.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.dropDuplicates(["file", "byte_offset"])
+        lines = batch.distinct()
         used = service_plan.repairs(lines)
         contrib = used.groupBy("file", "brand").agg(
             F.count(F.lit(1)).alias("repairs"), F.sum("used_days").cast("bigint").alias("days")
