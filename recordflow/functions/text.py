@@ -124,12 +124,11 @@ def with_split_fields(df: DataFrame, text: Column | str, delimiter: str,
     """Split ``text`` once per row and add one column per entry of ``extract``.
 
     Each ``extract`` function receives the field array and returns a column.
-    The array is bound once (a lambda over a one-element array, expanded with
-    ``inline``), so however many fields are taken, and however filters on
-    them are pushed down, the line is split a single time.
+    The array is produced by a generator (``inline`` of a one-element array),
+    so it is an attribute of its own: however many fields are taken, and
+    however filters on them are pushed down, the line is split a single time.
     """
-    holder = F.array(F.struct(split_fields(text, delimiter, runs).alias("f")))
-    parts = F.transform(
-        holder, lambda s: F.struct(*[fn(s["f"]).alias(name) for name, fn in extract.items()])
-    )
-    return df.select("*", F.inline(parts))
+    holder = F.array(F.struct(split_fields(text, delimiter, runs).alias("_fields")))
+    split = df.select("*", F.inline(holder))
+    f = F.col("_fields")
+    return split.select(*df.columns, *[fn(f).alias(name) for name, fn in extract.items()])
