@@ -10,11 +10,10 @@ recomputation after a lost executor) stays one round deep.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.session import checkpoint_dir
+from recordflow.operators.lineage import materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -51,26 +50,17 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return edges.join(centres, "src", "left_semi").limit(1).count() == 0
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared checkpoint folder, computing it only once."""
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    saved = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return saved
-
-
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``node, component`` for every node of ``edges(src, dst)``.
 
     ``component`` is the smallest node of the node's connected component.
     Node values must be comparable (strings or integers).
     """
-    checkpoint_dir(edges.sparkSession)
     current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     nodes = _both_ways(edges.select("src", "dst")).select(F.col("src").alias("node")).distinct()
-    current = _materialize(current)
+    current = materialize(current)
     for _ in range(max_rounds):
-        current = _materialize(_small_star(_large_star(current)))
+        current = materialize(_small_star(_large_star(current)))
         if _is_star_forest(current):
             break
     else:

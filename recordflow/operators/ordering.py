@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.operators.lineage import materialize
 from recordflow.sources.lines import CHUNK_BYTES
 
 
@@ -22,13 +23,14 @@ def carry_forward(df: DataFrame, value: str, out: str, by: str = "file",
     Rows are grouped by ``by`` and ordered by ``order`` (a byte offset); a row
     with no earlier non-null value gets ``initial``.  Rows are shuffled once by
     (``by``, chunk of ``order``); the fill runs inside each chunk and a small
-    table of each chunk's last value carries it across chunk borders.
+    table of each chunk's last value carries it across chunk borders.  The
+    (narrow) input is materialised first, so both passes read it once.
     """
-    chunked = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_bytes))).repartition(
-        by, "_chunk"
-    )
+    rows = materialize(df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_bytes))))
+    chunked = rows.repartition(by, "_chunk")
     has_value = F.col(value).isNotNull()
-    chunk_last = chunked.groupBy(by, "_chunk").agg(
+    # one row per (file, chunk) and task before the shuffle: a combining aggregate
+    chunk_last = rows.groupBy(by, "_chunk").agg(
         F.max_by(F.col(value), F.when(has_value, F.col(order))).alias("_last")
     )
     earlier = Window.partitionBy(by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -62,8 +64,10 @@ def top_with_ties(df: DataFrame, score: str, k: int, rank_col: str = "rank") ->
 
     ``rank`` is 1 plus the number of rows with a strictly greater score.  The
     cut value comes from a distributed top-k (each task keeps ``k`` rows) and
-    is applied as a scalar filter, so only the winners reach the ranking.
+    is applied as a scalar filter, so only the winners reach the ranking.  The
+    input is materialised once, so the cut does not recompute it.
     """
+    df = materialize(df)
     cut = df.select(score).orderBy(F.col(score).desc()).limit(k).agg(F.min(score))
     winners = df.where(F.col(score) >= cut.scalar())
     ranking = winners.withColumn(rank_col, F.rank().over(Window.orderBy(F.col(score).desc())))
@@ -90,9 +94,9 @@ def ranking_snapshots(ranking: DataFrame, label: str, score: str, sentinel: str)
     output is produced by an equi-join, without range or cross joins.
     ``ranking`` has one row per label.
     """
-    numbered = ranked(ranking.select(label, score), label, out="_visit").withColumn(
+    numbered = materialize(ranked(ranking.select(label, score), label, out="_visit").withColumn(
         "_visit", F.col("_visit") + 1
-    )
+    ))
     same_score = Window.partitionBy(score).orderBy("_visit")
     spans = numbered.withColumn("_until", F.lead("_visit").over(same_score))
     sentinel_row = spans.where(F.col(label) == F.lit(sentinel))

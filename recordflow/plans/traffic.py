@@ -27,6 +27,7 @@ from recordflow.functions.text import (
 )
 from recordflow.operators.aggregates import count_by_key, int_div, sum_by_key
 from recordflow.operators.graph import connected_components
+from recordflow.operators.lineage import materialize
 from recordflow.operators.ordering import top_with_ties
 from recordflow.operators.routing import route_by_prefix
 from recordflow.sinks.text import key_value_line, write_buckets, write_sorted_lines
@@ -244,9 +245,10 @@ def heavy_hitters(lines: DataFrame, threshold: float = 0.01) -> DataFrame:
     """``phone, share_est``: phones producing at least ``threshold`` of all valid lines.
 
     Line counts per phone are combined in each task before the shuffle; the
-    grand total is a scalar subquery, so nothing is collected to the driver.
+    grand total is a scalar subquery over the materialised counts, so the log
+    is read once and nothing is collected to the driver.
     """
-    counts = count_by_key(valid_lines(lines, "phone"), "phone", out="lines")
+    counts = materialize(count_by_key(valid_lines(lines, "phone"), "phone", out="lines"))
     all_lines = counts.select(F.sum("lines")).scalar()
     share = F.col("lines") / all_lines
     return counts.where(share >= threshold).select("phone", share.alias("share_est"))

@@ -66,8 +66,9 @@ def number_lines(lines: DataFrame, file: str = "file", offset: str = "byte_offse
     ``line_no`` is the number of distinct lines of the same file at a smaller
     byte offset; copies of a row collapse to one.  The work is spread by
     byte range: rows are shuffled once by (file, chunk), each chunk is
-    numbered locally, and a small per-chunk count table supplies the number of
-    lines in the file's earlier chunks.  No task ever holds more than one
+    numbered locally, and a small per-chunk count table (computed from the
+    key columns only) supplies the number of lines in the file's earlier
+    chunks.  No task ever holds more than one
     chunk of one file.
     """
     chunked = lines.withColumn("_chunk", F.floor(F.col(offset) / F.lit(chunk_bytes)))
@@ -75,7 +76,8 @@ def number_lines(lines: DataFrame, file: str = "file", offset: str = "byte_offse
     # copies of a row agree in every column; grouping on all of them keeps the
     # (file, chunk) partitioning, so no second shuffle is needed
     unique = spread.distinct()
-    sizes = unique.groupBy(file, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    # chunk sizes come from the key columns alone: a narrow scan and shuffle
+    sizes = chunked.groupBy(file, "_chunk").agg(F.count_distinct(offset).alias("_n"))
     before = Window.partitionBy(file).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(
         file, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")
