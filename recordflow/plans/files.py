@@ -36,6 +36,17 @@ def read_tree(spark: SparkSession, path: str, with_content: bool = True) -> Data
     return df.select(*cols)
 
 
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file, content``: the full text of each file under ``path`` as one row.
+
+    Files that are empty or whose name starts with ``_`` or ``.`` are skipped
+    by Spark's file listing.
+    """
+    return spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file"), F.col("value").alias("content")
+    )
+
+
 def _listed(path: Column) -> Column:
     return ~path.rlike(_HIDDEN_COMPONENT)
 

@@ -16,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.functions.text import REPLACEMENT_CHAR, parse_int32, with_split_fields
+from recordflow.functions.text import REPLACEMENT_CHAR, parse_int32
 from recordflow.operators.aggregates import int_div
 from recordflow.operators.ordering import carry_forward, ranked
+from recordflow.operators.records import extract_delimited, group_lines
 from recordflow.sinks.text import formatted_line, write_sorted_lines
 from recordflow.sources.lines import decode_line_table, number_lines, read_table, skip_header
 
@@ -48,16 +49,15 @@ def parse_postings(lines: DataFrame) -> DataFrame:
     is null for an accepted line, else the first rule it fails.
     """
     decoded = decode_line_table(skip_header(lines), "GBK")
-    parsed = with_split_fields(decoded, F.translate(F.col("text"), '"', ""), ",", extract={
-        "n_fields": F.size,
-        "title": lambda f: F.get(f, 1),
-        "city": lambda f: F.get(f, 3),
-        "industry": lambda f: F.get(f, 5),
-        "company_size": lambda f: F.get(f, 6),
-        "education": lambda f: F.get(f, 8),
-        "salary_text": lambda f: F.get(f, SALARY_FIELD),
-        "work_year": lambda f: F.get(f, EXPERIENCE_FIELD),
-    }).withColumn("salary", salary_lower_bound_expr(F.col("salary_text")))
+    parsed = extract_delimited(decoded, "text", {
+        "title": 1,
+        "city": 3,
+        "industry": 5,
+        "company_size": 6,
+        "education": 8,
+        "salary_text": SALARY_FIELD,
+        "work_year": EXPERIENCE_FIELD,
+    }, ",", strip_quotes=True).withColumn("salary", salary_lower_bound_expr(F.col("salary_text")))
     reason = (
         F.when(F.col("n_fields") < MIN_FIELDS, F.lit("too_few_fields"))
         .when(~F.col("salary_text").rlike("^[1-9]"), F.lit("no_leading_digit"))
@@ -178,16 +178,7 @@ def paired(lines: DataFrame, keep_partial: bool = False) -> DataFrame:
     files, and however the input is split, each record is built once.
     """
     numbered = number_lines(decode_line_table(lines, "GBK").select("file", "byte_offset", "text"))
-    rec = numbered.withColumn("record_no", F.floor(F.col("line_no") / 2).cast("bigint"))
-    grouped = rec.groupBy("file", "record_no").agg(
-        F.min_by("text", "line_no").alias("_first"),
-        F.max_by("text", "line_no").alias("_second"),
-        F.count(F.lit(1)).alias("_lines"),
-    )
-    if not keep_partial:
-        grouped = grouped.where(F.col("_lines") == 2)
-    record = F.when(F.col("_lines") == 2, F.concat("_first", "_second")).otherwise(F.col("_first"))
-    return grouped.select("file", "record_no", record.alias("record"))
+    return group_lines(numbered, 2, "", keep_partial)
 
 
 # ---- queries over a folder of tables ------------------------------------------------

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.dates import DATE_PREFIX, days_between, lenient_date
-from recordflow.functions.text import with_split_fields
 from recordflow.operators.aggregates import int_div
 from recordflow.operators.ordering import (
     carry_forward,
@@ -24,6 +23,7 @@ from recordflow.operators.ordering import (
     ranked,
     ranking_snapshots,
 )
+from recordflow.operators.records import extract_delimited
 from recordflow.sinks.text import formatted_line, write_named_report, write_sorted_lines
 from recordflow.sources.lines import read_table, skip_header
 
@@ -42,15 +42,14 @@ def parse_orders(lines: DataFrame) -> DataFrame:
     the lenient dates ``installed, appointment``, ``used_days`` and
     ``reason``: null for a used line, else the first rule it fails.
     """
-    parsed = with_split_fields(skip_header(lines), "value", ",", extract={
-        "n_fields": F.size,
-        "region": lambda f: F.get(f, 2),
-        "category": lambda f: F.get(f, 4),
-        "channel": lambda f: F.get(f, 9),
-        "installed_text": lambda f: F.get(f, 5),
-        "appointment_text": lambda f: F.get(f, 6),
-        "brand": lambda f: F.get(f, 13),
-        "service_type": lambda f: F.get(f, 26),
+    parsed = extract_delimited(skip_header(lines), "value", {
+        "region": 2,
+        "category": 4,
+        "installed_text": 5,
+        "appointment_text": 6,
+        "channel": 9,
+        "brand": 13,
+        "service_type": 26,
     })
     parsed = parsed.withColumn("installed", lenient_date("installed_text")).withColumn(
         "appointment", lenient_date("appointment_text")

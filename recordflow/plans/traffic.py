@@ -391,23 +391,35 @@ def traffic_usage_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- batch jobs ---------------------------------------------------------------------
 
 
+def _handle_malformed(lines: DataFrame, rejects_path: str | None, on_malformed: str) -> None:
+    """Set malformed lines aside (``set_aside``) or stop the job on the first one (``fail``)."""
+    if on_malformed == "fail":
+        bad = malformed_lines(lines).limit(1).collect()
+        if bad:
+            r = bad[0]
+            raise ValueError(f"malformed line {r.file}@{r.byte_offset}: {r.reason}")
+    elif on_malformed != "set_aside":
+        raise ValueError("on_malformed must be 'set_aside' or 'fail'")
+    if rejects_path:
+        malformed_lines(lines).write.mode("overwrite").parquet(rejects_path)
+
+
 def run_traffic_totals(spark: SparkSession, input_path: str, output_path: str,
-                       rejects_path: str | None = None) -> DataFrame:
+                       rejects_path: str | None = None, on_malformed: str = "set_aside") -> DataFrame:
     """Job: write ``phone<TAB>total`` sorted by phone; malformed lines go to ``rejects_path``."""
     lines = spark.read.parquet(input_path)
-    if rejects_path:
-        malformed_lines(lines).write.mode("overwrite").parquet(rejects_path)
+    _handle_malformed(lines, rejects_path, on_malformed)
     totals = phone_totals(lines)
     write_sorted_lines(totals, key_value_line("phone", "total"), output_path, "phone")
     return totals
 
 
 def run_traffic_by_prefix(spark: SparkSession, input_path: str, output_path: str,
-                          rejects_path: str | None = None) -> DataFrame:
+                          rejects_path: str | None = None,
+                          on_malformed: str = "set_aside") -> DataFrame:
     """Job: one ``bucket=N`` folder per non-empty bucket of ``phone<TAB>total`` lines sorted by phone."""
     lines = spark.read.parquet(input_path)
-    if rejects_path:
-        malformed_lines(lines).write.mode("overwrite").parquet(rejects_path)
+    _handle_malformed(lines, rejects_path, on_malformed)
     routed = prefix_totals(lines)
     write_buckets(routed, key_value_line("phone", "total"), output_path, "bucket", "phone")
     return routed

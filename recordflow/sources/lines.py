@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import decode_bytes
+from recordflow.operators.lineage import materialize
 from recordflow.session import enable_legacy_charsets
 
 # Byte span of one numbering chunk: lines of a file are numbered within
@@ -23,28 +24,61 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text files under ``path``: ``file, value``.
+def _number_raw_lines(raw: DataFrame) -> DataFrame:
+    """Add ``line_no`` to lines read from text files, counting from 0 in each file.
 
-    LF, CR and CRLF end a line; blank lines are kept.
+    The text source exposes no line offset, but within one input split the
+    rows keep their order and ``monotonically_increasing_id`` is consecutive.
+    The scan is materialised once with the split's start and the row id; a
+    small per-(file, split) table of row counts then gives each split's first
+    line number.  No task sees more than one split.
     """
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value")
+    scanned = materialize(raw.select(
+        "*",
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+    ))
+    blocks = scanned.groupBy("file", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first")
     )
+    earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select(
+        "file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    numbered = scanned.join(starts, ["file", "_block"]).withColumn(
+        "line_no", F.col("_before") + F.col("_id") - F.col("_first")
+    )
+    return numbered.drop("_block", "_id", "_first", "_before", "_metadata")
+
+
+def read_text_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+    """One row per line of the text files under ``path``: ``file, value[, line_no]``.
+
+    LF, CR and CRLF end a line; blank lines are kept.  With ``numbered`` each
+    line also gets its 0-based place in its file (line 0 is the header).
+    """
+    raw = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value")
+    if not numbered:
+        return raw
+    return _number_raw_lines(raw.select("*", "_metadata"))
 
 
-def read_encoded_lines(spark: SparkSession, path: str, encoding: str = "GBK") -> DataFrame:
-    """Lines of legacy-charset text files decoded to Unicode: ``file, value``.
+def read_encoded_lines(spark: SparkSession, path: str, encoding: str = "GBK",
+                       numbered: bool = False) -> DataFrame:
+    """Lines of legacy-charset text files decoded to Unicode: ``file, value[, line_no]``.
 
     The text source keeps the raw bytes of each line, so decoding afterwards
     turns every bad byte sequence into U+FFFD instead of failing.
     """
     enable_legacy_charsets(spark)
-    raw = spark.read.format("text").load(path)
-    return raw.select(
+    raw = spark.read.format("text").load(path).select(
         F.col("_metadata.file_path").alias("file"),
         decode_bytes(F.col("value").cast("binary"), encoding).alias("value"),
+        "_metadata",
     )
+    if not numbered:
+        return raw.drop("_metadata")
+    return _number_raw_lines(raw)
 
 
 def skip_header(lines: DataFrame, offset: str = "byte_offset") -> DataFrame:
