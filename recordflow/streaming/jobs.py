@@ -6,9 +6,11 @@ its progress in a checkpoint folder, so it can be stopped and restarted at
 any time: committed files are never read again, and a micro-batch that was
 interrupted is replayed into the very folders it wrote before.
 
-Keyed results (totals per phone, counts per word, per-brand sums) are
-maintained by upsert: version ``N`` of the table is version ``N-1`` merged
-with micro-batch ``N``'s partial result.  Appended results (ingested lines,
+Keyed sums (totals per phone, counts per word) are kept as one small partial
+table per micro-batch, folded into a compacted version every few batches,
+so a micro-batch costs work in proportion to its own data.  Per-brand repair
+sums are upserted by source file: version ``N`` is version ``N-1`` with the
+arriving files' contributions replaced.  Appended results (ingested lines,
 quarantined lines) are written once per micro-batch.
 """
 
@@ -23,7 +25,9 @@ from recordflow.plans import service as service_plan
 from recordflow.plans import traffic as traffic_plan
 from recordflow.plans import words as words_plan
 from recordflow.streaming.tables import (
+    append_partial_sum,
     read_batches,
+    read_keyed_sum,
     read_latest,
     write_batch,
     write_version,
@@ -55,18 +59,11 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _upsert_sum(spark: SparkSession, table: str, schema: str, partial: DataFrame, key: str,
-                value: str, batch_id: int) -> None:
-    previous = read_latest(spark, table, schema, before=batch_id)
-    merged = previous.unionByName(partial).groupBy(key).agg(F.sum(value).alias(value))
-    write_version(merged, table, batch_id)
-
-
 # ---- traffic totals ------------------------------------------------------------------
 
 
 def run_traffic_totals_stream(spark: SparkSession, landing: str, state: str, checkpoint: str,
-                              max_files: int = 4) -> None:
+                              max_files: int = 4, compact_every: int = 10) -> None:
     """Keep ``{state}/totals`` (phone, total) current as traffic log files land.
 
     Malformed lines of each micro-batch go to ``{state}/quarantine``.
@@ -74,32 +71,34 @@ def run_traffic_totals_stream(spark: SparkSession, landing: str, state: str, che
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(traffic_plan.malformed_lines(batch), f"{state}/quarantine", batch_id)
         partial = traffic_plan.phone_totals(batch)
-        _upsert_sum(spark, f"{state}/totals", TOTALS_SCHEMA, partial, "phone", "total", batch_id)
+        append_partial_sum(spark, f"{state}/totals", TOTALS_SCHEMA, partial, "phone", "total",
+                           batch_id, compact_every)
 
     _run(_source(spark, landing, TRAFFIC_SCHEMA, max_files), handle, checkpoint)
 
 
 def traffic_totals_table(spark: SparkSession, state: str) -> DataFrame:
     """Current per-phone totals kept by :func:`run_traffic_totals_stream`."""
-    return read_latest(spark, f"{state}/totals", TOTALS_SCHEMA)
+    return read_keyed_sum(spark, f"{state}/totals", TOTALS_SCHEMA, "phone", "total")
 
 
 # ---- word counts ---------------------------------------------------------------------
 
 
 def run_word_count_stream(spark: SparkSession, landing: str, state: str, checkpoint: str,
-                          max_files: int = 4) -> None:
+                          max_files: int = 4, compact_every: int = 10) -> None:
     """Keep ``{state}/counts`` (word, n) current as prose files land."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         partial = words_plan.word_counts(batch)
-        _upsert_sum(spark, f"{state}/counts", COUNTS_SCHEMA, partial, "word", "n", batch_id)
+        append_partial_sum(spark, f"{state}/counts", COUNTS_SCHEMA, partial, "word", "n",
+                           batch_id, compact_every)
 
     _run(_source(spark, landing, PROSE_SCHEMA, max_files), handle, checkpoint)
 
 
 def word_counts_table(spark: SparkSession, state: str) -> DataFrame:
     """Current word counts kept by :func:`run_word_count_stream`."""
-    return read_latest(spark, f"{state}/counts", COUNTS_SCHEMA)
+    return read_keyed_sum(spark, f"{state}/counts", COUNTS_SCHEMA, "word", "n")
 
 
 # ---- ingest with quarantine ----------------------------------------------------------

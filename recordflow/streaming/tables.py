@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -64,3 +65,44 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     if not ids:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{table}/batch={i}" for i in ids])
+
+
+def _committed_between(spark: SparkSession, table: str, low: int | None, high: int) -> list[int]:
+    return [i for i in completed_versions(spark, table, "batch")
+            if (low is None or i > low) and i <= high]
+
+
+def append_partial_sum(spark: SparkSession, table: str, schema: str, partial: DataFrame,
+                       key: str, value: str, batch_id: int, compact_every: int = 10) -> None:
+    """Add micro-batch ``batch_id``'s partial sums to a keyed sum table.
+
+    The partial is written as ``{table}/partials/batch=<id>`` (a replay
+    rewrites the same folder), so a micro-batch costs work in proportion to
+    its own keys.  Every ``compact_every`` batches the partials since the last
+    compaction are folded into ``{table}/compacted/version=<id>``; readers use
+    :func:`read_keyed_sum`.
+    """
+    write_batch(partial, f"{table}/partials", batch_id)
+    if (batch_id + 1) % compact_every:
+        return
+    base_id = latest_version(spark, f"{table}/compacted", before=batch_id)
+    base = read_latest(spark, f"{table}/compacted", schema, before=batch_id)
+    ids = _committed_between(spark, f"{table}/partials", base_id, batch_id)
+    parts = spark.read.schema(schema).parquet(*[f"{table}/partials/batch={i}" for i in ids])
+    merged = base.unionByName(parts).groupBy(key).agg(F.sum(value).alias(value))
+    write_version(merged, f"{table}/compacted", batch_id)
+
+
+def read_keyed_sum(spark: SparkSession, table: str, schema: str, key: str, value: str) -> DataFrame:
+    """Current sums of a table kept by :func:`append_partial_sum`.
+
+    The newest compaction plus the partials written after it, summed per key.
+    """
+    base_id = latest_version(spark, f"{table}/compacted")
+    base = read_latest(spark, f"{table}/compacted", schema)
+    ids = [i for i in completed_versions(spark, f"{table}/partials", "batch")
+           if base_id is None or i > base_id]
+    if not ids:
+        return base
+    parts = spark.read.schema(schema).parquet(*[f"{table}/partials/batch={i}" for i in ids])
+    return base.unionByName(parts).groupBy(key).agg(F.sum(value).alias(value))

@@ -33,11 +33,13 @@ def test_traffic_totals_stream_survives_restart(spark, scratch):
     log = _traffic_files(spark)
     landing, state, ckpt = (os.path.join(scratch, n) for n in ("landing", "state", "ckpt"))
     _land(log.where("file like '%dt=2026-03-01%'"), landing, 0)
-    jobs.run_traffic_totals_stream(spark, f"{landing}/*", state, ckpt, max_files=1)
+    jobs.run_traffic_totals_stream(spark, f"{landing}/*", state, ckpt, max_files=1, compact_every=2)
     _land(log.where("file not like '%dt=2026-03-01%'"), landing, 1)
-    jobs.run_traffic_totals_stream(spark, f"{landing}/*", state, ckpt, max_files=1)
+    jobs.run_traffic_totals_stream(spark, f"{landing}/*", state, ckpt, max_files=1, compact_every=2)
     # a restart with nothing new changes nothing
-    jobs.run_traffic_totals_stream(spark, f"{landing}/*", state, ckpt, max_files=1)
+    jobs.run_traffic_totals_stream(spark, f"{landing}/*", state, ckpt, max_files=1, compact_every=2)
+    # three batches: one compaction after the second, one partial after it
+    assert os.path.isdir(os.path.join(state, "totals", "compacted", "version=1"))
     assert _same(jobs.traffic_totals_table(spark, state), traffic.phone_totals(log))
     assert jobs.read_batches(spark, f"{state}/quarantine", jobs.QUARANTINE_SCHEMA).count() == 3
 
