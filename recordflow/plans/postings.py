@@ -295,11 +295,11 @@ def run_salary_prediction(spark: SparkSession, input_path: str, model_path: str,
 
 
 def salary_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out salary predictions; the model is saved under the checkpoint folder."""
+    """Held-out salary predictions; model and error report are saved under the checkpoint folder."""
     import uuid
 
     from recordflow.session import checkpoint_dir
 
-    model_path = f"{checkpoint_dir(spark)}/salary_model/{uuid.uuid4().hex}"
+    run = f"{checkpoint_dir(spark)}/salary_model/{uuid.uuid4().hex}"
     return run_salary_prediction(spark, f"{tables_dir.rstrip('/')}/{POSTING_TABLE}.parquet",
-                                 model_path)
+                                 f"{run}/model", f"{run}/report")

@@ -396,12 +396,12 @@ def run_repair_days_prediction(spark: SparkSession, input_path: str, model_path:
 
 
 def repair_days_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out days-to-repair predictions; the model is saved under the checkpoint folder."""
+    """Held-out days-to-repair predictions; model and error report are saved under the checkpoint folder."""
     import uuid
 
     from recordflow.session import checkpoint_dir
 
-    model_path = f"{checkpoint_dir(spark)}/repair_days_model/{uuid.uuid4().hex}"
+    run = f"{checkpoint_dir(spark)}/repair_days_model/{uuid.uuid4().hex}"
     return run_repair_days_prediction(
-        spark, f"{tables_dir.rstrip('/')}/{SERVICE_TABLE}.parquet", model_path
+        spark, f"{tables_dir.rstrip('/')}/{SERVICE_TABLE}.parquet", f"{run}/model", f"{run}/report"
     )
