@@ -93,3 +93,26 @@ def test_merge_days_in_any_order_and_again(spark, scratch):
     for day in ("2026-03-03", "2026-03-01", "2026-03-02", "2026-03-01"):
         merge_day(log, day, store)
     assert _same(running_totals(spark, store), traffic.phone_totals(log))
+
+
+def test_windows_drop_records_behind_the_watermark(spark, scratch):
+    base = 1772359200000  # 2026-03-01 10:00 UTC
+    hour = 3_600_000
+
+    def line(ms, phone="13400000001"):
+        return f"{ms}\t{phone}\td\t1\t2\t200"
+
+    first = [("flow/a.log", i * 50, line(base + i * hour), T) for i in range(3)]  # 10:00..12:00
+    first.append(("flow/a.log", 150, line(base + 2 * hour + 1800_000), T))  # 12:30
+    second = [("flow/b.log", 0, line(base - 2 * hour), T),  # 08:00, behind the watermark
+              ("flow/b.log", 50, line(base + 5 * hour, "5550100"), T)]  # 15:00
+    landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+    _land(line_table(spark, first, with_received=True), landing, 0)
+    jobs.run_traffic_windows_stream(spark, f"{landing}/*", out, ckpt, max_files=1)
+    _land(line_table(spark, second, with_received=True), landing, 1)
+    jobs.run_traffic_windows_stream(spark, f"{landing}/*", out, ckpt, max_files=1)
+    rows = spark.read.schema(
+        "bucket int, window_start timestamp, window_end timestamp, lines bigint, total bigint"
+    ).parquet(out).collect()
+    got = sorted((r.window_start.hour, r.bucket, r.lines, r.total) for r in rows)
+    assert got == [(10, 0, 1, 3), (11, 0, 1, 3), (12, 0, 2, 6)]
