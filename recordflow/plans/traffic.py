@@ -266,6 +266,31 @@ def total_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
+def file_quality(lines: DataFrame) -> DataFrame:
+    """Per log file: stored rows, distinct lines, valid and malformed lines, copies and repeats.
+
+    ``copies`` counts rows stored more than once at the same offset (dropped
+    by every job); ``repeated_text`` counts lines whose text already appears
+    at another offset of the same file (retransmits, kept by the totals).
+    One pass: rows are first grouped per line, then per file, both
+    combining aggregates.
+    """
+    parsed = parse_records(lines).select("file", "byte_offset", "value", "reason")
+    per_line = parsed.groupBy("file", "byte_offset", "value", "reason").agg(
+        F.count(F.lit(1)).alias("_stored")
+    )
+    reason = F.col("reason")
+    return per_line.groupBy("file").agg(
+        F.sum("_stored").alias("rows"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(reason.isNull(), 1)).alias("valid_lines"),
+        F.count(F.when(reason == "too_few_fields", 1)).alias("too_few_fields"),
+        F.count(F.when(reason == "bad_amount", 1)).alias("bad_amount"),
+        (F.sum("_stored") - F.count(F.lit(1))).alias("copies"),
+        (F.count(F.lit(1)) - F.count_distinct("value")).alias("repeated_text"),
+    )
+
+
 def device_groups(lines: DataFrame) -> DataFrame:
     """``phone, group_phone, group_size``: phones linked through shared devices, transitively.
 
@@ -375,6 +400,11 @@ def traffic_total_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return total_quantiles(_log(spark, tables_dir))
 
 
+def traffic_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data-quality summary per traffic log file."""
+    return file_quality(_log(spark, tables_dir))
+
+
 def device_phone_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phones grouped by shared devices."""
     return device_groups(_log(spark, tables_dir))
@@ -518,3 +548,17 @@ TRAFFIC_TOP_PHONES_SQL = _VALID_TRAFFIC_SQL + """
 , totals AS (SELECT phone, sum(total)::BIGINT AS total FROM valid GROUP BY phone),
 ranked AS (SELECT CAST(rank() OVER (ORDER BY total DESC) AS INTEGER) AS rank, phone, total FROM totals)
 SELECT rank, phone, total FROM ranked WHERE rank <= 10"""
+
+TRAFFIC_FILE_QUALITY_SQL = _VALID_TRAFFIC_SQL + """
+, stored AS (SELECT file, count(*) AS rows FROM traffic_log GROUP BY file),
+per_file AS (
+  SELECT file, count(*) AS lines,
+         count(*) FILTER (WHERE n >= 3 AND up IS NOT NULL AND down IS NOT NULL) AS valid_lines,
+         count(*) FILTER (WHERE n < 3) AS too_few_fields,
+         count(*) FILTER (WHERE n >= 3 AND (up IS NULL OR down IS NULL)) AS bad_amount,
+         count(*) - count(DISTINCT value) AS repeated_text
+  FROM parsed GROUP BY file
+)
+SELECT p.file, s.rows, p.lines, p.valid_lines, p.too_few_fields, p.bad_amount,
+       s.rows - p.lines AS copies, p.repeated_text
+FROM per_file p JOIN stored s USING (file)"""

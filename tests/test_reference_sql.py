@@ -22,6 +22,7 @@ CASES = [
     (traffic.traffic_by_prefix, traffic.TRAFFIC_BY_PREFIX_SQL),
     (traffic.traffic_log_fields, traffic.TRAFFIC_LOG_FIELDS_SQL),
     (traffic.traffic_malformed_lines, traffic.TRAFFIC_MALFORMED_LINES_SQL),
+    (traffic.traffic_file_quality, traffic.TRAFFIC_FILE_QUALITY_SQL),
     (traffic.traffic_totals_distinct_records, traffic.TRAFFIC_TOTALS_DISTINCT_RECORDS_SQL),
     (traffic.traffic_daily_totals, traffic.TRAFFIC_DAILY_TOTALS_SQL),
     (traffic.traffic_hourly_volume, traffic.TRAFFIC_HOURLY_VOLUME_SQL),

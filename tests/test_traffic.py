@@ -41,6 +41,12 @@ def test_malformed_reasons(spark):
                    (290, "too_few_fields")}
 
 
+def test_file_quality_counts(spark):
+    r = traffic.file_quality(_log(spark)).first()
+    assert (r.rows, r.lines, r.valid_lines, r.too_few_fields, r.bad_amount, r.copies,
+            r.repeated_text) == (13, 12, 8, 2, 2, 1, 1)
+
+
 def test_prefix_routing_equals_totals(spark):
     routed = traffic.prefix_totals(_log(spark)).collect()
     assert {r.phone: r.bucket for r in routed} == {
