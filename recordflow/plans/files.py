@@ -143,7 +143,7 @@ def whole_file_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tree_word_counts(_tree(spark, tables_dir))
 
 
-# ---- reference SQL (DuckDB) over the text_files table -------------------------------
+# ---- the same queries as DuckDB SQL over the text_files table, used by the tests ----
 
 _LISTED_SQL = "length > 0 AND NOT regexp_matches(path, '(^|/)[_.]')"
 

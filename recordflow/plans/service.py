@@ -274,7 +274,7 @@ def run_ranking_snapshots(spark: SparkSession, input_path: str, output_path: str
     return snaps
 
 
-# ---- reference SQL (DuckDB) over the service_lines table ----------------------------
+# ---- the same queries as DuckDB SQL over the service_lines table, used by the tests ----
 
 
 def _lenient_date_sql(col: str) -> str:

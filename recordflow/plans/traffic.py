@@ -455,7 +455,7 @@ def run_traffic_by_prefix(spark: SparkSession, input_path: str, output_path: str
     return routed
 
 
-# ---- reference SQL (DuckDB) over the traffic_log table ------------------------------
+# ---- the same queries as DuckDB SQL over the traffic_log table, used by the tests ----
 
 _DIGITS = f"'{UNICODE_DIGITS}', '{ASCII_DIGITS_FOR_UNICODE}'"
 

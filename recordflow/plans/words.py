@@ -160,7 +160,7 @@ def run_word_count(spark: SparkSession, input_path: str, output_path: str,
     return counts
 
 
-# ---- reference SQL (DuckDB) over the prose_lines table ------------------------------
+# ---- the same queries as DuckDB SQL over the prose_lines table, used by the tests ----
 
 _TOKENS_SQL = """
 WITH spaced AS (

@@ -1,4 +1,4 @@
-"""Each query compared with its DuckDB reference SQL over the sample tables."""
+"""Each query compared with an equivalent DuckDB SQL statement over the sample tables."""
 
 import datetime
 import decimal
@@ -70,7 +70,7 @@ def duck(tables_dir):
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, duck, tables_dir, query, sql):
+def test_matches_sql_statement(spark, duck, tables_dir, query, sql):
     df = query(spark, tables_dir)
     got = Counter(tuple(_norm(x) for x in r) for r in df.collect())
     want = Counter(tuple(_norm(x) for x in r) for r in duck.execute(sql).fetchall())
