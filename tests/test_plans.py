@@ -27,3 +27,12 @@ def test_per_phone_sum_is_combined_before_the_shuffle(spark, tables_dir):
 def test_header_filter_reaches_the_scan(spark, tables_dir):
     plan = _plan(service.repair_days(spark, tables_dir))
     assert "PushedFilters: [IsNotNull(byte_offset), GreaterThan(byte_offset,0)]" in plan
+
+
+def test_row_level_queries_never_gather_into_one_partition(spark, tables_dir):
+    for q in (words.word_count, words.line_numbers, traffic.traffic_totals,
+              traffic.traffic_daily_totals, postings.paired_records, service.repair_days):
+        df = q(spark, tables_dir)
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SinglePartition" not in plan, q.__name__
