@@ -1,45 +1,91 @@
 """Batch-at-a-time roll-up of daily partial traffic totals into running totals.
 
 Each collection day (the ``dt=`` date of a log file's path) is one batch.
-Its partial per-phone totals are written to the ``partials`` table under the
-batch date, replacing whatever that date held before (an upsert keyed by
-date), and the running per-phone totals are rebuilt from the partials as a
-new committed version.  Merging a day again therefore never double counts,
-and days may be merged in any order.
+Merging a day writes its partial per-phone totals and then a new version of
+the running totals by upsert:
+
+    running(v) = running(v-1) + partial(day, v) - partial(day, previous merge)
+
+so a merge costs work in proportion to the running table plus one day, and
+merging a day again replaces its earlier contribution instead of adding to
+it.  The running version folder is named ``version=<v>-day=<day>``; a partial
+written as ``partials/day=<day>/v=<v>`` counts only once that folder is
+committed, so the leftovers of an interrupted merge are simply ignored and
+overwritten by the retry.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.plans.traffic import TRAFFIC_TABLE, collection_day, phone_totals
+from recordflow.plans.traffic import TRAFFIC_TABLE, collection_day, valid_lines
 from recordflow.session import checkpoint_dir
 from recordflow.sources.lines import read_table
-from recordflow.streaming.tables import latest_version, read_latest, write_version
+from recordflow.streaming.tables import hadoop_fs
+
+TOTALS_SCHEMA = "phone string, total bigint, lines bigint"
+
 
-PARTIALS_SCHEMA = "phone string, total bigint, day date"
-RUNNING_SCHEMA = "phone string, total bigint"
+def _committed_merges(spark: SparkSession, store: str) -> list[tuple[int, str, str]]:
+    """(version, day, folder) of every committed running version, ascending."""
+    jvm, fs, root = hadoop_fs(spark, f"{store}/running")
+    if not fs.exists(root):
+        return []
+    found = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        m = re.fullmatch(r"version=(\d+)-day=(\d{4}-\d{2}-\d{2})", name)
+        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            found.append((int(m.group(1)), m.group(2), f"{store}/running/{name}"))
+    return sorted(found)
+
+
+def _partial_totals(batch: DataFrame) -> DataFrame:
+    v = valid_lines(batch, "phone", "total")
+    return v.groupBy("phone").agg(
+        F.sum("total").alias("total"), F.count(F.lit(1)).alias("lines")
+    )
 
 
 def merge_day(lines: DataFrame, day: str, store: str) -> None:
     """Upsert the partial totals of collection day ``day`` (``YYYY-MM-DD``) into ``store``."""
     spark = lines.sparkSession
+    merges = _committed_merges(spark, store)
+    version = merges[-1][0] + 1 if merges else 0
     batch = lines.where(collection_day() == F.lit(day).cast("date"))
-    partial = phone_totals(batch).withColumn("day", F.lit(day).cast("date"))
-    (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(f"{store}/partials"))
-    partials = spark.read.schema(PARTIALS_SCHEMA).parquet(f"{store}/partials")
-    running = partials.groupBy("phone").agg(F.sum("total").alias("total"))
-    last = latest_version(spark, f"{store}/running")
-    write_version(running, f"{store}/running", 0 if last is None else last + 1)
+    partial_path = f"{store}/partials/day={day}/v={version}"
+    _partial_totals(batch).write.mode("overwrite").parquet(partial_path)
+
+    parts = [spark.read.schema(TOTALS_SCHEMA).parquet(partial_path)]
+    if merges:
+        parts.append(spark.read.schema(TOTALS_SCHEMA).parquet(merges[-1][2]))
+    earlier = [v for v, d, _ in merges if d == day]
+    if earlier:
+        replaced = spark.read.schema(TOTALS_SCHEMA).parquet(
+            f"{store}/partials/day={day}/v={earlier[-1]}"
+        )
+        parts.append(replaced.select(
+            "phone", (-F.col("total")).alias("total"), (-F.col("lines")).alias("lines")
+        ))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    running = stacked.groupBy("phone").agg(
+        F.sum("total").alias("total"), F.sum("lines").alias("lines")
+    ).where(F.col("lines") != 0)
+    running.write.mode("overwrite").parquet(f"{store}/running/version={version}-day={day}")
 
 
 def running_totals(spark: SparkSession, store: str) -> DataFrame:
     """``phone, total``: the newest committed running totals of ``store``."""
-    return read_latest(spark, f"{store}/running", RUNNING_SCHEMA)
+    merges = _committed_merges(spark, store)
+    if not merges:
+        return spark.createDataFrame([], "phone string, total bigint")
+    return spark.read.schema(TOTALS_SCHEMA).parquet(merges[-1][2]).select("phone", "total")
 
 
 def batch_days(lines: DataFrame) -> list[str]:

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The JVM gateway, the Hadoop file system holding ``path`` and ``path`` as a Hadoop path."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return jvm, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -24,7 +25,7 @@ def _fs(spark: SparkSession, path: str):
 
 def completed_versions(spark: SparkSession, table: str, kind: str = "version") -> list[int]:
     """Ids of the committed ``kind=<id>`` folders of ``table``, ascending."""
-    jvm, fs, hpath = _fs(spark, table)
+    jvm, fs, hpath = hadoop_fs(spark, table)
     if not fs.exists(hpath):
         return []
     found = []

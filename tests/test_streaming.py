@@ -90,7 +90,11 @@ def test_repair_ranking_stream_redelivery_is_idempotent(spark, scratch):
 def test_merge_days_in_any_order_and_again(spark, scratch):
     log = _traffic_files(spark)
     store = os.path.join(scratch, "store")
-    for day in ("2026-03-03", "2026-03-01", "2026-03-02", "2026-03-01"):
+    merge_day(log, "2026-03-03", store)
+    # leftovers of an interrupted merge: a partial whose running version never committed
+    spark.createDataFrame([("13100000000", 999, 1)], "phone string, total bigint, lines bigint") \
+        .write.parquet(os.path.join(store, "partials", "day=2026-03-01", "v=1"))
+    for day in ("2026-03-01", "2026-03-02", "2026-03-01", "2026-03-03"):
         merge_day(log, day, store)
     assert _same(running_totals(spark, store), traffic.phone_totals(log))
 
