@@ -9,8 +9,8 @@ interrupted is replayed into the very folders it wrote before.
 Keyed sums (totals per phone, counts per word) are kept as one small partial
 table per micro-batch, folded into a compacted version every few batches,
 so a micro-batch costs work in proportion to its own data.  Per-brand repair
-sums are upserted by source file: version ``N`` is version ``N-1`` with the
-arriving files' contributions replaced.  Appended results (ingested lines,
+sums are upserted: version ``N`` is version ``N-1`` with the arriving files'
+contributions replaced.  Appended results (ingested lines,
 quarantined lines) are written once per micro-batch.
 """
 
@@ -26,6 +26,8 @@ from recordflow.plans import traffic as traffic_plan
 from recordflow.plans import words as words_plan
 from recordflow.streaming.tables import (
     append_partial_sum,
+    completed_versions,
+    read_batch,
     read_batches,
     read_keyed_sum,
     read_latest,
@@ -39,7 +41,8 @@ SERVICE_SCHEMA = "file string, byte_offset bigint, value string"
 
 TOTALS_SCHEMA = "phone string, total bigint"
 COUNTS_SCHEMA = "word string, n bigint"
-CONTRIB_SCHEMA = "file string, brand string, repairs bigint, days bigint"
+CONTRIB_SCHEMA = "file string, brand string, repairs bigint, days bigint, batch bigint"
+DELIVERY_SCHEMA = "file string, batch bigint"
 BRANDS_SCHEMA = "brand string, repairs bigint, days bigint"
 INGESTED_SCHEMA = (
     "file string, byte_offset bigint, phone string, up int, down int, received_at timestamp"
@@ -184,23 +187,51 @@ def run_repair_ranking_stream(spark: SparkSession, landing: str, state: str, che
     """Keep per-brand repair sums and counts current as service export files land.
 
     Each export file contributes per brand the count and sum of its used
-    lines' days.  ``{state}/contributions`` is keyed by export file: a file
-    delivered again replaces its earlier contribution, so re-deliveries are
-    idempotent.  ``{state}/brands`` holds the per-brand sums and counts.
+    lines' days; a file delivered again replaces its earlier contribution, so
+    re-deliveries are idempotent.  Micro-batch ``N`` records its files
+    (``{state}/deliveries``) and contributions (``{state}/contributions``),
+    then upserts ``{state}/brands``:
+
+        brands(N) = brands(N-1) + contributions(N) - earlier contributions of N's files
+
+    Only the batches that last delivered the arriving files are read back, so
+    a micro-batch costs work in proportion to its own files.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = batch.distinct()
         used = service_plan.repairs(lines)
         contrib = used.groupBy("file", "brand").agg(
             F.count(F.lit(1)).alias("repairs"), F.sum("used_days").cast("bigint").alias("days")
-        )
-        arrived = lines.select("file").distinct()
-        previous = read_latest(spark, f"{state}/contributions", CONTRIB_SCHEMA, before=batch_id)
-        current = previous.join(arrived, "file", "left_anti").unionByName(contrib)
-        write_version(current, f"{state}/contributions", batch_id)
-        brands = read_latest(spark, f"{state}/contributions", CONTRIB_SCHEMA).groupBy("brand").agg(
+        ).withColumn("batch", F.lit(batch_id))
+        write_batch(contrib, f"{state}/contributions", batch_id)
+        arrived = lines.select("file").distinct().withColumn("batch", F.lit(batch_id))
+        write_batch(arrived, f"{state}/deliveries", batch_id)
+
+        committed = [v for v in completed_versions(spark, f"{state}/brands") if v < batch_id]
+        parts = [read_batch(spark, f"{state}/contributions", CONTRIB_SCHEMA, batch_id)
+                 .select("brand", "repairs", "days")]
+        if committed:
+            parts.append(read_latest(spark, f"{state}/brands", BRANDS_SCHEMA, before=batch_id))
+            now = read_batch(spark, f"{state}/deliveries", DELIVERY_SCHEMA, batch_id).select("file")
+            delivered = spark.read.schema(DELIVERY_SCHEMA).parquet(
+                *[f"{state}/deliveries/batch={b}" for b in committed]
+            )
+            last = delivered.join(now, "file").groupBy("file").agg(F.max("batch").alias("batch"))
+            # at most one earlier batch per arriving file: a short list
+            batches = sorted(r.batch for r in last.select("batch").distinct().collect())
+            if batches:
+                old = spark.read.schema(CONTRIB_SCHEMA).parquet(
+                    *[f"{state}/contributions/batch={b}" for b in batches]
+                ).join(last, ["file", "batch"])
+                parts.append(old.select(
+                    "brand", (-F.col("repairs")).alias("repairs"), (-F.col("days")).alias("days")
+                ))
+        stacked = parts[0]
+        for p in parts[1:]:
+            stacked = stacked.unionByName(p)
+        brands = stacked.groupBy("brand").agg(
             F.sum("repairs").alias("repairs"), F.sum("days").alias("days")
-        )
+        ).where(F.col("repairs") != 0)
         write_version(brands, f"{state}/brands", batch_id)
 
     _run(_source(spark, landing, SERVICE_SCHEMA, max_files), handle, checkpoint)

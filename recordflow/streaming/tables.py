@@ -60,6 +60,11 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
 
+def read_batch(spark: SparkSession, table: str, schema: str, batch_id: int) -> DataFrame:
+    """Micro-batch ``batch_id`` of an append-only ``table``."""
+    return spark.read.schema(schema).parquet(f"{table}/batch={batch_id}")
+
+
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All committed micro-batches of an append-only ``table``."""
     ids = completed_versions(spark, table, "batch")
