@@ -155,11 +155,18 @@ def daily_totals(lines: DataFrame) -> DataFrame:
 
 
 def hourly_volume(lines: DataFrame) -> DataFrame:
-    """``hour, lines, phones, total`` per UTC hour of record time."""
+    """``hour, lines, phones, total`` per UTC hour of record time.
+
+    Lines are first combined per (hour, phone), so distinct phones are a plain
+    count of the second aggregate and no row-doubling distinct plan is needed.
+    """
     v = _timed(lines, "phone", "total")
-    return v.groupBy("hour").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("phone").alias("phones"),
+    per_phone = v.groupBy("hour", "phone").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("total").alias("total")
+    )
+    return per_phone.groupBy("hour").agg(
+        F.sum("lines").alias("lines"),
+        F.count(F.lit(1)).alias("phones"),
         F.sum("total").alias("total"),
     )
 
@@ -171,14 +178,22 @@ def status_counts(lines: DataFrame) -> DataFrame:
 
 
 def phone_activity(lines: DataFrame) -> DataFrame:
-    """``phone, lines, active_days, first_seen, last_seen`` per phone."""
+    """``phone, lines, active_days, first_seen, last_seen`` per phone.
+
+    Combined per (phone, day) first, then per phone: distinct days are a
+    plain count of the second aggregate.
+    """
     v = _timed(lines, "phone")
-    return v.groupBy("phone").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("day").alias("active_days"),
-        F.min("ts").alias("first_seen"),
+    per_day = v.groupBy("phone", "day").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("ts").alias("first_seen"),
         F.max("ts").alias("last_seen"),
     )
+    return per_day.groupBy("phone").agg(
+        F.sum("lines").alias("lines"),
+        F.count(F.lit(1)).alias("active_days"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
 
 
 def collection_day(file: str = "file"):
