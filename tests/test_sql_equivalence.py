@@ -58,20 +58,28 @@ def _norm(v):
     return v
 
 
-@pytest.fixture(scope="module")
-def duck(tables_dir):
+# the sample tables, and a small copy with nulls, repeated rows and repeated keys
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def folder(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    yield con
+    for table in glob.glob(os.path.join(path, "*.parquet")):
+        name = os.path.basename(table)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table}')")
+    yield path, con
     con.close()
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_sql_statement(spark, duck, tables_dir, query, sql):
-    df = query(spark, tables_dir)
+def test_matches_sql_statement(spark, folder, query, sql):
+    path, duck = folder
+    df = query(spark, path)
     got = Counter(tuple(_norm(x) for x in r) for r in df.collect())
     want = Counter(tuple(_norm(x) for x in r) for r in duck.execute(sql).fetchall())
     assert got == want
