@@ -111,12 +111,29 @@ def run_traffic_ingest_stream(spark: SparkSession, landing: str, state: str, che
                               max_files: int = 4) -> None:
     """Append parsed valid lines to ``{state}/lines`` and malformed ones to ``{state}/quarantine``.
 
-    A row delivered twice within the stream's micro-batch is stored once.
+    A line is its (file, byte_offset): a row delivered twice is stored once,
+    within a micro-batch and across micro-batches.  Each batch logs its files
+    in ``{state}/deliveries``; only the earlier batches that delivered the same
+    files are read back to drop lines already stored.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = traffic_plan.parse_records(batch).select(
             "file", "byte_offset", "value", "received_at", "phone", "up", "down", "reason"
-        ).distinct().persist()
+        ).distinct()
+        files = batch.select("file").distinct().withColumn("batch", F.lit(batch_id))
+        earlier = [b for b in completed_versions(spark, f"{state}/deliveries", "batch")
+                   if b < batch_id]
+        if earlier:
+            seen = spark.read.schema(DELIVERY_SCHEMA).parquet(
+                *[f"{state}/deliveries/batch={b}" for b in earlier]
+            ).join(files.select("file"), "file")
+            # a short list: the earlier batches that carried files arriving again
+            again = sorted(r.batch for r in seen.select("batch").distinct().collect())
+            if again:
+                stored = [f"{state}/{t}/batch={b}" for b in again for t in ("lines", "quarantine")]
+                keys = spark.read.schema("file string, byte_offset bigint").parquet(*stored)
+                parsed = parsed.join(keys, ["file", "byte_offset"], "left_anti")
+        parsed = parsed.persist()
         valid = parsed.where(F.col("reason").isNull()).select(
             "file", "byte_offset", "phone", "up", "down", "received_at"
         )
@@ -125,6 +142,7 @@ def run_traffic_ingest_stream(spark: SparkSession, landing: str, state: str, che
         )
         write_batch(valid, f"{state}/lines", batch_id)
         write_batch(bad, f"{state}/quarantine", batch_id)
+        write_batch(files, f"{state}/deliveries", batch_id)
         parsed.unpersist()
 
     _run(_source(spark, landing, TRAFFIC_SCHEMA, max_files), handle, checkpoint)

@@ -49,6 +49,9 @@ def test_ingest_stream_quarantines_and_dedups(spark, scratch):
     landing, state, ckpt = (os.path.join(scratch, n) for n in ("landing", "state", "ckpt"))
     _land(log, landing, 0)
     jobs.run_traffic_ingest_stream(spark, f"{landing}/*", state, ckpt, max_files=2)
+    # one file delivered again later, in a batch of its own
+    _land(log.where("file like '%dt=2026-03-02%'"), landing, 1)
+    jobs.run_traffic_ingest_stream(spark, f"{landing}/*", state, ckpt, max_files=2)
     stored = jobs.ingested_lines(spark, state)
     assert stored.count() == 12
     assert stored.select("file", "byte_offset").distinct().count() == 12
