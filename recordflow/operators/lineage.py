@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
@@ -22,3 +24,15 @@ def materialize(df: DataFrame) -> DataFrame:
     saved = cached.checkpoint(eager=True)
     cached.unpersist()
     return saved
+
+
+def save(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
+
+    Like :func:`materialize`, but compressed and columnar: later steps read
+    only the columns they use, and joins see the table's true size.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
