@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm.word_hashes import text_slices
+from recordflow.llm.word_hashes import text_bytes, text_slices
 
 #: Hashed runs of bytes, and dimensions of their embeddings.
 BUCKETS, DIMENSIONS = 1 << 13, 16
@@ -58,13 +58,6 @@ def _hashed_runs(data: np.ndarray, size: int) -> np.ndarray:
     return (code * np.uint32(2654435761)) >> np.uint32(32 - BUCKETS.bit_length() + 1)
 
 
-def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    texts = texts.fill_null("").cast(pa.large_binary())
-    _, ends, data = texts.buffers()
-    bounds = np.frombuffer(ends, np.int64)[texts.offset: texts.offset + len(texts) + 1]
-    return np.frombuffer(data or b"", np.uint8), bounds
-
-
 def _frequencies(text: np.ndarray) -> np.ndarray:
     """The share of each bucket among a text's runs."""
     counts = np.zeros(BUCKETS)
@@ -76,7 +69,7 @@ def _frequencies(text: np.ndarray) -> np.ndarray:
 
 def _average_scores(texts: pa.Array, table: np.ndarray) -> np.ndarray:
     """For each text the mean of its runs' rows in ``table``."""
-    data, bounds = _bytes_of(texts)
+    data, bounds = text_bytes(texts)
     sums, counts = np.zeros((len(texts), table.shape[1])), np.zeros(len(texts))
     columns = np.ascontiguousarray(table.T)
     for low in range(int(bounds[0]), int(bounds[-1]), _STEP):
@@ -131,7 +124,7 @@ def train(docs: DataFrame, epochs: int = 20, rate: float = 0.5, rows: int = SAMP
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, bounds = _bytes_of(batch.column(0))
+            data, bounds = text_bytes(batch.column(0))
             found = [_frequencies(data[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             places = [np.flatnonzero(f).astype("<u2") for f in found]
             yield pa.RecordBatch.from_pydict({

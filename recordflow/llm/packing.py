@@ -18,7 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm.token_ids import TextEncoder
+from recordflow.llm.token_ids import worker_encoder
+from recordflow.llm.word_hashes import text_slices
 from recordflow.operators.lineage import save
 
 #: Tokens of a sequence.
@@ -114,19 +115,13 @@ def pack_documents(
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        encoder = TextEncoder(tokenizer)
-        keys: list[int | None] = []
-
-        def texts() -> Iterator[str | None]:
-            for batch in batches:
-                for at in range(0, batch.num_rows, 500):
-                    some = batch.slice(at, 500)
-                    keys.extend(some.column(0).to_pylist())
-                    yield from some.column(1).to_pylist()
+        encoder = worker_encoder(tokenizer)
 
         def pieces() -> Iterator[Piece]:
-            for n, ids in enumerate(encoder.encode_all(texts())):
-                yield keys[n], 0, len(ids) + 1, np.append(ids, np.uint32(end_id))
+            for some in (s for batch in batches for s in text_slices(batch, 1)):
+                ids, first = encoder.encode(some.column(1))
+                for doc_id, a, b in zip(some.column(0).to_pylist(), first[:-1].tolist(), first[1:].tolist(), strict=True):
+                    yield doc_id, 0, b - a + 1, np.append(ids[a:b], np.uint32(end_id))
 
         def numbered() -> Iterator[tuple[int, list[Piece]]]:
             for n, window in enumerate(fill_windows(pieces(), length, windows)):

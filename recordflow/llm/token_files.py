@@ -28,7 +28,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordflow.llm.token_ids import TextEncoder
+from recordflow.llm.token_ids import worker_encoder
+from recordflow.llm.word_hashes import text_slices
 from recordflow.session import checkpoint_dir
 
 #: Magic numbers of the zstandard formats: a skipped frame, the seek table's frame, the end of a seek table.
@@ -116,23 +117,19 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
     """
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, keys, encoder = TaskContext.get().partitionId(), [], TextEncoder(tokenizer)
-
-        def texts() -> Iterator[str | None]:
-            for batch in batches:
-                for at in range(0, batch.num_rows, 500):
-                    some = batch.slice(at, 500)
-                    keys.extend(some.column(0).to_pylist())
-                    yield from some.column(1).to_pylist()
-
-        documents = (
-            (keys[n], np.append(ids, np.uint32(end_id))) for n, ids in enumerate(encoder.encode_all(texts()))
-        )
+        part, encoder = TaskContext.get().partitionId(), worker_encoder(tokenizer)
+
+        def documents() -> Iterator[tuple[int | None, np.ndarray]]:
+            for some in (s for batch in batches for s in text_slices(batch, 1)):
+                ids, first = encoder.encode(some.column(1))
+                for doc_id, a, b in zip(some.column(0).to_pylist(), first[:-1].tolist(), first[1:].tolist(), strict=True):
+                    yield doc_id, np.append(ids[a:b], np.uint32(end_id))
+
         name = f"part-{part:06d}-{uuid.uuid4().hex}.zst"
         store, path = _opened(f"{folder}/{name}")
         store.create_dir(os.path.dirname(path), recursive=True)
         with store.open_output_stream(path, compression=None) as out:
-            count, tokens = write_file(out, documents, width)
+            count, tokens = write_file(out, documents(), width)
         if count:
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "path": [name],
                                               "documents": [count], "tokens": [tokens]})

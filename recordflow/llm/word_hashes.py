@@ -50,16 +50,36 @@ def text_slices(batch: pa.RecordBatch, text: int, most_bytes: int = 1 << 22) ->
             yield batch.slice(at, to - at)
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in a row, and where each text begins (with a last end); null is empty."""
+    texts = texts.fill_null("").cast(pa.large_binary())
+    _, ends, data = texts.buffers()
+    bounds = np.frombuffer(ends, np.int64)[texts.offset: texts.offset + len(texts) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
+
+
+def span_hashes(data: np.ndarray, begins: np.ndarray, stops: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """Hashes of spans of bytes, which lie in order and don't overlap."""
+    values = _FOLDED_VALUES if fold_case else _BYTE_VALUES
+    hashes, at = np.empty(len(begins), np.uint64), 0
+    while at < len(begins):
+        low = begins[at]
+        to = max(at + 1, int(np.searchsorted(stops, low + PIECE_BYTES, "right")))
+        part = data[low:stops[to - 1]]
+        up, down = (_UP, _DOWN) if len(part) <= PIECE_BYTES else (_powers(_BASE, len(part)), _powers(_INVERSE, len(part)))
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(values[part] * up[:len(part)], out=sums[1:])
+        hashes[at:to] = (sums[stops[at:to] - low] - sums[begins[at:to] - low]) * down[begins[at:to] - low]
+        at = to
+    return mixed(hashes)
+
+
 def hashed_words(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all texts' words in a row, and where each text's words begin (with a last end).
 
     ``fold_case`` takes A-Z for a-z.  Null and blank texts have no words.
     """
-    texts = texts.fill_null("").cast(pa.large_binary())
-    _, ends, data = texts.buffers()
-    bounds = np.frombuffer(ends, np.int64)[texts.offset: texts.offset + len(texts) + 1]
-    data = np.frombuffer(data or b"", np.uint8)[bounds[0]:bounds[-1]]
-    bounds = bounds - bounds[0]
+    data, bounds = text_bytes(texts)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
     blank = _BLANK[data]
@@ -70,18 +90,7 @@ def hashed_words(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray,
     stops = ~blank
     stops[:-1] &= blank[1:] | edge[1:-1]
     begins, stops = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    values = _FOLDED_VALUES if fold_case else _BYTE_VALUES
-    hashes, at = np.empty(len(begins), np.uint64), 0
-    while at < len(begins):
-        low = begins[at]
-        to = max(at + 1, int(np.searchsorted(stops, low + PIECE_BYTES, "right")))
-        part = data[low:stops[to - 1]]
-        up, down = (_UP, _DOWN) if len(part) <= PIECE_BYTES else (_powers(_BASE, len(part)), _powers(_INVERSE, len(part)))
-        sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(values[part] * up[:len(part)], out=sums[1:])
-        hashes[at:to] = (sums[stops[at:to] - low] - sums[begins[at:to] - low]) * down[begins[at:to] - low]
-        at = to
-    return mixed(hashes), np.searchsorted(begins, bounds)
+    return span_hashes(data, begins, stops, fold_case), np.searchsorted(begins, bounds)
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
