@@ -28,6 +28,8 @@ from recordflow.llm.word_hashes import hashed_words, mixed, text_slices, window_
 from recordflow.operators.graph import connected_components
 from recordflow.operators.lineage import save
 
+#: Bits of a set's bitmap.
+BITS = 1024
 #: Counters of the table that tells rare shingles from frequent ones, and the rows it is summed in.
 COUNTERS, SLICES = 1 << 20, 64
 
@@ -116,8 +118,16 @@ def signatures(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple[n
     return mixed(values).view(np.int64), np.concatenate([[0], np.cumsum(singles + pairs)]), rare
 
 
+def _bitmaps(shingles: np.ndarray, first: np.ndarray) -> pa.Array:
+    """For each set the bits that its shingles fall on, as an array of 64-bit integers."""
+    bits = np.zeros((len(first) - 1, BITS), bool)
+    bits[np.repeat(np.arange(len(bits)), np.diff(first)), ((shingles >> np.uint64(20)) % np.uint64(BITS)).astype(np.int64)] = True
+    words = np.packbits(bits, axis=1).view(np.int64).ravel()
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(first)) * (BITS // 64), pa.int32()), pa.array(words))
+
+
 def _indexed(docs: DataFrame, size: int, percent: int, classes: np.ndarray) -> DataFrame:
-    """``doc_id, text_id, set_id, n_shingles, n_rare, signatures`` of ``docs(text, doc_id, text_id)``."""
+    """``doc_id, text_id, set_id, n_shingles, n_rare, bitmap, signatures`` of ``docs(text, doc_id, text_id)``."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,12 +136,13 @@ def _indexed(docs: DataFrame, size: int, percent: int, classes: np.ndarray) -> D
                 values, ends, rare = signatures(shingles, first, percent)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part.column(1), "text_id": part.column(2), "set_id": _fingerprints(shingles, first),
-                    "n_shingles": np.diff(first), "n_rare": rare,
+                    "n_shingles": np.diff(first), "n_rare": rare, "bitmap": _bitmaps(shingles, first),
                     "signatures": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)),
                 })
 
     return docs.mapInArrow(
-        index, "doc_id bigint, text_id bigint, set_id bigint, n_shingles bigint, n_rare bigint, signatures array<bigint>")
+        index, "doc_id bigint, text_id bigint, set_id bigint, n_shingles bigint, n_rare bigint, "
+        "bitmap array<bigint>, signatures array<bigint>")
 
 
 def _bound(percent: int, a: str, b: str) -> F.Column:
@@ -141,12 +152,30 @@ def _bound(percent: int, a: str, b: str) -> F.Column:
     return most * (100 + percent) >= (n + m) * percent
 
 
+def _may_be_alike(pairs: DataFrame, samples: DataFrame, percent: int) -> DataFrame:
+    """Leaves out pairs whose bitmaps show too many shingles that only one set has."""
+
+    def only(a: str, b: str) -> F.Column:
+        bits = F.zip_with(f"{a}.bitmap", f"{b}.bitmap", lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y))))
+        return F.col(f"{a}.n") - F.aggregate(bits, F.lit(0), lambda total, x: total + x)
+
+    first = samples.select(F.col("set_id").alias("src"), F.struct("bitmap", "n").alias("_a"))
+    second = samples.select(F.col("set_id").alias("dst"), F.struct("bitmap", "n").alias("_b"))
+    most = F.least(only("_a", "_b"), only("_b", "_a"))
+    enough = most * (100 + percent) >= (F.col("_a.n") + F.col("_b.n")) * percent
+    return pairs.join(first, "src").join(second, "dst").where(enough).select("src", "dst")
+
+
 def _alike(pairs: DataFrame, docs: DataFrame, samples: DataFrame, size: int, percent: int, classes: np.ndarray) -> DataFrame:
     """Those of the pairs ``src, dst`` of set ids whose sets are alike, by comparing the whole sets."""
+    pairs = save(_may_be_alike(pairs, samples, percent))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # equal rows have come to one task
         for batch in batches:
             for part in text_slices(batch, 0):
+                new = [n for n, i in enumerate(part.column(1).to_pylist()) if i not in seen and not seen.add(i)]
+                part = part.take(pa.array(new, pa.int64()))
                 shingles, first = _sets(part.column(0), size, classes)
                 rows = [shingles[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
                 yield pa.RecordBatch.from_pydict({"set_id": part.column(1), "shingles": pa.array(rows, pa.binary())})
@@ -160,10 +189,10 @@ def _alike(pairs: DataFrame, docs: DataFrame, samples: DataFrame, size: int, per
                 found.append(100 * both >= percent * (len(a) + len(b) - both))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["src", "dst"]).filter(pa.array(found, pa.bool_()))
 
-    wanted = pairs.select(F.col("src").alias("set_id")).union(pairs.select("dst")).distinct().join(samples, "set_id")
+    wanted = pairs.select(F.col("src").alias("set_id")).union(pairs.select("dst")).distinct().join(samples.select("set_id", "sample"), "set_id")
     wanted = wanted.select("set_id", "sample.*").withColumnsRenamed({"doc_id": "_doc_id", "text_id": "_text_id"})
     texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_id") == F.col("_text_id")))
-    found = save(texts.select("text", "set_id").mapInArrow(sets, "set_id bigint, shingles binary").dropDuplicates(["set_id"]))
+    found = save(texts.select("text", "set_id").mapInArrow(sets, "set_id bigint, shingles binary"))
     first = found.withColumnsRenamed({"set_id": "src", "shingles": "_a"})
     second = found.withColumnsRenamed({"set_id": "dst", "shingles": "_b"})
     return pairs.join(first, "src").join(second, "dst").select("src", "dst", "_a", "_b").mapInArrow(compare, "src bigint, dst bigint")
@@ -187,7 +216,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     classes = frequency_classes(_counted(docs.select("text"), size))
     rows = save(_indexed(docs, size, percent, classes))
     full = rows.where("n_shingles > 0")
-    samples = full.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_id")).alias("sample"))
+    samples = full.groupBy("set_id").agg(
+        F.min(F.struct("doc_id", "text_id")).alias("sample"), F.first("bitmap").alias("bitmap"), F.first("n_shingles").alias("n"))
 
     entries = full.select("set_id", "n_shingles", "n_rare", F.posexplode("signatures").alias("at", "signature")).select(
         "signature", F.struct(F.least("at", "n_rare").alias("skipped"), F.col("n_shingles").alias("n"), "set_id").alias("entry"))
