@@ -28,8 +28,8 @@ from recordflow.llm.word_hashes import hashed_words, mixed, text_slices, window_
 from recordflow.operators.graph import connected_components
 from recordflow.operators.lineage import save
 
-#: Bits of a set's bitmap.
-BITS = 1024
+#: Bits of a set's sketch.
+BITS = 256
 #: Counters of the table that tells rare shingles from frequent ones, and the rows it is summed in.
 COUNTERS, SLICES = 1 << 20, 64
 
@@ -118,16 +118,20 @@ def signatures(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple[n
     return mixed(values).view(np.int64), np.concatenate([[0], np.cumsum(singles + pairs)]), rare
 
 
-def _bitmaps(shingles: np.ndarray, first: np.ndarray) -> pa.Array:
-    """For each set the bits that its shingles fall on, as an array of 64-bit integers."""
-    bits = np.zeros((len(first) - 1, BITS), bool)
-    bits[np.repeat(np.arange(len(bits)), np.diff(first)), ((shingles >> np.uint64(20)) % np.uint64(BITS)).astype(np.int64)] = True
-    words = np.packbits(bits, axis=1).view(np.int64).ravel()
+def _sketches(shingles: np.ndarray, first: np.ndarray) -> pa.Array:
+    """For each set the bits that an odd number of its shingles fall on, as an array of 64-bit integers.
+
+    Two sets differ in at least as many shingles as their sketches do in bits.
+    """
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    place = owner * BITS + ((shingles >> np.uint64(20)) % np.uint64(BITS)).astype(np.int64)
+    bits = np.bincount(place, minlength=(len(first) - 1) * BITS).astype(np.uint8) & 1
+    words = np.packbits(bits).view(np.int64)
     return pa.ListArray.from_arrays(pa.array(np.arange(len(first)) * (BITS // 64), pa.int32()), pa.array(words))
 
 
 def _indexed(docs: DataFrame, size: int, percent: int, classes: np.ndarray) -> DataFrame:
-    """``doc_id, text_id, set_id, n_shingles, n_rare, bitmap, signatures`` of ``docs(text, doc_id, text_id)``."""
+    """``doc_id, text_id, set_id, n_shingles, n_rare, sketch, signatures`` of ``docs(text, doc_id, text_id)``."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,39 +140,38 @@ def _indexed(docs: DataFrame, size: int, percent: int, classes: np.ndarray) -> D
                 values, ends, rare = signatures(shingles, first, percent)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part.column(1), "text_id": part.column(2), "set_id": _fingerprints(shingles, first),
-                    "n_shingles": np.diff(first), "n_rare": rare, "bitmap": _bitmaps(shingles, first),
+                    "n_shingles": np.diff(first), "n_rare": rare, "sketch": _sketches(shingles, first),
                     "signatures": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)),
                 })
 
     return docs.mapInArrow(
         index, "doc_id bigint, text_id bigint, set_id bigint, n_shingles bigint, n_rare bigint, "
-        "bitmap array<bigint>, signatures array<bigint>")
+        "sketch array<bigint>, signatures array<bigint>")
 
 
-def _bound(percent: int, a: str, b: str) -> F.Column:
-    """Whether two index entries may be of alike sets, by their sizes and by what each has in front that isn't shared."""
-    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    most = F.least(n - F.col(f"{a}.skipped"), m - F.col(f"{b}.skipped"))
-    return most * (100 + percent) >= (n + m) * percent
+def _front(entry: str) -> tuple[F.Column, F.Column]:
+    """Of an index entry, the shingles in front that its set shares with no other here, and the set's size."""
+    place = F.col(f"{entry}.place")
+    return F.shiftright(place, 32), place.bitwiseAND(F.lit((1 << 32) - 1))
 
 
-def _may_be_alike(pairs: DataFrame, samples: DataFrame, percent: int) -> DataFrame:
-    """Leaves out pairs whose bitmaps show too many shingles that only one set has."""
+def _within_reach(percent: int, a: str, b: str) -> F.Column:
+    """Whether the sets of two index entries may be alike, by their sizes and what each has in front."""
+    (skipped, n), (other_skipped, m) = _front(a), _front(b)
+    return F.least(n - skipped, m - other_skipped) * (100 + percent) >= (n + m) * percent
 
-    def only(a: str, b: str) -> F.Column:
-        bits = F.zip_with(f"{a}.bitmap", f"{b}.bitmap", lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y))))
-        return F.col(f"{a}.n") - F.aggregate(bits, F.lit(0), lambda total, x: total + x)
 
-    first = samples.select(F.col("set_id").alias("src"), F.struct("bitmap", "n").alias("_a"))
-    second = samples.select(F.col("set_id").alias("dst"), F.struct("bitmap", "n").alias("_b"))
-    most = F.least(only("_a", "_b"), only("_b", "_a"))
-    enough = most * (100 + percent) >= (F.col("_a.n") + F.col("_b.n")) * percent
-    return pairs.join(first, "src").join(second, "dst").where(enough).select("src", "dst")
+def _may_be_alike(percent: int, a: str, n: F.Column, b: str, m: F.Column) -> F.Column:
+    """Whether two sets of ``n`` and ``m`` shingles may be alike, by how far their sketches differ."""
+    differing = sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(BITS // 64)), F.lit(0))
+    return differing * (100 + percent) <= (n + m) * (100 - percent)
 
 
 def _alike(pairs: DataFrame, docs: DataFrame, samples: DataFrame, size: int, percent: int, classes: np.ndarray) -> DataFrame:
     """Those of the pairs ``src, dst`` of set ids whose sets are alike, by comparing the whole sets."""
-    pairs = save(_may_be_alike(pairs, samples, percent))
+    first, second = (samples.select(F.col("set_id").alias(end), F.struct("sketch", "n").alias(name)) for end, name in (("src", "_a"), ("dst", "_b")))
+    near = _may_be_alike(percent, "_a.sketch", F.col("_a.n"), "_b.sketch", F.col("_b.n"))
+    pairs = save(pairs.join(first, "src").join(second, "dst").where(near).select("src", "dst"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # equal rows have come to one task
@@ -217,31 +220,31 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     rows = save(_indexed(docs, size, percent, classes))
     full = rows.where("n_shingles > 0")
     samples = full.groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "text_id")).alias("sample"), F.first("bitmap").alias("bitmap"), F.first("n_shingles").alias("n"))
+        F.min(F.struct("doc_id", "text_id")).alias("sample"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n"))
 
     entries = full.select("set_id", "n_shingles", "n_rare", F.posexplode("signatures").alias("at", "signature")).select(
-        "signature", F.struct(F.least("at", "n_rare").alias("skipped"), F.col("n_shingles").alias("n"), "set_id").alias("entry"))
-    hubs = entries.groupBy("signature").agg(
-        F.min("entry").alias("hub"), F.min("entry.set_id").alias("_low"), F.max("entry.set_id").alias("_high")
-    ).where("_low != _high").select("signature", "hub")
-    shared = save(entries.join(hubs, "signature").distinct())
+        "signature", F.struct((F.shiftleft(F.least("at", "n_rare"), 32) + F.col("n_shingles")).alias("place"), "set_id").alias("entry"))
+    hubs = entries.groupBy("signature").agg(F.min("entry").alias("hub"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    shared = save(entries.join(hubs.drop("_n"), "signature").where("entry.set_id != hub.set_id").distinct())
 
     def pairs(a: str, b: str, of: DataFrame) -> DataFrame:
         return of.select(F.least(f"{a}.set_id", f"{b}.set_id").alias("src"), F.greatest(f"{a}.set_id", f"{b}.set_id").alias("dst")).distinct()
 
-    to_hubs = save(pairs("entry", "hub", shared.where("entry.set_id != hub.set_id").where(_bound(percent, "entry", "hub"))))
+    to_hubs = save(pairs("entry", "hub", shared.where(_within_reach(percent, "entry", "hub"))))
     links = save(_alike(to_hubs, docs, samples, size, percent, classes))
 
     joined = save(connected_components(links))
-    of_entry = joined.select(F.col("node").alias("_entry"), F.col("component").alias("_entry_group"))
+    placed = samples.select("set_id", "sketch").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        F.col("set_id").alias("_entry"), "sketch", F.coalesce("component", "set_id").alias("group"))
     of_hub = joined.select(F.col("node").alias("_hub"), F.col("component").alias("_hub_group"))
-    placed = shared.join(of_entry, F.col("entry.set_id") == F.col("_entry"), "left").join(
+    members = save(shared.join(placed, F.col("entry.set_id") == F.col("_entry")).join(
         of_hub, F.col("hub.set_id") == F.col("_hub"), "left"
-    ).select("signature", "entry", F.coalesce("_entry_group", "entry.set_id").alias("group"),
-             F.coalesce("_hub_group", "hub.set_id").alias("hub_group"))
-    placed = save(placed)
-    apart = placed.where("group != hub_group").select("signature", F.col("entry").alias("other"), F.col("group").alias("other_group"))
-    rest = apart.join(placed, "signature").where((F.col("group") != F.col("other_group")) & _bound(percent, "entry", "other"))
+    ).select("signature", "entry", "sketch", "group", (F.col("group") != F.coalesce("_hub_group", "hub.set_id")).alias("apart")))
+    apart = members.where("apart").select(
+        "signature", F.col("entry").alias("other"), F.col("sketch").alias("other_sketch"), F.col("group").alias("other_group"))
+    near = _may_be_alike(percent, "sketch", _front("entry")[1], "other_sketch", _front("other")[1])
+    rest = apart.join(members, (apart.signature == members.signature) & (F.col("group") != F.col("other_group"))
+                      & _within_reach(percent, "entry", "other") & near)
     rest = save(pairs("entry", "other", rest).join(to_hubs, ["src", "dst"], "left_anti"))
     links = links.unionByName(_alike(rest, docs, samples, size, percent, classes))
 
