@@ -223,9 +223,13 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         F.min(F.struct("doc_id", "text_id")).alias("sample"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n"))
 
     entries = full.select("set_id", "n_shingles", "n_rare", F.posexplode("signatures").alias("at", "signature")).select(
-        "signature", F.struct((F.shiftleft(F.least("at", "n_rare"), 32) + F.col("n_shingles")).alias("place"), "set_id").alias("entry"))
-    hubs = entries.groupBy("signature").agg(F.min("entry").alias("hub"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    shared = save(entries.join(hubs.drop("_n"), "signature").where("entry.set_id != hub.set_id").distinct())
+        "signature", (F.shiftleft(F.least("at", "n_rare"), 32) + F.col("n_shingles")).alias("place"), "set_id")
+    # Most signatures occur once; they go before anything else is done with the index.
+    repeated = entries.groupBy("signature").count().where("count > 1").select("signature")
+    found = save(entries.join(repeated, "signature", "left_semi").distinct().select(
+        "signature", F.struct("place", "set_id").alias("entry")))
+    hubs = found.groupBy("signature").agg(F.min("entry").alias("hub"))
+    shared = save(found.join(hubs, "signature").where("entry.set_id != hub.set_id"))
 
     def pairs(a: str, b: str, of: DataFrame) -> DataFrame:
         return of.select(F.least(f"{a}.set_id", f"{b}.set_id").alias("src"), F.greatest(f"{a}.set_id", f"{b}.set_id").alias("dst")).distinct()
