@@ -15,8 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.functions.text import decode_bytes, split_lines, word_tokens
-from recordflow.session import enable_legacy_charsets
+from recordflow.functions.text import split_lines, word_tokens
 from recordflow.sources.lines import read_table
 
 FILES_TABLE = "text_files"
@@ -76,8 +75,8 @@ def inventory(tree: DataFrame, root: str = DEFAULT_ROOT, recursive: bool = False
 
 def whole_texts(tree: DataFrame) -> DataFrame:
     """``path, text, lines``: each listed file decoded as UTF-8 (bad bytes as U+FFFD)."""
-    enable_legacy_charsets(tree.sparkSession)
-    files = listed_files(tree).select("path", decode_bytes("content", "UTF-8").alias("text"))
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    files = listed_files(tree).select("path", text.alias("text"))
     return files.select("path", "text", F.size(split_lines("text")).cast("bigint").alias("lines"))
 
 

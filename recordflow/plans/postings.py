@@ -181,6 +181,17 @@ def paired(lines: DataFrame, keep_partial: bool = False) -> DataFrame:
     return group_lines(numbered, 2, "", keep_partial)
 
 
+def joined_lines(lines: DataFrame, n: int) -> DataFrame:
+    """``file, record_no, record, complete``: every ``n`` lines of each file joined into one record.
+
+    ``complete`` is false for a file's last record when it has fewer lines.
+    """
+    numbered = number_lines(decode_line_table(lines, "GBK").select("file", "byte_offset", "text"))
+    counts = lines.select("file", "byte_offset").distinct().groupBy("file").agg(F.count(F.lit(1)).alias("_lines"))
+    return group_lines(numbered, n, "", True).join(counts, "file").select(
+        "file", "record_no", "record", ((F.col("record_no") + 1) * n <= F.col("_lines")).alias("complete"))
+
+
 # ---- queries over a folder of tables ------------------------------------------------
 
 
@@ -243,6 +254,11 @@ def paired_records_keep_partial(spark: SparkSession, tables_dir: str) -> DataFra
     return paired(_postings(spark, tables_dir), keep_partial=True)
 
 
+def paired_records_by_three(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every three lines of each export file joined into one record, incomplete ones marked."""
+    return joined_lines(_postings(spark, tables_dir), 3)
+
+
 # ---- batch jobs ---------------------------------------------------------------------
 
 

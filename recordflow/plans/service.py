@@ -12,7 +12,9 @@ leniently.  ``used_days`` is the appointment minus the installation date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.dates import DATE_PREFIX, days_between, lenient_date
@@ -24,8 +26,9 @@ from recordflow.operators.ordering import (
     ranking_snapshots,
 )
 from recordflow.operators.records import extract_delimited
+from recordflow.session import checkpoint_dir
 from recordflow.sinks.text import formatted_line, write_named_report, write_sorted_lines
-from recordflow.sources.lines import read_table, skip_header
+from recordflow.sources.lines import read_table, read_text_lines, skip_header
 
 SERVICE_TABLE = "service_lines"
 MIN_FIELDS = 27
@@ -244,6 +247,30 @@ def repeated_service_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_records(_orders(spark, tables_dir))
 
 
+def days_to_repair_sharded_report(spark: SparkSession, tables_dir: str, shards: int = 4) -> DataFrame:
+    """``brand, avg_days, position, file``: the ranking's report over several files, read back."""
+    folder = f"{checkpoint_dir(spark)}/report-{uuid.uuid4().hex}"
+    ranking = brand_ranking(_orders(spark, tables_dir))
+    write_named_report(ranking, formatted_line("brand", "avg_days", sep=" "), folder, "position", shards=shards)
+    return read_report(spark, folder)
+
+
+def read_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a named report in file-name order: ``brand, avg_days, position, file``.
+
+    A report has one line per brand.
+    """
+    lines = read_text_lines(spark, folder, numbered=True).withColumn("file", F.substring_index("file", "/", -1))
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    files = lines.groupBy("file").agg(F.count(F.lit(1)).alias("_n"))
+    files = files.select("file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return lines.join(files, "file").select(
+        F.regexp_extract("value", "^(.*) [^ ]*$", 1).alias("brand"),
+        F.substring_index("value", " ", -1).cast("bigint").alias("avg_days"),
+        (F.col("_before") + F.col("line_no")).cast("int").alias("position"), "file",
+    )
+
+
 # ---- batch jobs ---------------------------------------------------------------------
 
 

@@ -29,13 +29,16 @@ from recordflow.operators.aggregates import count_by_key, int_div, sum_by_key
 from recordflow.operators.graph import connected_components
 from recordflow.operators.lineage import materialize
 from recordflow.operators.ordering import top_with_ties
-from recordflow.operators.routing import route_by_prefix
+from recordflow.operators.routing import DEFAULT_BUCKET, route_by_prefix
 from recordflow.sinks.text import key_value_line, write_buckets, write_sorted_lines
 from recordflow.sources.lines import read_table
 
 TRAFFIC_TABLE = "traffic_log"
 
 # Largest |milliseconds| whose microsecond timestamp still fits in 64 bits.
+#: Prefixes and buckets of a second set of carriers.
+ALTERNATIVE_ROUTES = {"133": 0, "166": 1, "188": 2, "144": 3}
+
 _MAX_EPOCH_MS = 9_223_372_036_854_775
 
 
@@ -74,10 +77,14 @@ _MS_PER_DAY = 86_400_000
 _MS_PER_HOUR = 3_600_000
 
 
+def has_record_time(ms: str = "record_ms"):
+    """Whether a record's epoch milliseconds lie in the range of timestamps; false for null."""
+    return F.coalesce(F.col(ms).between(-_MAX_EPOCH_MS, _MAX_EPOCH_MS), F.lit(False))
+
+
 def record_time(ms: str = "record_ms"):
     """Record time as a timestamp, null when out of the representable range."""
-    c = F.col(ms)
-    return F.when(F.abs(c) <= F.lit(_MAX_EPOCH_MS), F.timestamp_millis(c))
+    return F.when(has_record_time(ms), F.timestamp_millis(F.col(ms)))
 
 
 def _floor_ms(ms: str, unit: int):
@@ -87,13 +94,13 @@ def _floor_ms(ms: str, unit: int):
 
 def record_day(ms: str = "record_ms"):
     """UTC calendar date of an epoch-milliseconds column, whatever the session time zone."""
-    return F.when(F.abs(F.col(ms)) <= F.lit(_MAX_EPOCH_MS),
+    return F.when(has_record_time(ms),
                   F.date_from_unix_date(_floor_ms(ms, _MS_PER_DAY).cast("int")))
 
 
 def record_hour(ms: str = "record_ms"):
     """Start of the UTC hour of an epoch-milliseconds column, as a timestamp."""
-    return F.when(F.abs(F.col(ms)) <= F.lit(_MAX_EPOCH_MS),
+    return F.when(has_record_time(ms),
                   F.timestamp_millis(_floor_ms(ms, _MS_PER_HOUR) * _MS_PER_HOUR))
 
 
@@ -124,10 +131,11 @@ def phone_totals(lines: DataFrame) -> DataFrame:
     return sum_by_key(valid_lines(lines, "phone", "total"), "phone", "total")
 
 
-def prefix_totals(lines: DataFrame) -> DataFrame:
-    """``bucket, phone, total``: phone totals with the prefix routing bucket."""
+def prefix_totals(lines: DataFrame, routes: dict[str, int] | None = None,
+                  default: int = DEFAULT_BUCKET) -> DataFrame:
+    """``bucket, phone, total``: phone totals with the routing bucket of each phone's prefix."""
     totals = phone_totals(lines)
-    return totals.select(route_by_prefix("phone").alias("bucket"), "phone", "total")
+    return totals.select(route_by_prefix("phone", routes, default).alias("bucket"), "phone", "total")
 
 
 def distinct_record_totals(lines: DataFrame) -> DataFrame:
@@ -141,7 +149,7 @@ def distinct_record_totals(lines: DataFrame) -> DataFrame:
 
 def _timed(lines: DataFrame, *cols: str) -> DataFrame:
     """Valid lines with a readable record time: adds ``ts``, ``day`` and ``hour`` (UTC)."""
-    v = valid_lines(lines, "record_ms", *cols).where(F.col("record_ms").isNotNull())
+    v = valid_lines(lines, "record_ms", *cols).where(has_record_time())
     return v.select(*v.columns, record_time().alias("ts"), record_day().alias("day"),
                     record_hour().alias("hour"))
 
@@ -207,7 +215,7 @@ def late_records(lines: DataFrame) -> DataFrame:
     A record is late when its time is before 00:00 UTC of its file's
     collection day; lateness is measured in whole seconds, truncated.
     """
-    v = valid_lines(lines, "record_ms").where(F.col("record_ms").isNotNull())
+    v = valid_lines(lines, "record_ms").where(has_record_time())
     day = collection_day()
     day_start_ms = F.unix_date(day).cast("bigint") * _MS_PER_DAY
     late_ms = day_start_ms - F.col("record_ms")
@@ -251,8 +259,11 @@ def top_phones(lines: DataFrame, k: int = 10) -> DataFrame:
 
 
 def distinct_phones_per_day(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``day, phones_est``: HyperLogLog++ estimate of distinct phones per record day."""
-    v = _timed(lines, "phone")
+    """``day, phones_est``: HyperLogLog++ estimate of distinct phones per record day.
+
+    Copies of a line can't change a distinct count, so they are left in.
+    """
+    v = parse_records(lines).where(F.col("reason").isNull() & has_record_time()).select("phone", record_day().alias("day"))
     return v.groupBy("day").agg(F.approx_count_distinct("phone", rsd).cast("double").alias("phones_est"))
 
 
@@ -345,6 +356,11 @@ def traffic_by_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prefix_totals(_log(spark, tables_dir))
 
 
+def traffic_by_custom_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phone totals routed by another prefix table than the usual one."""
+    return prefix_totals(_log(spark, tables_dir), ALTERNATIVE_ROUTES)
+
+
 def traffic_log_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed fields of every valid line."""
     return log_fields(_log(spark, tables_dir))
@@ -460,12 +476,12 @@ def run_traffic_totals(spark: SparkSession, input_path: str, output_path: str,
 
 
 def run_traffic_by_prefix(spark: SparkSession, input_path: str, output_path: str,
-                          rejects_path: str | None = None,
-                          on_malformed: str = "set_aside") -> DataFrame:
+                          rejects_path: str | None = None, on_malformed: str = "set_aside",
+                          routes: dict[str, int] | None = None, default: int = DEFAULT_BUCKET) -> DataFrame:
     """Job: one ``bucket=N`` folder per non-empty bucket of ``phone<TAB>total`` lines sorted by phone."""
     lines = spark.read.parquet(input_path)
     _handle_malformed(lines, rejects_path, on_malformed)
-    routed = prefix_totals(lines)
+    routed = prefix_totals(lines, routes, default)
     write_buckets(routed, key_value_line("phone", "total"), output_path, "bucket", "phone")
     return routed
 

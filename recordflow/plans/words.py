@@ -80,12 +80,19 @@ def token_positions(lines: DataFrame) -> DataFrame:
     ).withColumn("position", F.col("position").cast("int"))
 
 
+#: Words that the sketch of frequent words holds at most.
+TRACKED_WORDS = 100_000
+
+
 def top_words(lines: DataFrame, k: int = 20) -> DataFrame:
-    """``word, n_est``: the ``k`` most frequent words (a top-k over exact counts)."""
-    counts = word_counts(lines)
-    return counts.orderBy(F.col("n").desc(), F.col("word")).limit(k).select(
-        "word", F.col("n").cast("double").alias("n_est")
-    )
+    """``word, n_est``: the ``k`` most frequent words, estimated in bounded memory.
+
+    Each task keeps a sketch of the words that may be frequent; its size bounds
+    the error at a small part of all tokens, whatever the vocabulary.
+    """
+    tokens_ = lines.select(F.explode(word_tokens("value")).alias("word"))
+    top = tokens_.agg(F.expr(f"approx_top_k(word, {int(k)}, {TRACKED_WORDS})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").cast("double").alias("n_est"))
 
 
 def distinct_words_per_file(lines: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -82,7 +82,8 @@ def write_named_report(df: DataFrame, line: Column, path: str, *order: Column |
     names = []
     for i, name in enumerate(written):
         target = f"{prefix}{i:05d}"
-        fs.rename(jvm.org.apache.hadoop.fs.Path(hpath, name), jvm.org.apache.hadoop.fs.Path(hpath, target))
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(hpath, name), jvm.org.apache.hadoop.fs.Path(hpath, target)):
+            raise OSError(f"could not rename {name} to {target} in {path}")
         names.append(target)
     # an empty ranking still gets its first (empty) report file
     if not names:

@@ -50,9 +50,9 @@ INGESTED_SCHEMA = (
 QUARANTINE_SCHEMA = "file string, byte_offset bigint, value string, reason string"
 
 
-def _source(spark: SparkSession, landing: str, schema: str, max_files: int) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .parquet(landing))
+def _source(spark: SparkSession, landing: str, schema: str, max_files: int | None) -> DataFrame:
+    files = spark.readStream.schema(schema)
+    return (files if max_files is None else files.option("maxFilesPerTrigger", max_files)).parquet(landing)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -162,13 +162,18 @@ def quarantined_lines(spark: SparkSession, state: str) -> DataFrame:
 
 
 def run_traffic_windows_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                               window: str = "1 hour", lateness: str = "2 hours",
-                               max_files: int = 4) -> None:
+                               window: str = "1 hour", lateness: str = "1 day",
+                               max_files: int | None = None) -> None:
     """Append ``bucket, window_start, window_end, lines, total`` per closed hourly window.
 
     Windows are by record time; the watermark trails the newest record time
     by ``lateness``, and records older than the watermark when they arrive
     are dropped.  A row stored twice counts once within the watermark.
+
+    A log file holds up to a day, so ``lateness`` must be a day at least for
+    files of one day to land in any order.  All files that have landed are read
+    as one batch; with ``max_files``, later days may be read before earlier
+    ones, and ``lateness`` must cover that too.
     """
     stream = _source(spark, landing, TRAFFIC_SCHEMA, max_files)
     parsed = traffic_plan.parse_records(stream).where(

@@ -115,9 +115,9 @@ def test_windows_drop_records_behind_the_watermark(spark, scratch):
               ("flow/b.log", 50, line(base + 5 * hour, "5550100"), T)]  # 15:00
     landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
     _land(line_table(spark, first, with_received=True), landing, 0)
-    jobs.run_traffic_windows_stream(spark, f"{landing}/*", out, ckpt, max_files=1)
+    jobs.run_traffic_windows_stream(spark, f"{landing}/*", out, ckpt, lateness="2 hours", max_files=1)
     _land(line_table(spark, second, with_received=True), landing, 1)
-    jobs.run_traffic_windows_stream(spark, f"{landing}/*", out, ckpt, max_files=1)
+    jobs.run_traffic_windows_stream(spark, f"{landing}/*", out, ckpt, lateness="2 hours", max_files=1)
     rows = spark.read.schema(
         "bucket int, window_start timestamp, window_end timestamp, lines bigint, total bigint"
     ).parquet(out).collect()
