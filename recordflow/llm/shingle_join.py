@@ -193,7 +193,8 @@ def _alike(pairs: DataFrame, docs: DataFrame, samples: DataFrame, size: int, per
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["src", "dst"]).filter(pa.array(found, pa.bool_()))
 
     wanted = pairs.select(F.col("src").alias("set_id")).union(pairs.select("dst")).distinct().join(samples.select("set_id", "sample"), "set_id")
-    wanted = wanted.select("set_id", "sample.*").withColumnsRenamed({"doc_id": "_doc_id", "text_id": "_text_id"})
+    # Saved, so that its size is known before texts are shuffled for the join: a small table needs no shuffle.
+    wanted = save(wanted.select("set_id", "sample.*").withColumnsRenamed({"doc_id": "_doc_id", "text_id": "_text_id"}))
     texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_id") == F.col("_text_id")))
     found = save(texts.select("text", "set_id").mapInArrow(sets, "set_id bigint, shingles binary"))
     first = found.withColumnsRenamed({"set_id": "src", "shingles": "_a"})
