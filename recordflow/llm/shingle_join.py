@@ -28,8 +28,8 @@ from recordflow.llm.word_hashes import hashed_words, mixed, text_slices, window_
 from recordflow.operators.graph import connected_components
 from recordflow.operators.lineage import save
 
-#: Bits of a set's sketch.
-BITS = 256
+#: 64-bit words of the sketch that goes with every index entry.
+WORDS = 4
 #: Counters of the table that tells rare shingles from frequent ones, and the rows it is summed in.
 COUNTERS, SLICES = 1 << 20, 64
 
@@ -118,35 +118,42 @@ def signatures(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple[n
     return mixed(values).view(np.int64), np.concatenate([[0], np.cumsum(singles + pairs)]), rare
 
 
-def _sketches(shingles: np.ndarray, first: np.ndarray) -> pa.Array:
-    """For each set the bits that an odd number of its shingles fall on, as an array of 64-bit integers.
+def _sketches(shingles: np.ndarray, first: np.ndarray, words: np.ndarray) -> pa.Array:
+    """For each set the bits that an odd number of its shingles fall on, as an array of that many 64-bit words.
 
     Two sets differ in at least as many shingles as their sketches do in bits.
     """
-    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    place = owner * BITS + ((shingles >> np.uint64(20)) % np.uint64(BITS)).astype(np.int64)
-    bits = np.bincount(place, minlength=(len(first) - 1) * BITS).astype(np.uint8) & 1
-    words = np.packbits(bits).view(np.int64)
-    return pa.ListArray.from_arrays(pa.array(np.arange(len(first)) * (BITS // 64), pa.int32()), pa.array(words))
+    begins = np.concatenate([np.zeros(1, np.int64), np.cumsum(words)])
+    owner = np.repeat(np.arange(len(words)), np.diff(first))
+    place = begins[owner] * 64 + ((shingles >> np.uint64(20)).astype(np.int64) % (words * 64)[owner])
+    bits = np.bincount(place, minlength=begins[-1] * 64).astype(np.uint8) & 1
+    return pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(np.packbits(bits).view(np.int64)))
+
+
+def _outline_words(sizes: np.ndarray) -> np.ndarray:
+    """Words of a sketch with at least a bit for each shingle: a power of two, so that longer ones fold onto shorter."""
+    return 1 << np.ceil(np.log2(np.maximum(sizes / 64, WORDS))).astype(np.int64)
 
 
 def _indexed(docs: DataFrame, size: int, percent: int, classes: np.ndarray) -> DataFrame:
-    """``doc_id, text_id, set_id, n_shingles, n_rare, sketch, signatures`` of ``docs(text, doc_id, text_id)``."""
+    """``doc_id, text_id, set_id, n_shingles, n_rare, sketch, outline, signatures`` of ``docs(text, doc_id, text_id)``."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, 0):
                 shingles, first = _sets(part.column(0), size, classes)
                 values, ends, rare = signatures(shingles, first, percent)
+                sizes = np.diff(first)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part.column(1), "text_id": part.column(2), "set_id": _fingerprints(shingles, first),
-                    "n_shingles": np.diff(first), "n_rare": rare, "sketch": _sketches(shingles, first),
+                    "n_shingles": sizes, "n_rare": rare, "sketch": _sketches(shingles, first, np.full(len(sizes), WORDS)),
+                    "outline": _sketches(shingles, first, _outline_words(sizes)),
                     "signatures": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)),
                 })
 
     return docs.mapInArrow(
         index, "doc_id bigint, text_id bigint, set_id bigint, n_shingles bigint, n_rare bigint, "
-        "sketch array<bigint>, signatures array<bigint>")
+        "sketch array<bigint>, outline array<bigint>, signatures array<bigint>")
 
 
 def _front(entry: str) -> tuple[F.Column, F.Column]:
@@ -155,22 +162,53 @@ def _front(entry: str) -> tuple[F.Column, F.Column]:
     return F.shiftright(place, 32), place.bitwiseAND(F.lit((1 << 32) - 1))
 
 
+def _merged(shared: DataFrame) -> DataFrame:
+    """Index entries ``signature, entry, hub`` with those that have the same members made one.
+
+    All signatures within a passage that documents share have the same members
+    and would propose the same pairs.  Each member keeps its foremost place: that
+    of the first shingle two members share, which :func:`_within_reach` asks for.
+    """
+    members = shared.groupBy("signature").agg(*(F.bit_xor(F.xxhash64(F.lit(k), "entry.set_id")).alias(f"_{k}") for k in range(2)))
+    same = shared.join(members, "signature").groupBy("_0", "_1", F.col("hub.set_id").alias("_hub"), F.col("entry.set_id").alias("_entry"))
+    return same.agg(F.min("entry.place").alias("_place"), F.min("hub.place").alias("_hub_place")).select(
+        F.xxhash64("_0", "_1", "_hub").alias("signature"), F.struct(F.col("_place").alias("place"), F.col("_entry").alias("set_id")).alias("entry"),
+        F.struct(F.col("_hub_place").alias("place"), F.col("_hub").alias("set_id")).alias("hub"))
+
+
 def _within_reach(percent: int, a: str, b: str) -> F.Column:
     """Whether the sets of two index entries may be alike, by their sizes and what each has in front."""
     (skipped, n), (other_skipped, m) = _front(a), _front(b)
     return F.least(n - skipped, m - other_skipped) * (100 + percent) >= (n + m) * percent
 
 
-def _may_be_alike(percent: int, a: str, n: F.Column, b: str, m: F.Column) -> F.Column:
-    """Whether two sets of ``n`` and ``m`` shingles may be alike, by how far their sketches differ."""
-    differing = sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(BITS // 64)), F.lit(0))
+def _may_differ_in(percent: int, differing: F.Column, n: F.Column, m: F.Column) -> F.Column:
+    """Whether two sets of ``n`` and ``m`` shingles may be alike if at least ``differing`` are in one of them only."""
     return differing * (100 + percent) <= (n + m) * (100 - percent)
 
 
+def _sketch_distance(a: str, b: str) -> F.Column:
+    """Bits in which the sketches of two index entries differ."""
+    return sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(WORDS)), F.lit(0))
+
+
+def _outline_distance(a: str, b: str) -> F.Column:
+    """Bits in which two outlines differ, the longer one folded in half where their lengths differ.
+
+    Sets whose outlines differ by more than one doubling are too unlike in size to be alike.
+    """
+    length = F.least(F.size(a), F.size(b))
+
+    def word(outline: str, k: F.Column) -> F.Column:
+        return F.get(outline, k).bitwiseXOR(F.coalesce(F.get(outline, k + length), F.lit(0).cast("bigint")))
+
+    return F.aggregate(F.sequence(F.lit(0), length - 1), F.lit(0), lambda n, k: n + F.bit_count(word(a, k).bitwiseXOR(word(b, k))))
+
+
 def _alike(pairs: DataFrame, docs: DataFrame, samples: DataFrame, size: int, percent: int, classes: np.ndarray) -> DataFrame:
     """Those of the pairs ``src, dst`` of set ids whose sets are alike, by comparing the whole sets."""
-    first, second = (samples.select(F.col("set_id").alias(end), F.struct("sketch", "n").alias(name)) for end, name in (("src", "_a"), ("dst", "_b")))
-    near = _may_be_alike(percent, "_a.sketch", F.col("_a.n"), "_b.sketch", F.col("_b.n"))
+    first, second = (samples.select(F.col("set_id").alias(end), F.struct("outline", "n").alias(name)) for end, name in (("src", "_a"), ("dst", "_b")))
+    near = _may_differ_in(percent, _outline_distance("_a.outline", "_b.outline"), F.col("_a.n"), F.col("_b.n"))
     pairs = save(pairs.join(first, "src").join(second, "dst").where(near).select("src", "dst"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,12 +259,14 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     rows = save(_indexed(docs, size, percent, classes))
     full = rows.where("n_shingles > 0")
     samples = full.groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "text_id")).alias("sample"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n"))
+        F.min(F.struct("doc_id", "text_id")).alias("sample"), F.first("sketch").alias("sketch"), F.first("outline").alias("outline"),
+        F.first("n_shingles").alias("n"))
 
     entries = full.select("set_id", "n_shingles", "n_rare", F.posexplode("signatures").alias("at", "signature")).select(
         "signature", F.struct((F.shiftleft(F.least("at", "n_rare"), 32) + F.col("n_shingles")).alias("place"), "set_id").alias("entry"))
     hubs = entries.groupBy("signature").agg(F.min("entry").alias("hub"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
     shared = save(entries.join(hubs.drop("_n"), "signature").where("entry.set_id != hub.set_id").distinct())
+    shared = save(_merged(shared))
 
     def pairs(a: str, b: str, of: DataFrame) -> DataFrame:
         return of.select(F.least(f"{a}.set_id", f"{b}.set_id").alias("src"), F.greatest(f"{a}.set_id", f"{b}.set_id").alias("dst")).distinct()
@@ -243,7 +283,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     ).select("signature", "entry", "sketch", "group", (F.col("group") != F.coalesce("_hub_group", "hub.set_id")).alias("apart")))
     apart = members.where("apart").select(
         "signature", F.col("entry").alias("other"), F.col("sketch").alias("other_sketch"), F.col("group").alias("other_group"))
-    near = _may_be_alike(percent, "sketch", _front("entry")[1], "other_sketch", _front("other")[1])
+    near = _may_differ_in(percent, _sketch_distance("sketch", "other_sketch"), _front("entry")[1], _front("other")[1])
     rest = apart.join(members, (apart.signature == members.signature) & (F.col("group") != F.col("other_group"))
                       & _within_reach(percent, "entry", "other") & near)
     rest = save(pairs("entry", "other", rest).join(to_hubs, ["src", "dst"], "left_anti"))
