@@ -3,12 +3,13 @@
     python -m recordflow.cli word_count IN OUT [--drop-empty]
     python -m recordflow.cli traffic_totals IN OUT [--rejects PATH]
     python -m recordflow.cli traffic_by_prefix IN OUT [--rejects PATH]
-    python -m recordflow.cli salary_levels IN OUT [--rejects PATH] [--carry]
+    python -m recordflow.cli salary_levels IN OUT [--rejects PATH] [--carry] [--fail]
     python -m recordflow.cli paired_records IN OUT [--keep-partial]
-    python -m recordflow.cli days_to_repair IN OUT [--shards N]
+    python -m recordflow.cli days_to_repair IN OUT [--rejects PATH] [--shards N]
     python -m recordflow.cli repair_ranking_snapshots IN OUT [--sentinel BRAND]
 
-IN is a parquet line table (file, byte_offset, value[, received_at]).
+IN is a parquet line table (file, byte_offset, value[, received_at]) or, with --text,
+a path of text files (GBK for salary_levels and paired_records).
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ def _parser() -> argparse.ArgumentParser:
     ])
     p.add_argument("input")
     p.add_argument("output")
+    p.add_argument("--text", action="store_true")
     p.add_argument("--rejects")
+    p.add_argument("--fail", action="store_true", help="stop on a malformed line (traffic and salary jobs)")
     p.add_argument("--drop-empty", action="store_true")
     p.add_argument("--carry", action="store_true")
     p.add_argument("--keep-partial", action="store_true")
@@ -40,21 +43,22 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    on_malformed = "fail" if args.fail else "set_aside"
     spark = SparkSession.builder.appName(f"recordflow-{args.job}").getOrCreate()
     if args.job == "word_count":
-        words.run_word_count(spark, args.input, args.output, keep_empty=not args.drop_empty)
+        words.run_word_count(spark, args.input, args.output, keep_empty=not args.drop_empty, text=args.text)
     elif args.job == "traffic_totals":
-        traffic.run_traffic_totals(spark, args.input, args.output, args.rejects)
+        traffic.run_traffic_totals(spark, args.input, args.output, args.rejects, on_malformed, args.text)
     elif args.job == "traffic_by_prefix":
-        traffic.run_traffic_by_prefix(spark, args.input, args.output, args.rejects)
+        traffic.run_traffic_by_prefix(spark, args.input, args.output, args.rejects, on_malformed, text=args.text)
     elif args.job == "salary_levels":
-        postings.run_salary_levels(spark, args.input, args.output, args.rejects, args.carry)
+        postings.run_salary_levels(spark, args.input, args.output, args.rejects, args.carry, on_malformed, args.text)
     elif args.job == "paired_records":
-        postings.run_paired_records(spark, args.input, args.output, args.keep_partial)
+        postings.run_paired_records(spark, args.input, args.output, args.keep_partial, args.text)
     elif args.job == "days_to_repair":
-        service.run_days_to_repair(spark, args.input, args.output, shards=args.shards)
+        service.run_days_to_repair(spark, args.input, args.output, shards=args.shards, rejects_path=args.rejects, text=args.text)
     else:
-        service.run_ranking_snapshots(spark, args.input, args.output, args.sentinel)
+        service.run_ranking_snapshots(spark, args.input, args.output, args.sentinel, args.text)
 
 
 if __name__ == "__main__":

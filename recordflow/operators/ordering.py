@@ -2,8 +2,7 @@
 
 State that flows along an order is computed inside bounded chunks and
 stitched together through small per-chunk tables, so no task has to see a
-whole file.  Rankings that need a global position are only ever applied to
-aggregated tables (one row per group).
+whole file.  Positions in a ranking are numbered range by range.
 """
 
 from __future__ import annotations
@@ -50,13 +49,18 @@ def carry_forward(df: DataFrame, value: str, out: str, by: str = "file",
 
 
 def ranked(df: DataFrame, *order: Column | str, out: str = "position") -> DataFrame:
-    """Add the 0-based place of each row of an aggregated table in the given order.
+    """Add the 0-based place of each row in the given order.
 
-    Meant for tables with one row per group (brands, salary levels), whose size
-    is bounded by the number of groups, not by the input.
+    Rows are dealt to tasks by ranges of that order and numbered within each
+    range; the sizes of the ranges before give where its numbers start.
     """
-    w = Window.orderBy(*order)
-    return df.withColumn(out, (F.row_number().over(w) - 1).cast("int"))
+    ranges = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    place = F.col("_start") + F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
+    # one row per partition, whatever the input
+    return ranges.join(F.broadcast(starts), "_range").withColumn(out, place.cast("int")).drop("_range", "_start")
 
 
 def top_with_ties(df: DataFrame, score: str, k: int, rank_col: str = "rank") -> DataFrame:

@@ -20,8 +20,8 @@ from recordflow.functions.text import REPLACEMENT_CHAR, parse_int32
 from recordflow.operators.aggregates import int_div
 from recordflow.operators.ordering import carry_forward, ranked
 from recordflow.operators.records import extract_delimited, group_lines
-from recordflow.sinks.text import formatted_line, write_sorted_lines
-from recordflow.sources.lines import decode_line_table, number_lines, read_table, skip_header
+from recordflow.sinks.text import formatted_line, write_rejects, write_sorted_lines
+from recordflow.sources.lines import decode_line_table, number_lines, read_job_lines, read_table, skip_header
 
 POSTING_TABLE = "posting_lines"
 SALARY_FIELD = 13
@@ -30,6 +30,8 @@ MIN_FIELDS = 15
 MIN_SALARY = 12
 # experience texts holding this character are counted in months and rejected
 MONTHS_MARK = "月"
+# lines rejected for these reasons take the last accepted salary where it is carried forward
+CARRIED_REASONS = ["unparsable_salary", "below_minimum"]
 
 
 def salary_lower_bound_expr(text) -> F.Column:
@@ -94,7 +96,7 @@ def salary_levels_carry_of(lines: DataFrame) -> DataFrame:
     """
     parsed = parse_postings(lines).where(
         F.col("reason").isNull()
-        | F.col("reason").isin("unparsable_salary", "below_minimum")
+        | F.col("reason").isin(CARRIED_REASONS)
     )
     own = parsed.select(
         "file", "byte_offset", "work_year",
@@ -262,26 +264,39 @@ def paired_records_by_three(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- batch jobs ---------------------------------------------------------------------
 
 
+def _gbk_lines(spark: SparkSession, path: str, text: bool) -> DataFrame:
+    return read_job_lines(spark, path, text).withColumn("value", F.col("value").cast("binary"))
+
+
 def run_salary_levels(spark: SparkSession, input_path: str, output_path: str,
-                      rejects_path: str | None = None, carry: bool = False) -> DataFrame:
+                      rejects_path: str | None = None, carry: bool = False,
+                      on_malformed: str = "set_aside", text: bool = False) -> DataFrame:
     """Job: write ``work_year  salary`` lines (two spaces) in level order.
 
-    Lines with too few fields (and every other rejected line) are written to
-    ``rejects_path`` when given.
+    Lines that the levels do not use are kept by ``write_rejects``.  With
+    ``on_malformed="fail"`` a line with too few fields stops the job.  ``text``
+    reads GBK text files in place of a line table.
     """
-    lines = spark.read.parquet(input_path)
-    if rejects_path:
-        rejects(lines).write.mode("overwrite").parquet(rejects_path)
+    if on_malformed not in ("set_aside", "fail"):
+        raise ValueError("on_malformed must be 'set_aside' or 'fail'")
+    lines = _gbk_lines(spark, input_path, text)
+    unused = rejects(lines)
+    if on_malformed == "fail":
+        for short in unused.where("reason = 'too_few_fields'").limit(1).collect():
+            raise ValueError(f"malformed line {short.file}@{short.byte_offset}: {short.reason}")
+    if carry:
+        unused = unused.where(~F.col("reason").isin(CARRIED_REASONS))
     levels = salary_levels_carry_of(lines) if carry else salary_levels_of(lines)
     write_sorted_lines(levels, formatted_line("work_year", "salary", sep="  "), output_path,
                        "position")
+    write_rejects(unused, output_path, rejects_path)
     return levels
 
 
 def run_paired_records(spark: SparkSession, input_path: str, output_path: str,
-                       keep_partial: bool = False) -> DataFrame:
-    """Job: write the paired records one per line, sorted by record text."""
-    records = paired(spark.read.parquet(input_path), keep_partial)
+                       keep_partial: bool = False, text: bool = False) -> DataFrame:
+    """Job: write the paired records one per line, sorted by record text; ``text`` reads GBK text files."""
+    records = paired(_gbk_lines(spark, input_path, text), keep_partial)
     write_sorted_lines(records, F.col("record"), output_path, "record")
     return records
 

@@ -27,8 +27,8 @@ from recordflow.operators.ordering import (
 )
 from recordflow.operators.records import extract_delimited
 from recordflow.session import checkpoint_dir
-from recordflow.sinks.text import formatted_line, write_named_report, write_sorted_lines
-from recordflow.sources.lines import read_table, read_text_lines, skip_header
+from recordflow.sinks.text import formatted_line, write_named_report, write_rejects, write_sorted_lines
+from recordflow.sources.lines import read_job_lines, read_table, read_text_lines, skip_header
 
 SERVICE_TABLE = "service_lines"
 MIN_FIELDS = 27
@@ -275,22 +275,29 @@ def read_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_days_to_repair(spark: SparkSession, input_path: str, output_path: str,
-                       prefix: str = "myout_", shards: int = 1) -> DataFrame:
-    """Job: write the brand ranking as ``brand avg_days`` lines in report files ``myout_0000N``."""
-    ranking = brand_ranking(spark.read.parquet(input_path))
+                       prefix: str = "myout_", shards: int = 1, rejects_path: str | None = None,
+                       text: bool = False) -> DataFrame:
+    """Job: write the brand ranking as ``brand avg_days`` lines in report files ``myout_0000N``.
+
+    Lines that the ranking does not use are kept by ``write_rejects``; ``text``
+    reads text files in place of a line table.
+    """
+    lines = read_job_lines(spark, input_path, text)
+    ranking = brand_ranking(lines)
     write_named_report(ranking, formatted_line("brand", "avg_days", sep=" "), output_path,
                        "position", prefix=prefix, shards=shards)
+    write_rejects(rejects(lines), output_path, rejects_path)
     return ranking
 
 
 def run_ranking_snapshots(spark: SparkSession, input_path: str, output_path: str,
-                          sentinel: str = DEFAULT_SENTINEL) -> DataFrame:
+                          sentinel: str = DEFAULT_SENTINEL, text: bool = False) -> DataFrame:
     """Job: write each snapshot as ``brand avg_days`` lines followed by a blank line.
 
     Snapshots come in visit order.  The blank line is a row of its own that
     sorts after its snapshot's entries.
     """
-    means = _brand_means(repairs(spark.read.parquet(input_path)))
+    means = _brand_means(repairs(read_job_lines(spark, input_path, text)))
     snaps = ranking_snapshots(means, "brand", "avg_days", sentinel)
     entries = snaps.select("visit", "position", formatted_line("brand", "avg_days").alias("line"))
     blanks = snaps.select("visit").distinct().select(

@@ -30,8 +30,8 @@ from recordflow.operators.graph import connected_components
 from recordflow.operators.lineage import materialize
 from recordflow.operators.ordering import top_with_ties
 from recordflow.operators.routing import DEFAULT_BUCKET, route_by_prefix
-from recordflow.sinks.text import key_value_line, write_buckets, write_sorted_lines
-from recordflow.sources.lines import read_table
+from recordflow.sinks.text import key_value_line, write_buckets, write_rejects, write_sorted_lines
+from recordflow.sources.lines import read_job_lines, read_table
 
 TRAFFIC_TABLE = "traffic_log"
 
@@ -452,8 +452,8 @@ def traffic_usage_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- batch jobs ---------------------------------------------------------------------
 
 
-def _handle_malformed(lines: DataFrame, rejects_path: str | None, on_malformed: str) -> None:
-    """Set malformed lines aside (``set_aside``) or stop the job on the first one (``fail``)."""
+def _check_malformed(lines: DataFrame, on_malformed: str) -> None:
+    """Let malformed lines pass (``set_aside``) or stop the job on the first one (``fail``)."""
     if on_malformed == "fail":
         bad = malformed_lines(lines).limit(1).collect()
         if bad:
@@ -461,28 +461,35 @@ def _handle_malformed(lines: DataFrame, rejects_path: str | None, on_malformed:
             raise ValueError(f"malformed line {r.file}@{r.byte_offset}: {r.reason}")
     elif on_malformed != "set_aside":
         raise ValueError("on_malformed must be 'set_aside' or 'fail'")
-    if rejects_path:
-        malformed_lines(lines).write.mode("overwrite").parquet(rejects_path)
 
 
 def run_traffic_totals(spark: SparkSession, input_path: str, output_path: str,
-                       rejects_path: str | None = None, on_malformed: str = "set_aside") -> DataFrame:
-    """Job: write ``phone<TAB>total`` sorted by phone; malformed lines go to ``rejects_path``."""
-    lines = spark.read.parquet(input_path)
-    _handle_malformed(lines, rejects_path, on_malformed)
+                       rejects_path: str | None = None, on_malformed: str = "set_aside", text: bool = False) -> DataFrame:
+    """Job: write ``phone<TAB>total`` sorted by phone; malformed lines are kept by ``write_rejects``.
+
+    ``text`` reads text files in place of a line table.
+    """
+    lines = read_job_lines(spark, input_path, text, ordered=False)
+    _check_malformed(lines, on_malformed)
     totals = phone_totals(lines)
     write_sorted_lines(totals, key_value_line("phone", "total"), output_path, "phone")
+    write_rejects(malformed_lines(lines), output_path, rejects_path)
     return totals
 
 
 def run_traffic_by_prefix(spark: SparkSession, input_path: str, output_path: str,
                           rejects_path: str | None = None, on_malformed: str = "set_aside",
-                          routes: dict[str, int] | None = None, default: int = DEFAULT_BUCKET) -> DataFrame:
-    """Job: one ``bucket=N`` folder per non-empty bucket of ``phone<TAB>total`` lines sorted by phone."""
-    lines = spark.read.parquet(input_path)
-    _handle_malformed(lines, rejects_path, on_malformed)
+                          routes: dict[str, int] | None = None, default: int = DEFAULT_BUCKET,
+                          text: bool = False) -> DataFrame:
+    """Job: one ``bucket=N`` folder per non-empty bucket of ``phone<TAB>total`` lines sorted by phone.
+
+    Malformed lines are kept by ``write_rejects``; ``text`` reads text files in place of a line table.
+    """
+    lines = read_job_lines(spark, input_path, text, ordered=False)
+    _check_malformed(lines, on_malformed)
     routed = prefix_totals(lines, routes, default)
     write_buckets(routed, key_value_line("phone", "total"), output_path, "bucket", "phone")
+    write_rejects(malformed_lines(lines), output_path, rejects_path)
     return routed
 
 

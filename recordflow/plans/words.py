@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType
 
 from recordflow.functions.text import word_tokens
 from recordflow.sinks.text import key_value_line, write_sorted_lines
-from recordflow.sources.lines import number_lines, read_table
+from recordflow.sources.lines import number_lines, read_job_lines, read_table
 
 PROSE_TABLE = "prose_lines"
 
@@ -160,9 +160,9 @@ def line_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_word_count(spark: SparkSession, input_path: str, output_path: str,
-                   keep_empty: bool = True) -> DataFrame:
-    """Job: count the words of a prose line table and write ``word<TAB>n`` sorted by word."""
-    counts = word_counts(spark.read.parquet(input_path), keep_empty)
+                   keep_empty: bool = True, text: bool = False) -> DataFrame:
+    """Job: count the words of a prose line table (of text files with ``text``); write ``word<TAB>n`` sorted by word."""
+    counts = word_counts(read_job_lines(spark, input_path, text, ordered=False), keep_empty)
     write_sorted_lines(counts, key_value_line("word", "n"), output_path, "word")
     return counts
 

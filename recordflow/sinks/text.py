@@ -55,6 +55,18 @@ def write_buckets(df: DataFrame, line: Column, path: str, bucket: str, key: str,
      .partitionBy(bucket).text(path))
 
 
+def write_rejects(rejected: DataFrame, output_path: str, rejects_path: str | None = None) -> None:
+    """Keep the lines that a job did not use, as Parquet in ``rejects_path``.
+
+    Without one they go to ``_rejects`` in the output just written, where
+    readers of the output pass over them and a rerun replaces them with it.
+    """
+    if rejects_path:
+        rejected.write.mode("overwrite").parquet(rejects_path)
+    else:
+        rejected.write.parquet(f"{output_path}/_rejects")
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -63,6 +63,20 @@ def read_text_lines(spark: SparkSession, path: str, numbered: bool = False) -> D
     return _number_raw_lines(raw.select("*", "_metadata"))
 
 
+def read_job_lines(spark: SparkSession, path: str, text: bool = False, ordered: bool = True) -> DataFrame:
+    """The parquet line table at ``path`` or, with ``text``, the text files there as a line table.
+
+    The number of a line in its file then stands in for its byte offset: headers
+    are at 0 and the order is kept.  Where neither matters (``ordered=False``)
+    any distinct number does, which saves writing all lines once.
+    """
+    if not text:
+        return spark.read.parquet(path)
+    if ordered:
+        return read_text_lines(spark, path, numbered=True).withColumnRenamed("line_no", "byte_offset")
+    return read_text_lines(spark, path).withColumn("byte_offset", F.monotonically_increasing_id())
+
+
 def read_encoded_lines(spark: SparkSession, path: str, encoding: str = "GBK",
                        numbered: bool = False) -> DataFrame:
     """Lines of legacy-charset text files decoded to Unicode: ``file, value[, line_no]``.

@@ -43,6 +43,7 @@ TOTALS_SCHEMA = "phone string, total bigint"
 COUNTS_SCHEMA = "word string, n bigint"
 CONTRIB_SCHEMA = "file string, brand string, repairs bigint, days bigint, batch bigint"
 DELIVERY_SCHEMA = "file string, batch bigint"
+KEYS_SCHEMA = "file string, byte_offset bigint"
 BRANDS_SCHEMA = "brand string, repairs bigint, days bigint"
 INGESTED_SCHEMA = (
     "file string, byte_offset bigint, phone string, up int, down int, received_at timestamp"
@@ -62,6 +63,15 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _batches_with_files(spark: SparkSession, state: str, files: DataFrame, batch_id: int) -> list[int]:
+    """The earlier micro-batches that carried some of ``files``, by the log in ``{state}/deliveries``."""
+    earlier = [b for b in completed_versions(spark, f"{state}/deliveries", "batch") if b < batch_id]
+    if not earlier:
+        return []
+    logged = spark.read.schema(DELIVERY_SCHEMA).parquet(*[f"{state}/deliveries/batch={b}" for b in earlier])
+    return sorted(r.batch for r in logged.join(files.select("file"), "file").select("batch").distinct().collect())
+
+
 # ---- traffic totals ------------------------------------------------------------------
 
 
@@ -69,13 +79,22 @@ def run_traffic_totals_stream(spark: SparkSession, landing: str, state: str, che
                               max_files: int = 4, compact_every: int = 10) -> None:
     """Keep ``{state}/totals`` (phone, total) current as traffic log files land.
 
-    Malformed lines of each micro-batch go to ``{state}/quarantine``.
+    Malformed lines of each micro-batch go to ``{state}/quarantine``.  A line
+    that lands again in a later micro-batch still counts once: ``{state}/keys``
+    holds the lines of each batch.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
+        files = batch.select("file").distinct().withColumn("batch", F.lit(batch_id))
+        again = _batches_with_files(spark, state, files, batch_id)
+        if again:
+            keys = spark.read.schema(KEYS_SCHEMA).parquet(*[f"{state}/keys/batch={b}" for b in again])
+            batch = batch.join(keys, ["file", "byte_offset"], "left_anti")
+        write_batch(batch.select("file", "byte_offset").distinct(), f"{state}/keys", batch_id)
         write_batch(traffic_plan.malformed_lines(batch), f"{state}/quarantine", batch_id)
         partial = traffic_plan.phone_totals(batch)
         append_partial_sum(spark, f"{state}/totals", TOTALS_SCHEMA, partial, "phone", "total",
                            batch_id, compact_every)
+        write_batch(files, f"{state}/deliveries", batch_id)
 
     _run(_source(spark, landing, TRAFFIC_SCHEMA, max_files), handle, checkpoint)
 
@@ -121,18 +140,11 @@ def run_traffic_ingest_stream(spark: SparkSession, landing: str, state: str, che
             "file", "byte_offset", "value", "received_at", "phone", "up", "down", "reason"
         ).distinct()
         files = batch.select("file").distinct().withColumn("batch", F.lit(batch_id))
-        earlier = [b for b in completed_versions(spark, f"{state}/deliveries", "batch")
-                   if b < batch_id]
-        if earlier:
-            seen = spark.read.schema(DELIVERY_SCHEMA).parquet(
-                *[f"{state}/deliveries/batch={b}" for b in earlier]
-            ).join(files.select("file"), "file")
-            # a short list: the earlier batches that carried files arriving again
-            again = sorted(r.batch for r in seen.select("batch").distinct().collect())
-            if again:
-                stored = [f"{state}/{t}/batch={b}" for b in again for t in ("lines", "quarantine")]
-                keys = spark.read.schema("file string, byte_offset bigint").parquet(*stored)
-                parsed = parsed.join(keys, ["file", "byte_offset"], "left_anti")
+        again = _batches_with_files(spark, state, files, batch_id)
+        if again:
+            stored = [f"{state}/{t}/batch={b}" for b in again for t in ("lines", "quarantine")]
+            keys = spark.read.schema(KEYS_SCHEMA).parquet(*stored)
+            parsed = parsed.join(keys, ["file", "byte_offset"], "left_anti")
         parsed = parsed.persist()
         valid = parsed.where(F.col("reason").isNull()).select(
             "file", "byte_offset", "phone", "up", "down", "received_at"
