@@ -7,7 +7,8 @@ one; frequent ones, which many documents share by chance, only in combinations
 of two neighbours, for which the prefix is extended.  With ``a`` shingles of x
 missing in y and ``b`` the other way round, ``2a + b <= 2(1-t)|x|``; a missing
 shingle breaks up to two combinations and an extra one breaks one, so a prefix
-with one combination more than that keeps a common one.
+with one combination more than that keeps a common one.  Long texts share rare
+shingles by chance too, so their sets are indexed by combinations throughout.
 
 Documents with equal sets count as one.  The members of an index entry are not
 compared pair by pair: each is compared with the entry's simplest member, and
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.llm.word_hashes import hashed_words, mixed, text_slices, window_hashes
@@ -32,6 +33,8 @@ from recordflow.operators.lineage import save
 WORDS = 4
 #: Counters of the table that tells rare shingles from frequent ones, and the rows it is summed in.
 COUNTERS, SLICES = 1 << 20, 64
+#: Signatures before each one that tell whether two sets have met already.
+EARLIER = 8
 
 
 def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,21 +104,37 @@ def _fingerprints(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mixed(sums[first[1:]] - sums[first[:-1]]).view(np.int64)
 
 
-def signatures(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What each set is indexed by, where each set's signatures begin, and its number of rare shingles."""
+def _least_long(percent: int) -> int:
+    """Size from which on the sketches of unlike sets hardly differ by more than those of alike sets may."""
+    return WORDS * 64 * (100 + percent) // (5 * max(100 - percent, 1))
+
+
+def signatures(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What each set is indexed by, and where each set's signatures begin.
+
+    Also, for each set, the number of signatures in front that combine shingles
+    because the set is long, and its number of rare shingles.  Long sets that may
+    be like a shorter one have the signatures of both kinds.
+    """
     sizes = np.diff(first)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     place = np.arange(len(shingles)) - first[owner]
     rare = np.bincount(owner[shingles >> np.uint64(58) == 0], minlength=len(sizes))
     missing = sizes - (percent * sizes + 99) // 100
-    singles = np.minimum(rare, missing + 1)
+    least = _least_long(percent)
+    combined = np.where(sizes >= least, np.minimum(2 * (100 - percent) * sizes // 100 + 1, sizes - 1), 0)
+    short = percent * sizes < 100 * least
+    singles = np.where(short, np.minimum(rare, missing + 1), 0)
     pairs = np.where(rare > missing, 0, 2 * (100 - percent) * sizes // 100 - 2 * rare + 1)
-    pairs = np.clip(pairs, 0, np.maximum(sizes - rare - 1, 0))
+    pairs = np.where(short, np.clip(pairs, 0, np.maximum(sizes - rare - 1, 0)), 0)
     of_one = place < singles[owner]
     of_two = (place >= rare[owner]) & (place < (rare + pairs)[owner])
-    following = np.append(shingles[1:], np.uint64(0))
-    values = np.where(of_two, mixed(shingles) + following, shingles)[of_one | of_two]
-    return mixed(values).view(np.int64), np.concatenate([[0], np.cumsum(singles + pairs)]), rare
+    in_front = place < combined[owner]
+    both = mixed(shingles) + np.append(shingles[1:], np.uint64(0))
+    # plus one, so that no set has the same signature twice
+    values = np.concatenate([both[in_front] + np.uint64(1), np.where(of_two, both, shingles)[of_one | of_two]])
+    order = np.argsort(np.concatenate([owner[in_front], owner[of_one | of_two]]), kind="stable")
+    return mixed(values[order]).view(np.int64), np.concatenate([[0], np.cumsum(combined + singles + pairs)]), combined, rare
 
 
 def _sketches(shingles: np.ndarray, first: np.ndarray, words: np.ndarray) -> pa.Array:
@@ -136,23 +155,24 @@ def _outline_words(sizes: np.ndarray) -> np.ndarray:
 
 
 def _indexed(docs: DataFrame, size: int, percent: int, classes: np.ndarray) -> DataFrame:
-    """``doc_id, text_id, set_id, n_shingles, n_rare, sketch, outline, signatures`` of ``docs(text, doc_id, text_id)``."""
+    """``doc_id, text_id, set_id, n_shingles, n_combined, n_rare, sketch, outline, signatures`` of ``docs(text, doc_id, text_id)``."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, 0):
                 shingles, first = _sets(part.column(0), size, classes)
-                values, ends, rare = signatures(shingles, first, percent)
+                values, ends, combined, rare = signatures(shingles, first, percent)
                 sizes = np.diff(first)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part.column(1), "text_id": part.column(2), "set_id": _fingerprints(shingles, first),
-                    "n_shingles": sizes, "n_rare": rare, "sketch": _sketches(shingles, first, np.full(len(sizes), WORDS)),
+                    "n_shingles": sizes, "n_combined": combined, "n_rare": rare,
+                    "sketch": _sketches(shingles, first, np.full(len(sizes), WORDS)),
                     "outline": _sketches(shingles, first, _outline_words(sizes)),
                     "signatures": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)),
                 })
 
     return docs.mapInArrow(
-        index, "doc_id bigint, text_id bigint, set_id bigint, n_shingles bigint, n_rare bigint, "
+        index, "doc_id bigint, text_id bigint, set_id bigint, n_shingles bigint, n_combined bigint, n_rare bigint, "
         "sketch array<bigint>, outline array<bigint>, signatures array<bigint>")
 
 
@@ -171,8 +191,10 @@ def _merged(shared: DataFrame) -> DataFrame:
     """
     members = shared.groupBy("signature").agg(*(F.bit_xor(F.xxhash64(F.lit(k), "entry.set_id")).alias(f"_{k}") for k in range(2)))
     same = shared.join(members, "signature").groupBy("_0", "_1", F.col("hub.set_id").alias("_hub"), F.col("entry.set_id").alias("_entry"))
-    return same.agg(F.min("entry.place").alias("_place"), F.min("hub.place").alias("_hub_place")).select(
-        F.xxhash64("_0", "_1", "_hub").alias("signature"), F.struct(F.col("_place").alias("place"), F.col("_entry").alias("set_id")).alias("entry"),
+    least = same.agg(F.min("entry.place").alias("_place"), F.min("hub.place").alias("_hub_place"), F.min("entry.at").alias("_at"))
+    return least.select(
+        F.xxhash64("_0", "_1", "_hub").alias("signature"),
+        F.struct(F.col("_place").alias("place"), F.col("_entry").alias("set_id"), F.col("_at").alias("at")).alias("entry"),
         F.struct(F.col("_hub_place").alias("place"), F.col("_hub").alias("set_id")).alias("hub"))
 
 
@@ -182,6 +204,16 @@ def _within_reach(percent: int, a: str, b: str) -> F.Column:
     return F.least(n - skipped, m - other_skipped) * (100 + percent) >= (n + m) * percent
 
 
+def _with_earlier(members: DataFrame) -> DataFrame:
+    """``members`` with ``earlier``, the few signatures that come before this one in the same set.
+
+    Signatures that two sets share come in the same order in both.  Two sets that
+    share an earlier one too have met there, so they need not be paired again.
+    """
+    before = Window.partitionBy("entry.set_id").orderBy("entry.at", "signature").rowsBetween(-EARLIER, -1)
+    return members.withColumn("earlier", F.collect_list("signature").over(before))
+
+
 def _may_differ_in(percent: int, differing: F.Column, n: F.Column, m: F.Column) -> F.Column:
     """Whether two sets of ``n`` and ``m`` shingles may be alike if at least ``differing`` are in one of them only."""
     return differing * (100 + percent) <= (n + m) * (100 - percent)
@@ -262,8 +294,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         F.min(F.struct("doc_id", "text_id")).alias("sample"), F.first("sketch").alias("sketch"), F.first("outline").alias("outline"),
         F.first("n_shingles").alias("n"))
 
-    entries = full.select("set_id", "n_shingles", "n_rare", F.posexplode("signatures").alias("at", "signature")).select(
-        "signature", F.struct((F.shiftleft(F.least("at", "n_rare"), 32) + F.col("n_shingles")).alias("place"), "set_id").alias("entry"))
+    skipped = F.least(F.greatest(F.col("at") - F.col("n_combined"), F.lit(0)), "n_rare")
+    entries = full.select("set_id", "n_shingles", "n_combined", "n_rare", F.posexplode("signatures").alias("at", "signature")).select(
+        "signature", F.struct((F.shiftleft(skipped, 32) + F.col("n_shingles")).alias("place"), "set_id", "at").alias("entry"))
     hubs = entries.groupBy("signature").agg(F.min("entry").alias("hub"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
     shared = save(entries.join(hubs.drop("_n"), "signature").where("entry.set_id != hub.set_id").distinct())
     shared = save(_merged(shared))
@@ -278,14 +311,16 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     placed = samples.select("set_id", "sketch").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         F.col("set_id").alias("_entry"), "sketch", F.coalesce("component", "set_id").alias("group"))
     of_hub = joined.select(F.col("node").alias("_hub"), F.col("component").alias("_hub_group"))
-    members = save(shared.join(placed, F.col("entry.set_id") == F.col("_entry")).join(
+    members = save(_with_earlier(shared.join(placed, F.col("entry.set_id") == F.col("_entry")).join(
         of_hub, F.col("hub.set_id") == F.col("_hub"), "left"
-    ).select("signature", "entry", "sketch", "group", (F.col("group") != F.coalesce("_hub_group", "hub.set_id")).alias("apart")))
+    ).select("signature", "entry", "sketch", "group", (F.col("group") != F.coalesce("_hub_group", "hub.set_id")).alias("apart"))))
     apart = members.where("apart").select(
-        "signature", F.col("entry").alias("other"), F.col("sketch").alias("other_sketch"), F.col("group").alias("other_group"))
+        "signature", F.col("entry").alias("other"), F.col("sketch").alias("other_sketch"), F.col("group").alias("other_group"),
+        F.col("earlier").alias("other_earlier"))
+    first_meeting = (~F.col("apart") | (F.col("entry.set_id") < F.col("other.set_id"))) & ~F.arrays_overlap("earlier", "other_earlier")
     near = _may_differ_in(percent, _sketch_distance("sketch", "other_sketch"), _front("entry")[1], _front("other")[1])
     rest = apart.join(members, (apart.signature == members.signature) & (F.col("group") != F.col("other_group"))
-                      & _within_reach(percent, "entry", "other") & near)
+                      & _within_reach(percent, "entry", "other") & near & first_meeting)
     rest = save(pairs("entry", "other", rest).join(to_hubs, ["src", "dst"], "left_anti"))
     links = links.unionByName(_alike(rest, docs, samples, size, percent, classes))
 

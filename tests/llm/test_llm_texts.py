@@ -51,9 +51,24 @@ def _shingles(text, size):
     return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)} or ({tuple(words)} if words else set())
 
 
+@pytest.fixture(scope="module")
+def long_rows():
+    """Versions of longer and longer texts, edited or cut at either end, all with a few passages in common."""
+    rng, texts = random.Random(7), []
+    passages = [_words(rng, 80, "p") for _ in range(4)]
+    for length in (440, 520, 950, 1020, 1100, 2500):
+        base = _words(rng, length) + sum(passages, [])
+        for edits in (0, 0.01, 0.015, 0.02, 0.03, 0.04, 0.045, 0.05):
+            copy = [f"x{rng.random()}" if rng.random() < edits else word for word in base]
+            texts += [copy, copy[int(len(copy) * edits * 2):], copy[:int(len(copy) * (1 - edits * 3))]]
+    return [(n, " ".join(text), "en", "clash") for n, text in enumerate(texts)]
+
+
+@pytest.mark.parametrize("rows", ["odd_rows", "long_rows"])
 @pytest.mark.parametrize("size,percent", [(3, 90), (5, 80)])
-def test_groups_equal_those_of_all_pairs(spark, odd_rows, size, percent):
-    sets = {n: _shingles(text, size) for n, text, *_ in odd_rows}
+def test_groups_equal_those_of_all_pairs(spark, request, rows, size, percent):
+    rows = request.getfixturevalue(rows)
+    sets = {n: _shingles(text, size) for n, text, *_ in rows}
     root = {n: n for n in sets}
 
     def find(n):
@@ -67,7 +82,7 @@ def test_groups_equal_those_of_all_pairs(spark, odd_rows, size, percent):
             if both and 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both):
                 low, high = sorted((find(a), find(b)))
                 root[high] = low
-    docs = spark.createDataFrame(odd_rows, SCHEMA)
+    docs = spark.createDataFrame(rows, SCHEMA)
     groups = defaultdict(list)
     for r in similar_groups(docs, size, percent).collect():
         assert r.n_shingles == len(sets[r.doc_id])
