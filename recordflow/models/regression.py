@@ -1,10 +1,11 @@
 """Regression on categorical text features with Spark ML.
 
-Each feature is a text field used as a category: it is indexed, one-hot
-encoded and fed to a linear model with Huber loss, which follows the bulk of
+Each feature is a text field used as a category: it is hashed into a vector of
+fixed size, so the model does not grow with the number of distinct values, and
+fed to a linear model with Huber loss, which follows the bulk of
 the data and is not dragged by the extreme labels (salaries written in yuan
 instead of thousands, century-crossing dates) that dominate a squared loss.
-Unseen categories at prediction time fall into a shared "unknown" slot.
+Categories unseen in training mostly fall on unused slots and add nothing.
 
 Rows are held out by a rule on their byte offset, so the split is
 reproducible and needs no random seed; the report compares the model's mean
@@ -15,11 +16,14 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Length of the vector that all categories are hashed into.
+SLOTS = 1 << 14
+
 
 def held_out(offset: str = "byte_offset", modulus: int = 5) -> Column:
     """True for rows kept out of training: byte offset divisible by ``modulus``."""
@@ -38,18 +42,15 @@ def encoded(rows: DataFrame, features: list[str]) -> DataFrame:
 
 def fit_regressor(train: DataFrame, features: list[str], label: str,
                   reg_param: float = 0.01) -> PipelineModel:
-    """Fit index -> one-hot -> Huber linear regression on ``features`` to ``label``."""
+    """Fit hashing -> Huber linear regression on ``features`` to ``label``."""
     cats = [f"_{c}" for c in features]
     stages = [
-        StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep"),
-        OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats],
-                      handleInvalid="keep"),
-        VectorAssembler(inputCols=[f"{c}_v" for c in cats], outputCol="_features"),
+        FeatureHasher(inputCols=cats, outputCol="_features", numFeatures=SLOTS),
         LinearRegression(featuresCol="_features", labelCol="_label", predictionCol="predicted",
                          loss="huber", regParam=reg_param),
     ]
     data = encoded(train, features).withColumn("_label", F.col(label).cast("double"))
-    # the fit makes several passes (indexing, encoding, optimiser iterations): compute rows once
+    # the fit makes several passes (the optimiser's iterations): compute rows once
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return Pipeline(stages=stages).fit(data)

@@ -1,9 +1,12 @@
+import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from recordflow.models.clustering import phone_behaviour, segments
 from recordflow.models.regression import train_and_predict
+from recordflow.plans import postings, service
 
 
 def test_regressor_beats_median_on_held_out_rows(spark, scratch):
@@ -31,3 +34,11 @@ def test_segments_cover_every_phone(spark):
     seg = segments(phone_behaviour(timed), k=3)
     assert seg.count() == 20
     assert {r.cluster for r in seg.collect()} <= {0, 1, 2}
+
+
+@pytest.mark.parametrize("job,table", [
+    (postings.run_salary_prediction, "posting_lines"), (service.run_repair_days_prediction, "service_lines")])
+def test_predictions_beat_the_median_on_the_sample_tables(spark, data_root, scratch, job, table):
+    job(spark, os.path.join(data_root, "sf0.1", f"{table}.parquet"), f"{scratch}/model", f"{scratch}/report")
+    report = spark.read.json(f"{scratch}/report").first()
+    assert report.model_mae < report.baseline_mae
