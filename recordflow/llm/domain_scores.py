@@ -5,100 +5,119 @@ one of all documents.  A document's score is the difference of its losses per
 word under both (Moore and Lewis, "Intelligent selection of language model
 training data", ACL 2010); the lower, the closer it is to the target.
 
-Both are counted over the whole corpus into tables of fixed size.  Counts of the
-background are scaled to the size of the target, so that smoothing treats both
-alike.  Documents are dealt into two halves by their text, and each half is
-scored by the models of the other, so no document is judged by its own words.
+Every word and pair of the corpus has a count of its own.  Texts are shuffled
+once, in batches of a few MB.  Each batch sends its distinct words and pairs,
+with their counts in it, to buckets by ranges of their hashes; a bucket adds up
+what all batches sent and answers each with the sums of its own.  So no process
+holds a whole model, and a word that every text has is one number per batch.
+
+Counts of the background are scaled to the size of the target, so that smoothing
+treats both alike.  Documents are dealt into two halves by their text, and each
+half is scored by the counts of the other, so no document is judged by its own
+words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.repeats import pack_sorted, unpack_sorted
-from recordflow.llm.word_hashes import hashed_words, mixed, text_slices
+from recordflow.llm.word_hashes import hashed_words, mixed
 
-#: Entries of the shared vocabulary, and of the table of word pairs.  Rare words may share an entry.
-WORDS, PAIRS = 1 << 18, 1 << 21
-#: Rows that the tables are summed in.
-SLICES = 64
+#: Bytes of text in a batch, and behind the counts of a bucket.
+BATCH_BYTES, BUCKET_BYTES = 4 << 20, 16 << 20
 #: Occurrences that the word's own frequency counts for in a pair's.
 SMOOTHING = 10.0
 
+#: What is counted: the lowest bits of a key, above them are 62 bits of its hash.
+_WORD, _PAIR = np.uint64(0), np.uint64(1)
+_KIND = np.uint64(3)
+#: Sums that are kept of each key: all documents and the target, in either half.
+_SUMS = 4
+
+_COUNTS_DDL = "_bucket bigint, _batch bigint, keys binary, counts binary"
+_COUNTS = pa.schema([("_bucket", pa.int64()), ("_batch", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
+_ANSWERS_DDL = "_bucket bigint, _batch bigint, counts binary, sizes array<bigint>"
+_ANSWERS = pa.schema([("_bucket", pa.int64()), ("_batch", pa.int64()), ("counts", pa.binary()), ("sizes", pa.list_(pa.int64()))])
+_SCORES = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("target_loss", pa.float64()),
+                     ("background_loss", pa.float64()), ("loss_difference", pa.float64())])
+_SCORES_DDL = "doc_id bigint, n_words bigint, target_loss double, background_loss double, loss_difference double"
+
+
+def _pack_counts(counts: np.ndarray) -> bytes:
+    """Counts with as many bytes as the largest needs, all lowest bytes first."""
+    width = (int(counts.max(initial=1)).bit_length() + 7) // 8
+    return np.ascontiguousarray(counts, "<u8").view(np.uint8).reshape(-1, 8).T[:width].tobytes()
+
+
+def _unpack_counts(data: bytes, count: int) -> np.ndarray:
+    """The ``count`` numbers that `_pack_counts` packed."""
+    planes = np.frombuffer(data, np.uint8).reshape(-1, count) if count else np.zeros((0, 0), np.uint8)
+    values = np.zeros((count, 8), np.uint8)
+    values[:, :len(planes)] = planes.T
+    return values.view("<u8").ravel().astype(np.int64)
+
+
+class _Batch:
+    """The documents of a batch with their words and pairs.
+
+    ``keys`` are the distinct ones in order.  ``words`` and ``pairs`` have the
+    place in them for every word, and for every word after the first of its text
+    (those are ``later``).  ``text_of`` names each word's document.
+    """
+
+    def __init__(self, table: pa.Table):
+        marks = table.column("_marks")
+        wanted = table.column("doc_id").filter(marks).combine_chunks()
+        self.doc_ids = table.column("doc_id").filter(pc.invert(marks)).combine_chunks()
+        self.in_target = pc.is_in(self.doc_ids, value_set=wanted).to_numpy(zero_copy_only=False)
+        words, first = hashed_words(table.column("text").filter(pc.invert(marks)).combine_chunks(), fold_case=True)
+        self.sizes = np.diff(first)
+        self.text_of = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        begins = np.zeros(len(words) + 1, bool)
+        begins[first] = True
+        self.later = np.flatnonzero(~begins[:-1])
+        pairs = mixed(words[self.later - 1] + words[self.later] * np.uint64(3))
+        self.keys, places = np.unique(np.concatenate([words & ~_KIND | _WORD, pairs & ~_KIND | _PAIR]), return_inverse=True)
+        self.words, self.pairs = places[:len(words)], places[len(words):]
+        # Equal for texts with the same words in the same order.
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(words + (np.arange(len(words)) - first[self.text_of]).astype(np.uint64)), dtype=np.uint64)])
+        self.texts = mixed(sums[first[1:]] - sums[first[:-1]])
+        self.half = (self.texts & np.uint64(1)).astype(np.int64)
+
+    def counts(self) -> np.ndarray:
+        """For each sum, the occurrences of every key in this batch."""
+        places = np.concatenate([self.words, self.pairs])
+        text_of = np.concatenate([self.text_of, self.text_of[self.later]])
+        members = [(self.half == half) & (self.in_target | (not only)) for half in (0, 1) for only in (False, True)]
+        return np.stack([np.bincount(places, m[text_of], len(self.keys)).astype(np.int64) for m in members])
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """Answers each batch of a bucket with the sums of its keys over all batches, and with the bucket's sizes.
+
+    Sizes are the bucket's distinct words and, for each sum, how often they occur.
+    """
+    own = [unpack_sorted(keys, np.uint64) for keys in table.column("keys").to_pylist()]
+    counts = [_unpack_counts(data, _SUMS * len(keys)).reshape(_SUMS, -1)
+              for data, keys in zip(table.column("counts").to_pylist(), own, strict=True)]
+    keys, places = np.unique(np.concatenate(own), return_inverse=True)
+    sums = np.stack([np.bincount(places, c, len(keys)).astype(np.int64) for c in np.concatenate(counts, axis=1)])
+    words = (keys & _KIND) == _WORD
+    sizes = [int(words.sum()), *sums[:, words].sum(axis=1).tolist()]
+    answers = [_pack_counts(sums[:, part]) for part in np.split(places, np.cumsum([len(k) for k in own])[:-1])]
+    return pa.table([table.column("_bucket"), table.column("_batch"), pa.array(answers, pa.binary()),
+                     pa.array([sizes] * len(own), pa.list_(pa.int64()))], schema=_ANSWERS)
+
 
-@dataclass
-class PairModel:
-    """Occurrences of words and of word pairs, by their entry in the tables."""
-
-    words: np.ndarray
-    pairs: np.ndarray
-
-    def scaled(self, total: float) -> PairModel:
-        """The same model as if counted over ``total`` words."""
-        factor = np.float32(total / max(self.words.sum(dtype=np.float64), 1))
-        return PairModel(self.words * factor, self.pairs * factor)
-
-    def losses(self, before: np.ndarray, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """Negative log chance of each word after the one before it (entry -1: a text begins)."""
-        alone = (self.words[words] + 1) / (self.words.sum(dtype=np.float64) + len(self.words))
-        context = np.where(before < 0, 0, self.words[before])
-        seen = np.minimum(np.where(before < 0, 0, self.pairs[pairs]), context)
-        return -np.log((seen + SMOOTHING * alone) / (context + SMOOTHING))
-
-
-def _entries(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every word the entry before it, its own and that of both, and where texts begin."""
-    words, first = hashed_words(texts, fold_case=True)
-    previous = np.concatenate([np.zeros(min(len(words), 1), np.uint64), words[:-1]])
-    pairs = (mixed(previous + words * np.uint64(3)) % np.uint64(PAIRS)).astype(np.int64)
-    own = (words % np.uint64(WORDS)).astype(np.int64)
-    before = np.concatenate([np.full(min(len(own), 1), -1), own[:-1]])
-    before[first[:-1][np.diff(first) > 0]] = -1
-    return before, own, pairs, first
-
-
-def count_models(docs: DataFrame) -> dict[tuple[int, bool], PairModel]:
-    """Models of ``docs(text, half, in_target)`` by half, for the target and for all."""
-    tables = [(half, target) for half in (0, 1) for target in (False, True)]
-    width = (WORDS + PAIRS) // SLICES
-    ddl = "place int, entries binary, counts binary"
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(tables), WORDS + PAIRS), np.uint32)
-        for batch in batches:
-            for part in text_slices(batch, 0):
-                before, own, pairs, first = _entries(part.column(0))
-                half, target = (np.repeat(part.column(c).to_numpy(zero_copy_only=False), np.diff(first)) for c in (1, 2))
-                for n, (h, only) in enumerate(tables):
-                    some = (half == h) & (target if only else True)
-                    np.add.at(counts[n], own[some], 1)
-                    np.add.at(counts[n], pairs[some & (before >= 0)] + WORDS, 1)
-        for place, part in enumerate(counts.reshape(-1, width)):
-            entries = np.flatnonzero(part).astype(np.uint32)
-            if len(entries):
-                yield pa.RecordBatch.from_pydict({
-                    "place": pa.array([place], pa.int32()), "entries": [pack_sorted(entries)],
-                    "counts": [part[entries].view(np.uint8).reshape(-1, 4).T.tobytes()]})
-
-    def add(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(width)
-        for row in (r for batch in rows for r in batch.to_pylist()):
-            counts = np.ascontiguousarray(np.frombuffer(row["counts"], np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
-            total[unpack_sorted(row["entries"], np.uint32)] += counts
-        yield pa.RecordBatch.from_pydict({"place": pa.array([key[0].as_py()], pa.int32()), "entries": [b""],
-                                          "counts": [total.astype(np.float32).tobytes()]})
-
-    summed = np.zeros((len(tables) * SLICES, width), np.float32)
-    for row in docs.select("text", "half", "in_target").mapInArrow(count, ddl).groupBy("place").applyInArrow(add, ddl).toLocalIterator():
-        summed[row["place"]] = np.frombuffer(row["counts"], np.float32)
-    summed = summed.reshape(len(tables), -1)
-    return {key: PairModel(own[:WORDS], own[WORDS:]) for key, own in zip(tables, summed, strict=True)}
+def _losses(word: np.ndarray, before: np.ndarray, pair: np.ndarray, total: np.ndarray, vocabulary: int) -> np.ndarray:
+    """Negative log chance of words that occur ``word`` times, after one that occurs ``before`` times (0: a text begins)."""
+    alone = (word + 1) / (total + vocabulary)
+    return -np.log((pair + SMOOTHING * alone) / (before + SMOOTHING))
 
 
 def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -108,39 +127,66 @@ def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     ids that are null, repeated or not in ``docs`` change nothing.  Losses are
     means over all words of the text, in nats, with A-Z in lower case.  They are
     null for null texts and texts without words.  Every row comes back once;
-    further columns are ignored.  With no target documents, the target model is
+    further columns are ignored.  With no target documents, both models are
     uniform.
     """
-    half = F.pmod(F.xxhash64("text"), F.lit(2)).cast("int")
-    docs = docs.select("doc_id", "text", half.alias("half"))
-    wanted = target.select(F.col("doc_id").alias("_target")).where("_target is not null").distinct()
-    marked = docs.join(wanted, F.col("doc_id") == F.col("_target"), "left")
-    models = count_models(marked.withColumn("in_target", F.col("_target").isNotNull()))
-    pairs = []
-    for other in (1, 0):
-        wanted_model, all_docs = models[other, True], models[other, False]
-        pairs.append((wanted_model, all_docs.scaled(wanted_model.words.sum(dtype=np.float64))))
-    shared = docs.sparkSession.sparkContext.broadcast(pairs)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, 1):
-                before, own, both, first = _entries(part.column(1))
-                of_half = np.repeat(part.column(2).to_numpy(), np.diff(first))
-                losses = np.zeros((2, len(own) + 1))
-                for h, models in enumerate(shared.value):
-                    some = np.flatnonzero(of_half == h)
-                    for m, model in enumerate(models):
-                        losses[m, some + 1] = model.losses(before[some], own[some], both[some])
-                sums, sizes = np.diff(np.cumsum(losses, axis=1)[:, first]), np.diff(first)
-                means = sums / np.maximum(sizes, 1)
-                none = sizes == 0
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": part.column(0), "n_words": sizes, "target_loss": pa.array(means[0], mask=none),
-                    "background_loss": pa.array(means[1], mask=none), "loss_difference": pa.array(means[0] - means[1], mask=none)})
-
-    return docs.mapInArrow(
-        score, "doc_id bigint, n_words bigint, target_loss double, background_loss double, loss_difference double")
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    batches, buckets = total // BATCH_BYTES + 1, total // BUCKET_BYTES + 1
+    place = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    # The target's ids go to the batches of their documents, as rows of their own.
+    wanted = target.select(F.col("doc_id").cast("bigint")).where("doc_id is not null").distinct()
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.lit(False).alias("_marks")).unionByName(
+        wanted.select("doc_id", F.lit(None).cast("string").alias("text"), F.lit(True).alias("_marks")))
+    batched = rows.withColumn("_batch", F.pmod(place, F.lit(batches)))
+
+    def cuts(keys: np.ndarray) -> np.ndarray:
+        """Where each bucket's keys begin, with a last end."""
+        lowest = np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)
+        return np.append(np.searchsorted(keys, lowest), len(keys))
+
+    def count(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        batch = _Batch(table)
+        if not len(batch.keys):
+            return _COUNTS.empty_table()
+        counts, ends = batch.counts(), cuts(batch.keys)
+        parts = [slice(a, b) for a, b in zip(ends[:-1], ends[1:], strict=True)]  # also empty ones, to be told the sizes
+        return pa.table([np.arange(buckets), np.full(buckets, key[0].as_py()), pa.array([pack_sorted(batch.keys[p]) for p in parts], pa.binary()),
+                         pa.array([_pack_counts(counts[:, p]) for p in parts], pa.binary())], schema=_COUNTS)
+
+    def score(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
+        if not len(table):
+            return _SCORES.empty_table()
+        batch = _Batch(table)
+        means, none = np.zeros((2, len(batch.sizes))), batch.sizes == 0
+        if len(batch.keys):
+            answers = answers.sort_by("_bucket")
+            sums = np.concatenate([_unpack_counts(data, _SUMS * n).reshape(_SUMS, -1) for data, n in zip(
+                answers.column("counts").to_pylist(), np.diff(cuts(batch.keys)).tolist(), strict=True)], axis=1)
+            vocabulary, *totals = np.sum(answers.column("sizes").to_pylist(), axis=0).tolist()
+            means = _mean_losses(batch, sums, np.array(totals), vocabulary)
+        return pa.table([batch.doc_ids, batch.sizes, pa.array(means[0], mask=none), pa.array(means[1], mask=none),
+                         pa.array(means[0] - means[1], mask=none)], schema=_SCORES)
+
+    sums = batched.groupBy("_batch").applyInArrow(count, _COUNTS_DDL).groupBy("_bucket").applyInArrow(_add_up, _ANSWERS_DDL)
+    return batched.groupBy("_batch").cogroup(sums.groupBy("_batch")).applyInArrow(score, _SCORES_DDL)
+
+
+def _mean_losses(batch: _Batch, sums: np.ndarray, totals: np.ndarray, vocabulary: int) -> np.ndarray:
+    """Each text's mean loss per word under the target's model and under that of all documents."""
+    means, size = np.zeros((2, len(batch.sizes))), None
+    for n, only in enumerate((1, 0)):
+        table = 2 * (1 - batch.half) + only
+        total = totals[table]
+        size = total if size is None else size
+        scale = (size / np.maximum(total, 1))[batch.text_of]
+        of_word = table[batch.text_of]
+        word = sums[of_word, batch.words] * scale
+        before, pair = np.zeros(len(word)), np.zeros(len(word))
+        before[batch.later] = word_before = sums[of_word[batch.later], batch.words[batch.later - 1]] * scale[batch.later]
+        pair[batch.later] = np.minimum(sums[of_word[batch.later], batch.pairs] * scale[batch.later], word_before)
+        losses = _losses(word, before, pair, size[batch.text_of], vocabulary)
+        means[n] = np.bincount(batch.text_of, losses, len(batch.sizes)) / np.maximum(batch.sizes, 1)
+    return means
 
 
 def document_domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -180,6 +180,13 @@ def test_scores_put_texts_like_the_target_first(spark):
     assert np.mean([a < b for a in like for b in unlike]) > 0.95
 
 
+def test_words_found_nowhere_else_tell_nothing_in_a_large_vocabulary(spark):
+    rows = [(n, " ".join(f"{n}x{k}" for k in range(1000))) for n in range(300)]
+    target = spark.createDataFrame([(n,) for n in range(0, 300, 3)], "doc_id bigint")
+    found = score_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), target).collect()
+    assert len(found) == 300 and max(abs(r.loss_difference) for r in found) < 1e-9
+
+
 def test_empty_tables_give_empty_results(spark, tokenizer, tmp_path):
     none = spark.createDataFrame([], SCHEMA)
     assert similar_groups(none).isEmpty()
