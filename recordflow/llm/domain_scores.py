@@ -12,9 +12,9 @@ what all batches sent and answers each with the sums of its own.  So no process
 holds a whole model, and a word that every text has is one number per batch.
 
 Counts of the background are scaled to the size of the target, so that smoothing
-treats both alike.  Documents are dealt into two halves by their text, and each
-half is scored by the counts of the other, so no document is judged by its own
-words.
+treats both alike.  Before a document is scored, the counts of its own text are
+taken off, once for each copy.  So no document is judged by its own words, and
+all are judged by the same corpus.
 """
 
 from __future__ import annotations
@@ -34,10 +34,10 @@ BATCH_BYTES, BUCKET_BYTES = 4 << 20, 16 << 20
 SMOOTHING = 10.0
 
 #: What is counted: the lowest bits of a key, above them are 62 bits of its hash.
-_WORD, _PAIR = np.uint64(0), np.uint64(1)
+_WORD, _PAIR, _TEXT = np.uint64(0), np.uint64(1), np.uint64(2)
 _KIND = np.uint64(3)
-#: Sums that are kept of each key: all documents and the target, in either half.
-_SUMS = 4
+#: Sums that are kept of each key: over the target and over all documents.
+_SUMS = 2
 
 _COUNTS_DDL = "_bucket bigint, _batch bigint, keys binary, counts binary"
 _COUNTS = pa.schema([("_bucket", pa.int64()), ("_batch", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
@@ -65,9 +65,10 @@ def _unpack_counts(data: bytes, count: int) -> np.ndarray:
 class _Batch:
     """The documents of a batch with their words and pairs.
 
-    ``keys`` are the distinct ones in order.  ``words`` and ``pairs`` have the
-    place in them for every word, and for every word after the first of its text
-    (those are ``later``).  ``text_of`` names each word's document.
+    ``keys`` are the distinct ones in order, and those of whole texts.  ``words``
+    has the place in them for every word, ``pairs`` for every word after the
+    first of its text (those are ``later``), and ``texts`` for every document
+    with words (those are ``filled``).  ``text_of`` names each word's document.
     """
 
     def __init__(self, table: pa.Table):
@@ -77,24 +78,28 @@ class _Batch:
         self.in_target = pc.is_in(self.doc_ids, value_set=wanted).to_numpy(zero_copy_only=False)
         words, first = hashed_words(table.column("text").filter(pc.invert(marks)).combine_chunks(), fold_case=True)
         self.sizes = np.diff(first)
+        self.filled = np.flatnonzero(self.sizes)
         self.text_of = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        begins = np.zeros(len(words) + 1, bool)
-        begins[first] = True
-        self.later = np.flatnonzero(~begins[:-1])
+        place = np.arange(len(words)) - first[self.text_of]
+        self.later = np.flatnonzero(place)
         pairs = mixed(words[self.later - 1] + words[self.later] * np.uint64(3))
-        self.keys, places = np.unique(np.concatenate([words & ~_KIND | _WORD, pairs & ~_KIND | _PAIR]), return_inverse=True)
-        self.words, self.pairs = places[:len(words)], places[len(words):]
-        # Equal for texts with the same words in the same order.
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(words + (np.arange(len(words)) - first[self.text_of]).astype(np.uint64)), dtype=np.uint64)])
-        self.texts = mixed(sums[first[1:]] - sums[first[:-1]])
-        self.half = (self.texts & np.uint64(1)).astype(np.int64)
+        # Sums over words mixed with their place are equal for texts with the same words in the same order.
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(words + place.astype(np.uint64)), dtype=np.uint64)])
+        texts = mixed(sums[first[1:]] - sums[first[:-1]])[self.filled]
+        self.keys, places = np.unique(np.concatenate([
+            words & ~_KIND | _WORD, pairs & ~_KIND | _PAIR, texts & ~_KIND | _TEXT]), return_inverse=True)
+        self.words, self.pairs, self.texts = np.split(places, [len(words), len(words) + len(pairs)])
 
     def counts(self) -> np.ndarray:
         """For each sum, the occurrences of every key in this batch."""
-        places = np.concatenate([self.words, self.pairs])
-        text_of = np.concatenate([self.text_of, self.text_of[self.later]])
-        members = [(self.half == half) & (self.in_target | (not only)) for half in (0, 1) for only in (False, True)]
-        return np.stack([np.bincount(places, m[text_of], len(self.keys)).astype(np.int64) for m in members])
+        places = np.concatenate([self.words, self.pairs, self.texts])
+        wanted = self.in_target[np.concatenate([self.text_of, self.text_of[self.later], self.filled])]
+        return np.stack([np.bincount(places[wanted], minlength=len(self.keys)), np.bincount(places, minlength=len(self.keys))])
+
+    def within_text(self, places: np.ndarray, text_of: np.ndarray) -> np.ndarray:
+        """How often each of these keys occurs in its own text."""
+        _, same, counts = np.unique(text_of * len(self.keys) + places, return_inverse=True, return_counts=True)
+        return counts[same]
 
 
 def _add_up(table: pa.Table) -> pa.Table:
@@ -120,6 +125,25 @@ def _losses(word: np.ndarray, before: np.ndarray, pair: np.ndarray, total: np.nd
     return -np.log((pair + SMOOTHING * alone) / (before + SMOOTHING))
 
 
+def _mean_losses(batch: _Batch, sums: np.ndarray, totals: np.ndarray, vocabulary: int) -> np.ndarray:
+    """Each text's mean loss per word under the target's model and under that of all documents, both without its copies."""
+    copies = np.zeros((_SUMS, len(batch.sizes)), np.int64)
+    copies[:, batch.filled] = sums[:, batch.texts]
+    others = totals[:, None] - copies * batch.sizes
+    scales = others[0] / np.maximum(others, 1)
+    own_words = batch.within_text(batch.words, batch.text_of)
+    own_pairs = batch.within_text(batch.pairs, batch.text_of[batch.later])
+    means = np.zeros((_SUMS, len(batch.sizes)))
+    for mean, counts, copied, scale in zip(means, sums, copies[:, batch.text_of], scales[:, batch.text_of], strict=True):
+        word = (counts[batch.words] - copied * own_words) * scale
+        before, pair = np.zeros(len(word)), np.zeros(len(word))
+        before[batch.later] = word[batch.later - 1]
+        pair[batch.later] = (counts[batch.pairs] - copied[batch.later] * own_pairs) * scale[batch.later]
+        losses = _losses(word, before, pair, others[0][batch.text_of], vocabulary)
+        mean += np.bincount(batch.text_of, losses, len(mean)) / np.maximum(batch.sizes, 1)
+    return means
+
+
 def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     """``doc_id, n_words, target_loss, background_loss, loss_difference`` of every row of ``docs(doc_id, text)``.
 
@@ -171,24 +195,6 @@ def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     return batched.groupBy("_batch").cogroup(sums.groupBy("_batch")).applyInArrow(score, _SCORES_DDL)
 
 
-def _mean_losses(batch: _Batch, sums: np.ndarray, totals: np.ndarray, vocabulary: int) -> np.ndarray:
-    """Each text's mean loss per word under the target's model and under that of all documents."""
-    means, size = np.zeros((2, len(batch.sizes))), None
-    for n, only in enumerate((1, 0)):
-        table = 2 * (1 - batch.half) + only
-        total = totals[table]
-        size = total if size is None else size
-        scale = (size / np.maximum(total, 1))[batch.text_of]
-        of_word = table[batch.text_of]
-        word = sums[of_word, batch.words] * scale
-        before, pair = np.zeros(len(word)), np.zeros(len(word))
-        before[batch.later] = word_before = sums[of_word[batch.later], batch.words[batch.later - 1]] * scale[batch.later]
-        pair[batch.later] = np.minimum(sums[of_word[batch.later], batch.pairs] * scale[batch.later], word_before)
-        losses = _losses(word, before, pair, size[batch.text_of], vocabulary)
-        means[n] = np.bincount(batch.text_of, losses, len(batch.sizes)) / np.maximum(batch.sizes, 1)
-    return means
-
-
 def document_domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of all documents against those that are labelled as of high quality and not toxic."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")

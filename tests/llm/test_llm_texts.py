@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -187,6 +187,32 @@ def test_words_found_nowhere_else_tell_nothing_in_a_large_vocabulary(spark):
     assert len(found) == 300 and max(abs(r.loss_difference) for r in found) < 1e-9
 
 
+def test_scores_take_off_all_copies_of_a_text(spark):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices("abcdefgh", k=rng.randrange(1, 30))) for _ in range(40)]
+    texts += [texts[0]] * 20 + [texts[1].upper()] * 5
+    wanted = {0, 3, 5, 8, 13, 21, 34, 41, 42, 43, 61}
+    words = [tuple(t.lower().split()) for t in texts]
+
+    def loss(text, total, scale, others):
+        alone, pairs = Counter(w for t in others for w in t), Counter(p for t in others for p in zip(t, t[1:]))
+        chances = []
+        for before, word in zip((None, *text), text):
+            own = (alone[word] * scale + 1) / (total + 8)
+            chances.append((pairs[before, word] * scale + 10 * own) / (alone[before] * scale + 10))
+        return -np.mean(np.log(chances))
+
+    found = score_documents(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string").repartition(3),
+                            spark.createDataFrame([(n,) for n in wanted], "doc_id bigint")).collect()
+    assert sorted(r.doc_id for r in found) == [*range(len(texts))]
+    for r in found:
+        everything = [t for t in words if t != words[r.doc_id]]
+        target = [t for n, t in enumerate(words) if n in wanted and t != words[r.doc_id]]
+        total = sum(map(len, target))
+        assert r.target_loss == pytest.approx(loss(words[r.doc_id], total, 1, target))
+        assert r.background_loss == pytest.approx(loss(words[r.doc_id], total, total / sum(map(len, everything)), everything))
+
+
 def test_empty_tables_give_empty_results(spark, tokenizer, tmp_path):
     none = spark.createDataFrame([], SCHEMA)
     assert similar_groups(none).isEmpty()
