@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -114,12 +115,28 @@ def _descend(x: np.ndarray, y: np.ndarray, classes: int, epochs: int, rate: floa
     return embeddings @ layer, bias
 
 
+def _shares(texts: dict[str, int], rows: int) -> dict[str, int]:
+    """How many of each language's texts are used: as many of each, and what one can't fill goes to the others."""
+    shares, left = {}, rows
+    for n, lang in enumerate(sorted(texts, key=lambda lang: (texts[lang], lang))):
+        shares[lang] = min(texts[lang], max(1, left // (len(texts) - n)))
+        left -= shares[lang]
+    return shares
+
+
+def _cut(share: int, texts: int) -> int:
+    """A hash that hardly ever has fewer than ``share`` of so many ``texts`` up to it."""
+    return min(int((share + 5 * share ** 0.5 + 10) / texts * 2 ** 64), 2 ** 64 - 1) - 2 ** 63
+
+
 def train(docs: DataFrame, epochs: int = 20, rate: float = 0.5, rows: int = SAMPLE_ROWS, seed: int = 5) -> LanguageModel:
     """A model of the languages in ``docs(text, lang)``.
 
-    Rows with a null ``lang`` or a text without letters teach nothing.  Of the
-    others, those ``rows`` whose texts have the smallest hashes are used, a
-    fifth of them for calibration only.  Without any, the model knows no language.
+    Rows with a null ``lang`` or a text without letters teach nothing, and copies
+    count once.  Of the others, ``rows`` texts are used, shared out evenly among
+    the languages, but at least one of each: those with the smallest hashes.  A
+    fifth of each language's texts is for calibration only, where they weigh as
+    much as all texts of their language.  Without any, the model knows no language.
     """
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,17 +145,20 @@ def train(docs: DataFrame, epochs: int = 20, rate: float = 0.5, rows: int = SAMP
             found = [_frequencies(data[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             places = [np.flatnonzero(f).astype("<u2") for f in found]
             yield pa.RecordBatch.from_pydict({
-                "lang": batch.column(1), "places": [p.tobytes() for p in places],
+                "lang": batch.column(1), "order": batch.column(2), "places": [p.tobytes() for p in places],
                 "shares": [f[p].tobytes() for f, p in zip(found, places, strict=True)]})
 
     usable = docs.where(F.col("lang").isNotNull() & has_letters("text")).select("text", "lang", F.xxhash64("text", F.lit(seed)).alias("_order"))
-    # The cut is found on hashes alone, so that texts needn't be sorted.
-    cut = usable.select("_order").orderBy("_order").limit(rows).agg(F.max("_order")).first()[0]
-    if cut is None:
+    texts = {r["lang"]: r["texts"] for r in usable.groupBy("lang").agg(F.count_distinct("_order").alias("texts")).collect()}
+    if not texts:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0)
-    chosen = usable.where(F.col("_order") <= cut).dropDuplicates(["_order"]).select("text", "lang")
-    sample = chosen.mapInArrow(frequencies, "lang string, places binary, shares binary").collect()
-    sample.sort(key=lambda r: (r["shares"], r["places"], r["lang"]))
+    shares = _shares(texts, rows)
+    # Cuts by hash leave a few texts too many, so that no language's texts need be sorted in one place.
+    cuts = docs.sparkSession.createDataFrame([(lang, _cut(shares[lang], texts[lang])) for lang in texts], "lang string, _cut bigint")
+    chosen = usable.join(F.broadcast(cuts), "lang").where("_order <= _cut").dropDuplicates(["lang", "_order"]).select("text", "lang", "_order")
+    found = chosen.mapInArrow(frequencies, "lang string, order bigint, places binary, shares binary").collect()
+    found.sort(key=lambda r: (r["lang"], r["order"]))
+    sample = [r for lang, own in groupby(found, key=lambda r: r["lang"]) for r in islice(own, shares[lang])]
     languages = sorted({r["lang"] for r in sample})
     x, y = np.zeros((len(sample), BUCKETS), np.float32), np.array([languages.index(r["lang"]) for r in sample])
     for row, own in zip(sample, x, strict=True):
@@ -146,17 +166,20 @@ def train(docs: DataFrame, epochs: int = 20, rate: float = 0.5, rows: int = SAMP
 
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(x))
-    left_out, taught = order[:len(x) // 5], order[len(x) // 5:]
+    of_language = [order[y[order] == n] for n in range(len(languages))]
+    left_out = np.concatenate([own[:len(own) // 5] for own in of_language])
+    taught = rng.permutation(np.concatenate([own[len(own) // 5:] for own in of_language]))
     table, bias = _descend(x[taught], y[taught], len(languages), epochs, rate, rng)
     temperature = 1.0
     if len(left_out):
         scores, own = x[left_out] @ table + bias, y[left_out]
+        weights = np.array([texts[lang] / shares[lang] for lang in languages])[own]
         doubt = 1 / (len(own) + 2)  # a sample without errors doesn't prove that there are none
 
         def loss(t: float) -> float:
             chances = np.maximum(_softmax(scores / t), 1e-12)
             right = chances[np.arange(len(own)), own]
-            return -((1 - doubt) * np.log(right) + doubt * np.log(np.maximum(1 - right, 1e-12))).mean()
+            return -np.average((1 - doubt) * np.log(right) + doubt * np.log(np.maximum(1 - right, 1e-12)), weights=weights)
 
         temperature = min(np.geomspace(0.05, 20, 60), key=loss)
     return LanguageModel(languages, table, bias, float(temperature))

@@ -168,6 +168,21 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert [(r.lang_pred, r.score, r.accepted) for r in found if r.text not in of_text] == [(UNDETERMINED, 0.0, False)] * 3
 
 
+def test_rare_languages_are_learned_beside_many_copies(spark):
+    rng = random.Random(8)
+    sounds = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["schr", "ung", "ein", "ö"], "cc": ["eau", "é", "que", "ou"]}
+
+    def texts(lang, count):
+        return [("".join(rng.choices(sounds[lang] + [" "], k=rng.randrange(50, 200))), lang) for _ in range(count)]
+
+    rows = texts("aa", 60) * 50 + texts("bb", 2000) + texts("cc", 25)
+    model = train(spark.createDataFrame(rows, "text string, lang string"), rows=120)
+    assert model.languages == ["aa", "bb", "cc"]
+    tests = [row for lang in sounds for row in texts(lang, 40)]
+    found = identify(spark.createDataFrame(tests, "text string, want string"), model).collect()
+    assert np.mean([r.lang_pred == r.want for r in found]) > 0.95
+
+
 def test_scores_put_texts_like_the_target_first(spark):
     rng = random.Random(3)
     rows = [(n, " ".join(_words(rng, 80, "ab"[n % 2])[:80 if n else 0])) for n in range(400)]
