@@ -44,6 +44,8 @@ COUNTS_SCHEMA = "word string, n bigint"
 CONTRIB_SCHEMA = "file string, brand string, repairs bigint, days bigint, batch bigint"
 DELIVERY_SCHEMA = "file string, batch bigint"
 KEYS_SCHEMA = "file string, byte_offset bigint"
+WINDOWS_SCHEMA = "bucket int, window_start timestamp, window_end timestamp, lines bigint, total bigint"
+NEWEST_SCHEMA = "newest_ms bigint"
 BRANDS_SCHEMA = "brand string, repairs bigint, days bigint"
 INGESTED_SCHEMA = (
     "file string, byte_offset bigint, phone string, up int, down int, received_at timestamp"
@@ -186,6 +188,10 @@ def run_traffic_windows_stream(spark: SparkSession, landing: str, output: str, c
     files of one day to land in any order.  All files that have landed are read
     as one batch; with ``max_files``, later days may be read before earlier
     ones, and ``lateness`` must cover that too.
+
+    Windows still open are not in the output, and a single record time far
+    ahead closes all before it: :func:`run_traffic_window_totals_stream` keeps
+    a table of all windows that has neither limit.
     """
     stream = _source(spark, landing, TRAFFIC_SCHEMA, max_files)
     parsed = traffic_plan.parse_records(stream).where(
@@ -214,6 +220,58 @@ def run_traffic_windows_stream(spark: SparkSession, landing: str, output: str, c
     query.awaitTermination()
 
 
+def run_traffic_window_totals_stream(spark: SparkSession, landing: str, state: str, checkpoint: str,
+                                     window: str = "1 hour", lateness: str = "1 day",
+                                     max_files: int | None = None) -> None:
+    """Keep ``{state}/windows`` current, open windows included, as traffic log files land.
+
+    Windows are by record time.  Lines more than ``lateness`` older than the
+    newest record time of earlier micro-batches are dropped.  Record times after
+    the line's own ``received_at`` are wrong clocks: such lines count in their
+    window, but make no other line late.  A line that lands again counts once.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        files = batch.select("file").distinct().withColumn("batch", F.lit(batch_id))
+        again = _batches_with_files(spark, state, files, batch_id)
+        if again:
+            keys = spark.read.schema(KEYS_SCHEMA).parquet(*[f"{state}/keys/batch={b}" for b in again])
+            batch = batch.join(keys, ["file", "byte_offset"], "left_anti")
+        write_batch(batch.select("file", "byte_offset").distinct(), f"{state}/keys", batch_id)
+
+        timed = traffic_plan.parse_records(batch).where(F.col("reason").isNull()).select(
+            "file", "byte_offset", "total", "record_ms", "received_at",
+            route_by_prefix("phone").alias("bucket"),
+            traffic_plan.record_time().alias("event_time"),
+        ).where(F.col("event_time").isNotNull())
+        write_batch(timed.where("event_time <= received_at").agg(F.max("record_ms").alias("newest_ms")),
+                    f"{state}/newest", batch_id)
+        earlier = [b for b in completed_versions(spark, f"{state}/newest", "batch") if b < batch_id]
+        if earlier:
+            newest = spark.read.schema(NEWEST_SCHEMA).parquet(*[f"{state}/newest/batch={b}" for b in earlier])
+            newest_ms = newest.agg(F.max("newest_ms")).first()[0]
+            if newest_ms is not None:
+                watermark = F.timestamp_millis(F.lit(newest_ms)) - F.expr(f"interval {lateness}")
+                timed = timed.where(F.col("event_time") >= watermark)
+        arrived = timed.dropDuplicates(["file", "byte_offset"]).groupBy(
+            "bucket", F.window("event_time", window).alias("window")
+        ).agg(F.count(F.lit(1)).alias("lines"), F.sum("total").alias("total")).select(
+            "bucket", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+            "lines", "total",
+        )
+        windows = read_latest(spark, f"{state}/windows", WINDOWS_SCHEMA, before=batch_id).unionByName(arrived)
+        write_version(windows.groupBy("bucket", "window_start", "window_end").agg(
+            F.sum("lines").alias("lines"), F.sum("total").alias("total")
+        ), f"{state}/windows", batch_id)
+        write_batch(files, f"{state}/deliveries", batch_id)
+
+    _run(_source(spark, landing, TRAFFIC_SCHEMA, max_files), handle, checkpoint)
+
+
+def traffic_windows_table(spark: SparkSession, state: str) -> DataFrame:
+    """All windows kept by :func:`run_traffic_window_totals_stream`."""
+    return read_latest(spark, f"{state}/windows", WINDOWS_SCHEMA)
+
+
 # ---- per-brand repair ranking by file contribution -----------------------------------
 
 

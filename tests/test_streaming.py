@@ -123,3 +123,22 @@ def test_windows_drop_records_behind_the_watermark(spark, scratch):
     ).parquet(out).collect()
     got = sorted((r.window_start.hour, r.bucket, r.lines, r.total) for r in rows)
     assert got == [(10, 0, 1, 3), (11, 0, 1, 3), (12, 0, 2, 6)]
+
+
+def test_window_totals_hold_open_windows_and_outlast_a_wrong_clock(spark, scratch):
+    base, hour = 1772359200000, 3_600_000  # 2026-03-01 10:00 UTC
+
+    def line(ms):
+        return f"{ms}\t13400000001\td\t1\t2\t200"
+
+    first = [("flow/a.log", 0, line(base), T), ("flow/a.log", 50, line(base + 2 * hour), T),
+             ("flow/a.log", 100, line(base + 9000 * hour), T)]  # a year ahead of its arrival
+    second = [("flow/b.log", 0, line(base + hour), T), ("flow/b.log", 50, line(base + 2 * hour), T),
+              ("flow/b.log", 100, line(base - hour), T)]  # 09:00 is too late, as 12:00 was seen
+    landing, state, ckpt = (os.path.join(scratch, n) for n in ("landing", "state", "ckpt"))
+    for wave, rows in enumerate((first, second, first)):  # the first file lands again at last
+        _land(line_table(spark, rows, with_received=True), landing, wave)
+        jobs.run_traffic_window_totals_stream(spark, f"{landing}/*", state, ckpt, lateness="2 hours")
+    got = sorted((int(r.window_start.timestamp() * 1000 - base) // hour, r.lines, r.total)
+                 for r in jobs.traffic_windows_table(spark, state).collect())
+    assert got == [(0, 1, 3), (1, 1, 3), (2, 2, 6), (9000, 1, 3)]
