@@ -52,9 +52,14 @@ def _checksum(data: bytes) -> int:
 
 
 def write_file(out, documents: Iterable[tuple[int | None, np.ndarray]], width: int) -> tuple[int, int]:
-    """Writes (document id, token ids) pairs to an open file; returns how many documents and tokens."""
+    """Writes (document id, token ids) pairs to an open file; returns how many documents and tokens.
+
+    Raises ValueError if an id doesn't fit in ``width`` bytes.
+    """
     compressor, doc_ids, entries, tokens = zstandard.ZstdCompressor(level=3), [], [], 0
     for doc_id, ids in documents:
+        if len(ids) and int(ids.max()) >> 8 * width:
+            raise ValueError(f"token id {ids.max()} doesn't fit in {width} bytes")
         plain = ids.astype(f"<u{width}").tobytes()
         frame = compressor.compress(plain)
         out.write(frame)
@@ -111,7 +116,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
 
     Each document ends in ``end_id``; a null text counts as empty.  Null ids
     come first, rows with equal ids are ordered by text.  ``width`` is the
-    number of bytes per id.  ``folder`` is a path or URI that all executors
+    number of bytes per id, 2 or 4; an id that doesn't fit raises an error.  ``folder`` is a path or URI that all executors
     reach.  The files that belong to the result are listed in its table
     ``files``; what a lost or repeated task left beside them is not.
     """

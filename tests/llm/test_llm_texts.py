@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import random
 from collections import Counter, defaultdict
@@ -16,7 +17,7 @@ from recordflow.llm.language_id import UNDETERMINED, identify, train
 from recordflow.llm.packing import pack_documents
 from recordflow.llm.repeats import remove_repeats
 from recordflow.llm.shingle_join import keep_one_of_each_group, similar_groups
-from recordflow.llm.token_files import read_tokens, write_tokens
+from recordflow.llm.token_files import TokenFile, read_tokens, write_file, write_tokens
 from recordflow.llm.token_ids import TextEncoder
 
 SCHEMA = "doc_id bigint, text string, lang string, n_words string"
@@ -154,6 +155,15 @@ def test_token_files_give_back_what_was_written(spark, odd_rows, tokenizer, tmp_
         before += r.n_tokens
 
 
+def test_token_ids_that_do_not_fit_are_refused():
+    ids = np.array([1, 65_536], np.uint32)
+    with pytest.raises(ValueError, match="65536"):
+        write_file(io.BytesIO(), [(1, ids)], 2)
+    file = io.BytesIO()
+    write_file(file, [(1, ids)], 4)
+    assert TokenFile(file, file.tell()).ids(0).tolist() == ids.tolist()
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rng = random.Random(2)
     sounds = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["schr", "ung", "ein", "ö"], "cc": ["eau", "é", "que", "ou"]}
