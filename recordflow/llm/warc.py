@@ -36,7 +36,7 @@ from recordflow.session import checkpoint_dir
 RANGE_BYTES, BLOCK_BYTES, PIECE_BYTES = 64 << 20, 1 << 20, 1 << 14
 #: Start of a gzip member with deflated content.
 _MAGIC = b"\x1f\x8b\x08"
-_END = b"\r\n\r\n"
+_VERSION, _END = b"WARC/", b"\r\n\r\n"
 _CONTROL = re.compile(r"[\x00-\x20\x7f]")
 
 FILES_DDL = "path string, length bigint"
@@ -150,15 +150,16 @@ class _Blocks:
 
 def _unpacked(blocks: _Blocks, at: int) -> tuple[bytes, int] | None:
     """The record in the gzip member at ``at``, and where the member ends; None if there is no whole record."""
-    unpacker, parts = zlib.decompressobj(wbits=31), []
+    unpacker, parts, head = zlib.decompressobj(wbits=31), [], b""
     try:
         while not unpacker.eof:
             data = blocks.read(at, PIECE_BYTES)
             plain = unpacker.decompress(data)
-            if not data or plain and not parts and not plain.startswith(b"WARC/"):
+            head = (head + plain)[:len(_VERSION)]
+            if not data or not _VERSION.startswith(head):
                 return None
             at += len(data) - len(unpacker.unused_data)
-            parts += [plain] if plain else []
+            parts.append(plain)
     except zlib.error:
         return None
     record = b"".join(parts)

@@ -11,6 +11,7 @@ import random
 
 import pytest
 
+from recordflow.llm import warc
 from recordflow.llm.warc import archived_pages, parse_record, read_archives, records_between, write_pages
 
 
@@ -55,7 +56,9 @@ def test_odd_pages(spark, scratch):
     assert read_archives(write_pages(rows.limit(0), f"{scratch}/none")).isEmpty()
 
 
-def test_ranges_find_each_record_once():
+@pytest.mark.parametrize("block", [3, 20, 1 << 20])
+def test_ranges_find_each_record_once(monkeypatch, block):
+    monkeypatch.setattr(warc, "BLOCK_BYTES", block)
     rng = random.Random(1)
     record = b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n"
     fake = gzip.compress(b"not a record") + b"\x1f\x8b\x08\x00 \x1f\x8b"
