@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm.repeats import pack_sorted, unpack_sorted
+from recordflow.llm.value_buckets import pack_sorted, unpack_sorted
 from recordflow.llm.word_hashes import hashed_words, mixed
 
 #: Bytes of text in a batch, and behind the counts of a bucket.

@@ -15,7 +15,6 @@ of all documents is thus one number from each batch that has it.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordflow.llm.value_buckets import VALUES, VALUES_DDL, dealt, marked, shared_values
 from recordflow.llm.word_hashes import hashed_words, whole_windows, window_hashes
 
 #: Words of a passage.
@@ -31,78 +31,9 @@ WINDOW_WORDS = 35
 #: Bytes of text in a batch, and behind the hashes of a bucket.
 BATCH_BYTES = 3 << 20
 
-_HASHES_DDL = "_bucket bigint, _batch bigint, hashes binary"
-_HASHES = pa.schema([("_bucket", pa.int64()), ("_batch", pa.int64()), ("hashes", pa.binary())])
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
-def pack_sorted(values: np.ndarray) -> bytes:
-    """Sorted unsigned integers as differences, all lowest bytes first: zeros end up in runs that compress."""
-    steps = np.diff(values, prepend=values.dtype.type(0))
-    return steps.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-
-
-def unpack_sorted(data: bytes, dtype: type) -> np.ndarray:
-    """The values that `pack_sorted` packed."""
-    size = np.dtype(dtype).itemsize
-    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(dtype).ravel()
-    return np.cumsum(steps, dtype=dtype)
-
-
-def _grouped(values: np.ndarray, flag_bits: int) -> np.ndarray:
-    """Sorted values without repeats of what stands above the flags; flags are joined, bit 0 marks repeats."""
-    if not len(values):
-        return values
-    values = np.sort(values)
-    bits = values.dtype.type(flag_bits)
-    begins = np.flatnonzero(np.diff(values >> bits, prepend=~(values[0] >> bits)) != 0)
-    joined = np.bitwise_or.reduceat(values, begins)
-    return joined | (np.diff(begins, append=len(values)) > 1).astype(values.dtype)
-
-
-def _dealt(batch: int, buckets: np.ndarray, values: np.ndarray, flag_bits: int) -> pa.Table:
-    """One row per bucket with its distinct values."""
-    order = np.argsort(buckets, kind="stable")
-    buckets, values = buckets[order], values[order]
-    cuts = np.flatnonzero(np.diff(buckets, prepend=-1))
-    rows = [pack_sorted(_grouped(part, flag_bits)) for part in np.split(values, cuts[1:])] if len(cuts) else []
-    return pa.table([buckets[cuts], np.full(len(cuts), batch), pa.array(rows, pa.binary())], schema=_HASHES)
-
-
-def _shared(dtype: type, flag_bits: int, wanted: int) -> Callable[[pa.Table], pa.Table]:
-    """Answers each batch of a bucket with its values that have all ``wanted`` flags when joined over batches."""
-
-    def answer(table: pa.Table) -> pa.Table:
-        own = [unpack_sorted(x, dtype) for x in table.column("hashes").to_pylist()]
-        bits, flags = dtype(flag_bits), dtype(wanted)
-        joined = _grouped(np.concatenate(own), flag_bits)
-        shared = joined[(joined & flags) == flags] >> bits
-        found = [values[_among(values >> bits, shared)] >> bits for values in own]
-        some = np.array([len(values) > 0 for values in found])
-        hashes = pa.array([pack_sorted(values) for values in found if len(values)], pa.binary())
-        return pa.table([*(table.column(c).filter(pa.array(some)) for c in ("_bucket", "_batch")), hashes], schema=_HASHES)
-
-    return answer
-
-
-def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Which values are in the sorted array ``known``."""
-    if not len(known):
-        return np.zeros(len(values), bool)
-    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
-
-
-def _marked(answers: pa.Table, buckets: np.ndarray, values: np.ndarray, dtype: type) -> np.ndarray:
-    """Which of a batch's values are in the answers to it."""
-    found = np.zeros(len(values), bool)
-    order = np.argsort(buckets, kind="stable")
-    ordered = buckets[order]
-    for bucket, hashes in zip(answers.column("_bucket").to_pylist(), answers.column("hashes").to_pylist(), strict=True):
-        own = order[np.searchsorted(ordered, bucket):np.searchsorted(ordered, bucket, "right")]
-        found[own] = _among(values[own], unpack_sorted(hashes, dtype))
-    return found
-
-
 def _cut(text: bytes, keep: np.ndarray) -> bytes:
     """The words to keep, each with the white space before it."""
     ends = np.fromiter((m.end() for m in _WORD.finditer(text)), np.int64, len(keep))
@@ -147,7 +78,7 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS, text: str = "text"
         _, first, at, hashes = blocks(table)
         place = at - first[np.searchsorted(first, at, "right") - 1]
         indexed = (place % block == 0).astype(np.uint32)
-        return _dealt(key[0].as_py(), bucket(hashes), short(hashes) << np.uint32(2) | indexed << np.uint32(1), 2)
+        return dealt(key[0].as_py(), bucket(hashes), short(hashes) << np.uint32(2) | indexed << np.uint32(1), 2)
 
     def full_windows(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.flatnonzero(whole_windows(first, size))
@@ -155,21 +86,21 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS, text: str = "text"
 
     def extend(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(answers) or not len(table):
-            return _HASHES.empty_table()
+            return VALUES.empty_table()
         words, first, at, hashes = blocks(table)
         hits = np.zeros(len(words) + 1, np.int64)
-        hits[at[_marked(answers, bucket(hashes), short(hashes), np.uint32)] + 1] = 1
+        hits[at[marked(answers, bucket(hashes), short(hashes), np.uint32)] + 1] = 1
         hits = np.cumsum(hits)
         at, hashes = full_windows(words, first)
         hashes = hashes[hits[at + size - block + 1] > hits[at]]
-        return _dealt(key[0].as_py(), bucket(hashes), hashes << np.uint64(1), 1)
+        return dealt(key[0].as_py(), bucket(hashes), hashes << np.uint64(1), 1)
 
     def cut(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
         words, first = hashed_words(table.column(text).combine_chunks())
         covered = np.zeros(len(words) + 1, np.int64)
         if len(answers):
             at, hashes = full_windows(words, first)
-            at = at[_marked(answers, bucket(hashes), hashes & np.uint64((1 << 63) - 1), np.uint64)]
+            at = at[marked(answers, bucket(hashes), hashes & np.uint64((1 << 63) - 1), np.uint64)]
             covered += np.bincount(at, minlength=len(covered)) - np.bincount(at + size, minlength=len(covered))
         keep = np.cumsum(covered)[:-1] == 0
         removed = np.diff(np.concatenate([[0], np.cumsum(~keep)])[first])
@@ -180,18 +111,14 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS, text: str = "text"
         table = table.set_column(table.column_names.index(text), text, texts).drop_columns("_batch")
         return table.append_column("n_words", pa.array(np.diff(first))).append_column("n_removed", pa.array(removed))
 
-    found = batched.groupBy("_batch").applyInArrow(probe, _HASHES_DDL)
-    blocks_of = _answers(found, np.uint32, 2, 3)
-    windows = batched.groupBy("_batch").cogroup(blocks_of.groupBy("_batch")).applyInArrow(extend, _HASHES_DDL)
-    repeated = _answers(windows, np.uint64, 1, 1)
+    found = batched.groupBy("_batch").applyInArrow(probe, VALUES_DDL)
+    blocks_of = shared_values(found, np.uint32, 2, 3)
+    windows = batched.groupBy("_batch").cogroup(blocks_of.groupBy("_batch")).applyInArrow(extend, VALUES_DDL)
+    repeated = shared_values(windows, np.uint64, 1, 1)
     schema = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     return batched.groupBy("_batch").cogroup(repeated.groupBy("_batch")).applyInArrow(cut, schema)
 
 
-def _answers(hashes: DataFrame, dtype: type, flag_bits: int, wanted: int) -> DataFrame:
-    return hashes.groupBy("_bucket").applyInArrow(_shared(dtype, flag_bits, wanted), _HASHES_DDL)
-
-
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words and removed words of each document, with a checksum of the words that stay."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")

@@ -10,6 +10,9 @@ shingle breaks up to two combinations and an extra one breaks one, so a prefix
 with one combination more than that keeps a common one.  Long texts share rare
 shingles by chance too, so their sets are indexed by combinations throughout.
 
+Most signatures belong to one set alone.  A first pass finds those that several
+have, from short hashes in packed arrays; only these become rows of the index.
+
 Documents with equal sets count as one.  The members of an index entry are not
 compared pair by pair: each is compared with the entry's simplest member, and
 what that links is joined first.  Only then are members that are still apart
@@ -25,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recordflow.llm.value_buckets import VALUES_DDL, dealt, marked, shared_values
 from recordflow.llm.word_hashes import hashed_words, mixed, text_slices, window_hashes
 from recordflow.operators.graph import connected_components
 from recordflow.operators.lineage import save
@@ -35,6 +39,8 @@ WORDS = 4
 COUNTERS, SLICES = 1 << 20, 64
 #: Signatures before each one that tell whether two sets have met already.
 EARLIER = 8
+#: Signatures that are looked up at once, and in one bucket.
+BATCH_SIGNATURES = 1 << 20
 
 
 def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -155,16 +161,23 @@ def _outline_words(sizes: np.ndarray) -> np.ndarray:
 
 
 def _indexed(docs: DataFrame, size: int, percent: int, classes: np.ndarray) -> DataFrame:
-    """``doc_id, text_id, set_id, n_shingles, n_combined, n_rare, sketch, outline, signatures`` of ``docs(text, doc_id, text_id)``."""
+    """``doc_id, text_id, set_id, n_shingles, n_combined, n_rare, sketch, outline, signatures`` of ``docs(text, doc_id, text_id)``.
+
+    Of rows with equal sets in one task, only the first has signatures.
+    """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for part in text_slices(batch, 0):
                 shingles, first = _sets(part.column(0), size, classes)
                 values, ends, combined, rare = signatures(shingles, first, percent)
-                sizes = np.diff(first)
+                sizes, set_ids = np.diff(first), _fingerprints(shingles, first)
+                new = np.array([i not in seen and not seen.add(i) for i in set_ids.tolist()])
+                values = values[np.repeat(new, np.diff(ends))]
+                ends = np.concatenate([[0], np.cumsum(np.diff(ends) * new)])
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": part.column(1), "text_id": part.column(2), "set_id": _fingerprints(shingles, first),
+                    "doc_id": part.column(1), "text_id": part.column(2), "set_id": set_ids,
                     "n_shingles": sizes, "n_combined": combined, "n_rare": rare,
                     "sketch": _sketches(shingles, first, np.full(len(sizes), WORDS)),
                     "outline": _sketches(shingles, first, _outline_words(sizes)),
@@ -176,6 +189,43 @@ def _indexed(docs: DataFrame, size: int, percent: int, classes: np.ndarray) -> D
         "sketch array<bigint>, outline array<bigint>, signatures array<bigint>")
 
 
+def _shared_entries(rows: DataFrame) -> DataFrame:
+    """``signature, entry`` for all signatures of `_indexed` rows that more than one set has.
+
+    A few that only one set has may be among them.
+    """
+    total = rows.agg(F.sum(F.size("signatures"))).first()[0] or 0
+    parts = total // BATCH_SIGNATURES + 1
+    sets = rows.where(F.size("signatures") > 0).select(
+        F.pmod(F.xxhash64("set_id"), F.lit(parts)).alias("_batch"), "set_id", "n_shingles", "n_combined", "n_rare", "signatures")
+
+    def read(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct sets with their signatures in a row, and the bucket and short hash of each."""
+        _, one = np.unique(table.column("set_id").to_numpy(), return_index=True)
+        table = table.take(pa.array(one))
+        values = table.column("signatures").combine_chunks().flatten().to_numpy().view(np.uint64)
+        return table, values, ((values >> np.uint64(32)) % np.uint64(parts)).astype(np.int64), (values & np.uint64((1 << 31) - 1)).astype(np.uint32)
+
+    def probe(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        _, _, buckets, short = read(table)
+        return dealt(key[0].as_py(), buckets, short << np.uint32(1), 1)
+
+    def entries(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
+        table, values, buckets, short = read(table)
+        found = np.flatnonzero(marked(answers, buckets, short, np.uint32))
+        counts = table.column("signatures").combine_chunks().value_lengths().to_numpy()
+        first = np.cumsum(counts) - counts
+        owner = np.searchsorted(first, found, "right") - 1
+        set_ids, sizes, combined, rare = (table.column(c).to_numpy()[owner] for c in ("set_id", "n_shingles", "n_combined", "n_rare"))
+        at = found - first[owner]
+        skipped = np.minimum(np.maximum(at - combined, 0), rare)
+        return pa.table({"signature": values[found].view(np.int64), "place": (skipped << 32) + sizes, "set_id": set_ids, "at": pa.array(at, pa.int32())})
+
+    answers = shared_values(sets.groupBy("_batch").applyInArrow(probe, VALUES_DDL), np.uint32, 1, 1)
+    found = sets.groupBy("_batch").cogroup(answers.groupBy("_batch")).applyInArrow(entries, "signature bigint, place bigint, set_id bigint, at int")
+    return found.select("signature", F.struct("place", "set_id", "at").alias("entry"))
+
+
 def _front(entry: str) -> tuple[F.Column, F.Column]:
     """Of an index entry, the shingles in front that its set shares with no other here, and the set's size."""
     place = F.col(f"{entry}.place")
@@ -294,9 +344,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         F.min(F.struct("doc_id", "text_id")).alias("sample"), F.first("sketch").alias("sketch"), F.first("outline").alias("outline"),
         F.first("n_shingles").alias("n"))
 
-    skipped = F.least(F.greatest(F.col("at") - F.col("n_combined"), F.lit(0)), "n_rare")
-    entries = full.select("set_id", "n_shingles", "n_combined", "n_rare", F.posexplode("signatures").alias("at", "signature")).select(
-        "signature", F.struct((F.shiftleft(skipped, 32) + F.col("n_shingles")).alias("place"), "set_id", "at").alias("entry"))
+    entries = save(_shared_entries(rows))
     hubs = entries.groupBy("signature").agg(F.min("entry").alias("hub"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
     shared = save(entries.join(hubs.drop("_n"), "signature").where("entry.set_id != hub.set_id").distinct())
     shared = save(_merged(shared))
