@@ -264,10 +264,6 @@ def paired_records_by_three(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- batch jobs ---------------------------------------------------------------------
 
 
-def _gbk_lines(spark: SparkSession, path: str, text: bool) -> DataFrame:
-    return read_job_lines(spark, path, text).withColumn("value", F.col("value").cast("binary"))
-
-
 def run_salary_levels(spark: SparkSession, input_path: str, output_path: str,
                       rejects_path: str | None = None, carry: bool = False,
                       on_malformed: str = "set_aside", text: bool = False) -> DataFrame:
@@ -275,11 +271,11 @@ def run_salary_levels(spark: SparkSession, input_path: str, output_path: str,
 
     Lines that the levels do not use are kept by ``write_rejects``.  With
     ``on_malformed="fail"`` a line with too few fields stops the job.  ``text``
-    reads GBK text files in place of a line table.
+    reads text files in place of a line table.
     """
     if on_malformed not in ("set_aside", "fail"):
         raise ValueError("on_malformed must be 'set_aside' or 'fail'")
-    lines = _gbk_lines(spark, input_path, text)
+    lines = read_job_lines(spark, input_path, text)
     unused = rejects(lines)
     if on_malformed == "fail":
         for short in unused.where("reason = 'too_few_fields'").limit(1).collect():
@@ -295,8 +291,8 @@ def run_salary_levels(spark: SparkSession, input_path: str, output_path: str,
 
 def run_paired_records(spark: SparkSession, input_path: str, output_path: str,
                        keep_partial: bool = False, text: bool = False) -> DataFrame:
-    """Job: write the paired records one per line, sorted by record text; ``text`` reads GBK text files."""
-    records = paired(_gbk_lines(spark, input_path, text), keep_partial)
+    """Job: write the paired records one per line, sorted by record text; ``text`` reads text files."""
+    records = paired(read_job_lines(spark, input_path, text), keep_partial)
     write_sorted_lines(records, F.col("record"), output_path, "record")
     return records
 

@@ -162,7 +162,7 @@ def line_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_word_count(spark: SparkSession, input_path: str, output_path: str,
                    keep_empty: bool = True, text: bool = False) -> DataFrame:
     """Job: count the words of a prose line table (of text files with ``text``); write ``word<TAB>n`` sorted by word."""
-    counts = word_counts(read_job_lines(spark, input_path, text, ordered=False), keep_empty)
+    counts = word_counts(read_job_lines(spark, input_path, text), keep_empty)
     write_sorted_lines(counts, key_value_line("word", "n"), output_path, "word")
     return counts
 

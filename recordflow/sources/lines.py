@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.text import decode_bytes
 from recordflow.operators.lineage import materialize
 from recordflow.session import enable_legacy_charsets
+from recordflow.sources.folders import load_text_folder
 
 # Byte span of one numbering chunk: lines of a file are numbered within
 # chunks of this many bytes, so one huge file is spread over many tasks.
@@ -63,18 +64,12 @@ def read_text_lines(spark: SparkSession, path: str, numbered: bool = False) -> D
     return _number_raw_lines(raw.select("*", "_metadata"))
 
 
-def read_job_lines(spark: SparkSession, path: str, text: bool = False, ordered: bool = True) -> DataFrame:
-    """The parquet line table at ``path`` or, with ``text``, the text files there as a line table.
+def read_job_lines(spark: SparkSession, path: str, text: bool = False) -> DataFrame:
+    """The parquet line table at ``path`` or, with ``text``, all text files in the folder there as a line table.
 
-    The number of a line in its file then stands in for its byte offset: headers
-    are at 0 and the order is kept.  Where neither matters (``ordered=False``)
-    any distinct number does, which saves writing all lines once.
+    Text files may be UTF-8 or GBK, each by itself; see :func:`load_text_folder`.
     """
-    if not text:
-        return spark.read.parquet(path)
-    if ordered:
-        return read_text_lines(spark, path, numbered=True).withColumnRenamed("line_no", "byte_offset")
-    return read_text_lines(spark, path).withColumn("byte_offset", F.monotonically_increasing_id())
+    return load_text_folder(spark, path).drop("encoding") if text else spark.read.parquet(path)
 
 
 def read_encoded_lines(spark: SparkSession, path: str, encoding: str = "GBK",
@@ -102,7 +97,9 @@ def skip_header(lines: DataFrame, offset: str = "byte_offset") -> DataFrame:
 
 def decode_line_table(lines: DataFrame, encoding: str = "GBK", value: str = "value",
                       out: str = "text") -> DataFrame:
-    """Add ``out``, the ``value`` bytes decoded with ``encoding`` (bad bytes as U+FFFD)."""
+    """Add ``out``, the ``value`` bytes decoded with ``encoding`` (bad bytes as U+FFFD); text stays as it is."""
+    if lines.schema[value].dataType.typeName() == "string":
+        return lines.withColumn(out, F.col(value))
     enable_legacy_charsets(lines.sparkSession)
     return lines.withColumn(out, decode_bytes(F.col(value), encoding))
 
