@@ -2,14 +2,14 @@
 
     python -m recordflow.cli word_count IN OUT [--drop-empty]
     python -m recordflow.cli traffic_totals IN OUT [--rejects PATH]
-    python -m recordflow.cli traffic_by_prefix IN OUT [--rejects PATH]
+    python -m recordflow.cli traffic_by_prefix IN OUT [--rejects PATH] [--route PREFIX=BUCKET ...] [--default BUCKET]
     python -m recordflow.cli salary_levels IN OUT [--rejects PATH] [--carry] [--fail]
-    python -m recordflow.cli paired_records IN OUT [--keep-partial]
+    python -m recordflow.cli paired_records IN OUT [--lines N] [--keep-partial]
     python -m recordflow.cli days_to_repair IN OUT [--rejects PATH] [--shards N]
     python -m recordflow.cli repair_ranking_snapshots IN OUT [--sentinel BRAND]
 
 IN is a parquet line table (file, byte_offset, value[, received_at]) or, with --text,
-a path of text files (GBK for salary_levels and paired_records).
+a folder of text files, each in UTF-8 or GBK.
 """
 
 from __future__ import annotations
@@ -18,9 +18,15 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from recordflow.operators.routing import DEFAULT_BUCKET
 from recordflow.plans import postings, service, traffic, words
 
 
+def _route(text: str) -> tuple[str, int]:
+    prefix, _, bucket = text.partition("=")
+    return prefix, int(bucket)
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="recordflow", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -36,6 +42,9 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--drop-empty", action="store_true")
     p.add_argument("--carry", action="store_true")
     p.add_argument("--keep-partial", action="store_true")
+    p.add_argument("--lines", type=int, default=2, help="lines that make a record")
+    p.add_argument("--route", action="append", type=_route, metavar="PREFIX=BUCKET", help="in place of the usual routes")
+    p.add_argument("--default", type=int, default=DEFAULT_BUCKET, help="bucket of phones without a route")
     p.add_argument("--shards", type=int, default=1)
     p.add_argument("--sentinel", default=service.DEFAULT_SENTINEL)
     return p
@@ -50,11 +59,12 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "traffic_totals":
         traffic.run_traffic_totals(spark, args.input, args.output, args.rejects, on_malformed, args.text)
     elif args.job == "traffic_by_prefix":
-        traffic.run_traffic_by_prefix(spark, args.input, args.output, args.rejects, on_malformed, text=args.text)
+        traffic.run_traffic_by_prefix(spark, args.input, args.output, args.rejects, on_malformed,
+                                      dict(args.route) if args.route else None, args.default, args.text)
     elif args.job == "salary_levels":
         postings.run_salary_levels(spark, args.input, args.output, args.rejects, args.carry, on_malformed, args.text)
     elif args.job == "paired_records":
-        postings.run_paired_records(spark, args.input, args.output, args.keep_partial, args.text)
+        postings.run_paired_records(spark, args.input, args.output, args.keep_partial, args.text, args.lines)
     elif args.job == "days_to_repair":
         service.run_days_to_repair(spark, args.input, args.output, shards=args.shards, rejects_path=args.rejects, text=args.text)
     else:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.operators.lineage import materialize
+from recordflow.operators.lineage import materialize, save
 from recordflow.sources.lines import CHUNK_BYTES
 
 
@@ -51,16 +51,17 @@ def carry_forward(df: DataFrame, value: str, out: str, by: str = "file",
 def ranked(df: DataFrame, *order: Column | str, out: str = "position") -> DataFrame:
     """Add the 0-based place of each row in the given order.
 
-    Rows are dealt to tasks by ranges of that order and numbered within each
-    range; the sizes of the ranges before give where its numbers start.
+    Rows are dealt to tasks by ranges of that order, sorted there and saved with
+    their place in the range; the sizes of the ranges before give where its numbers start.
     """
-    ranges = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ids = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
+    # An id has the number of its range above 33 bits for the place in it.
+    ranges = save(ids.select(*df.columns, F.shiftright("_id", 33).alias("_range"), F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_place")))
     sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
-    place = F.col("_start") + F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
     # one row per partition, whatever the input
-    return ranges.join(F.broadcast(starts), "_range").withColumn(out, place.cast("int")).drop("_range", "_start")
+    return ranges.join(F.broadcast(starts), "_range").select(*df.columns, (F.col("_start") + F.col("_place")).cast("int").alias(out))
 
 
 def top_with_ties(df: DataFrame, score: str, k: int, rank_col: str = "rank") -> DataFrame:
@@ -98,9 +99,7 @@ def ranking_snapshots(ranking: DataFrame, label: str, score: str, sentinel: str)
     output is produced by an equi-join, without range or cross joins.
     ``ranking`` has one row per label.
     """
-    numbered = materialize(ranked(ranking.select(label, score), label, out="_visit").withColumn(
-        "_visit", F.col("_visit") + 1
-    ))
+    numbered = ranked(ranking.select(label, score), label, out="_visit").withColumn("_visit", F.col("_visit") + 1)
     same_score = Window.partitionBy(score).orderBy("_visit")
     spans = numbered.withColumn("_until", F.lead("_visit").over(same_score))
     sentinel_row = spans.where(F.col(label) == F.lit(sentinel))

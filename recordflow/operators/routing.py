@@ -14,17 +14,10 @@ def route_by_prefix(key: Column | str, routes: dict[str, int] | None = None,
                     default: int = DEFAULT_BUCKET) -> Column:
     """Bucket number of ``key`` from its leading characters.
 
-    All prefixes in ``routes`` must have the same length; a key shorter than
-    that, or with an unknown prefix, goes to ``default``.
+    The longest prefix in ``routes`` that fits decides; a key that none fits
+    goes to ``default``, as do all keys without any routes.
     """
     routes = PHONE_PREFIX_ROUTES if routes is None else routes
-    lengths = {len(p) for p in routes}
-    if len(lengths) != 1:
-        raise ValueError("all route prefixes must have the same length")
-    width = lengths.pop()
     key = F.col(key) if isinstance(key, str) else key
-    prefix = F.substring(key, 1, width)
-    expr = None
-    for p, bucket in routes.items():
-        expr = (F.when if expr is None else expr.when)(prefix == F.lit(p), F.lit(bucket))
-    return expr.otherwise(F.lit(default)).cast("int")
+    fitting = [F.when(key.startswith(p), bucket) for p, bucket in sorted(routes.items(), key=lambda r: -len(r[0]))]
+    return F.coalesce(*fitting, F.lit(default)).cast("int")

@@ -172,15 +172,15 @@ def repeated_records(lines: DataFrame) -> DataFrame:
     return decoded.select("value", "text", "copies", "files")
 
 
-def paired(lines: DataFrame, keep_partial: bool = False) -> DataFrame:
-    """``file, record_no, record``: lines 2k and 2k+1 of each file joined into record k.
+def paired(lines: DataFrame, keep_partial: bool = False, n: int = 2) -> DataFrame:
+    """``file, record_no, record``: every ``n`` lines of each file joined into one record.
 
-    Each line is decoded on its own.  A file's unpaired last line is dropped,
-    or kept as a record of its own with ``keep_partial``.  Records never span
+    Each line is decoded on its own.  A file's last lines are dropped if there
+    are fewer, or kept as a record of their own with ``keep_partial``.  Records never span
     files, and however the input is split, each record is built once.
     """
     numbered = number_lines(decode_line_table(lines, "GBK").select("file", "byte_offset", "text"))
-    return group_lines(numbered, 2, "", keep_partial)
+    return group_lines(numbered, n, "", keep_partial)
 
 
 def joined_lines(lines: DataFrame, n: int) -> DataFrame:
@@ -290,9 +290,9 @@ def run_salary_levels(spark: SparkSession, input_path: str, output_path: str,
 
 
 def run_paired_records(spark: SparkSession, input_path: str, output_path: str,
-                       keep_partial: bool = False, text: bool = False) -> DataFrame:
-    """Job: write the paired records one per line, sorted by record text; ``text`` reads text files."""
-    records = paired(read_job_lines(spark, input_path, text), keep_partial)
+                       keep_partial: bool = False, text: bool = False, n: int = 2) -> DataFrame:
+    """Job: write records of ``n`` lines one per line, sorted by record text; ``text`` reads text files."""
+    records = paired(read_job_lines(spark, input_path, text), keep_partial, n)
     write_sorted_lines(records, F.col("record"), output_path, "record")
     return records
 

@@ -148,6 +148,25 @@ def day_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
+def survival_by_brand(lines: DataFrame) -> DataFrame:
+    """``brand, days, repairs, at_risk, unrepaired``: the share of appliances without a repair after each number of days.
+
+    Every order with two readable dates, in this sequence, is an appliance that
+    was repaired or, with another service type, last seen unrepaired after
+    ``days``.  ``at_risk`` had not been repaired before; ``unrepaired`` is the
+    product-limit estimate of Kaplan and Meier.  Orders are first counted per
+    brand and day, so a brand has no more rows than there are days.
+    """
+    repaired = F.col("service_type").contains(REPAIR_MARK)
+    seen = parse_orders(lines).where((F.col("n_fields") >= MIN_FIELDS) & (F.col("used_days") >= 0))
+    counts = seen.groupBy("brand", F.col("used_days").cast("int").alias("days")).agg(
+        F.count(F.when(repaired, 1)).alias("repairs"), F.count(F.lit(1)).alias("_seen"))
+    later = Window.partitionBy("brand").orderBy(F.col("days").desc())
+    until = Window.partitionBy("brand").orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    at_risk = counts.withColumn("at_risk", F.sum("_seen").over(later)).where("repairs > 0")
+    return at_risk.select("brand", "days", "repairs", "at_risk", F.product(1 - F.col("repairs") / F.col("at_risk")).over(until).alias("unrepaired"))
+
+
 def rejects(lines: DataFrame) -> DataFrame:
     """``file, byte_offset, reason`` for every non-header line the ranking does not use."""
     return parse_orders(lines).where(F.col("reason").isNotNull()).select(
@@ -227,6 +246,11 @@ def repair_days_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return day_quantiles(_orders(spark, tables_dir))
 
 
+def repair_survival_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each brand's appliances still without a repair, by days since installation."""
+    return survival_by_brand(_orders(spark, tables_dir))
+
+
 def service_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unused service lines with the first failed rule."""
     return rejects(_orders(spark, tables_dir))
@@ -265,7 +289,7 @@ def read_report(spark: SparkSession, folder: str) -> DataFrame:
     files = lines.groupBy("file").agg(F.count(F.lit(1)).alias("_n"))
     files = files.select("file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     return lines.join(files, "file").select(
-        F.regexp_extract("value", "^(.*) [^ ]*$", 1).alias("brand"),
+        F.regexp_extract("value", r"(?s)^(.*) [^ ]*\z", 1).alias("brand"),
         F.substring_index("value", " ", -1).cast("bigint").alias("avg_days"),
         (F.col("_before") + F.col("line_no")).cast("int").alias("position"), "file",
     )
@@ -400,6 +424,18 @@ SELECT brand, CAST(date_trunc('month', appointment) AS DATE) AS month, count(*)
        trunc(sum(used_days) / count(*))::BIGINT AS avg_days
 FROM used GROUP BY brand, month"""
 
+REPAIR_SURVIVAL_BY_BRAND_SQL = _SERVICE_SQL + """
+, counts AS (
+  SELECT brand, used_days AS days, count(*) AS seen,
+         count(*) FILTER (WHERE contains(service_type, '维修')) AS repairs
+  FROM classified WHERE n_fields >= 27 AND used_days >= 0 GROUP BY brand, used_days
+), risk AS (
+  SELECT *, sum(seen) OVER (PARTITION BY brand ORDER BY days DESC)::BIGINT AS at_risk FROM counts
+)
+SELECT brand, days, repairs, at_risk,
+       product(1 - repairs / at_risk) OVER (PARTITION BY brand ORDER BY days) AS unrepaired
+FROM risk WHERE repairs > 0"""
+
 REPEATED_SERVICE_RECORDS_SQL = """
 SELECT value, count(*) AS copies, count(DISTINCT file) AS files
 FROM service_lines WHERE byte_offset > 0 GROUP BY value HAVING count(*) >= 2"""

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from recordflow.plans import files, service, traffic, words
+from recordflow.plans import files, service, traffic, usage, words
 
 CASES = [
     (words.word_count, words.WORD_COUNT_SQL),
@@ -42,6 +42,10 @@ CASES = [
     (service.service_fields, service.SERVICE_FIELDS_SQL),
     (service.lenient_dates, service.LENIENT_DATES_SQL),
     (service.repeated_service_records, service.REPEATED_SERVICE_RECORDS_SQL),
+    (service.repair_survival_by_brand, service.REPAIR_SURVIVAL_BY_BRAND_SQL),
+    (usage.traffic_sessions, usage.TRAFFIC_SESSIONS_SQL),
+    (usage.traffic_quota_reached, usage.TRAFFIC_QUOTA_REACHED_SQL),
+    (usage.traffic_usage_spikes, usage.TRAFFIC_USAGE_SPIKES_SQL),
     (files.file_inventory, files.FILE_INVENTORY_SQL),
     (files.file_inventory_recursive, files.FILE_INVENTORY_RECURSIVE_SQL),
     (files.folder_sizes, files.FOLDER_SIZES_SQL),
