@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,16 +18,14 @@ def sum_by_key(df: DataFrame, key: str, value: str, out: str = "total") -> DataF
     return df.groupBy(key).agg(F.sum(F.col(value).cast("bigint")).alias(out))
 
 
-def merge_totals(partials: list[DataFrame], key: str, total: str = "total") -> DataFrame:
-    """Roll partial totals with the same schema into one total per key.
+def merge_totals(partials: list[DataFrame], key: str, *totals: str) -> DataFrame:
+    """Roll partial totals with the same schema into one row per key.
 
-    Partial totals have the schema of the input, so they can be merged again:
+    Partial totals have the schema of the result, so they can be merged again:
     merging per-batch totals equals aggregating all batches at once.
     """
-    stacked = partials[0]
-    for p in partials[1:]:
-        stacked = stacked.unionByName(p)
-    return stacked.groupBy(key).agg(F.sum(total).alias(total))
+    stacked = reduce(DataFrame.unionByName, partials)
+    return stacked.groupBy(key).agg(*(F.sum(t).alias(t) for t in totals or ("total",)))
 
 
 def int_div(a: Column, b: Column) -> Column:

@@ -27,7 +27,7 @@ from recordflow.functions.text import (
 )
 from recordflow.operators.aggregates import count_by_key, int_div, sum_by_key
 from recordflow.operators.graph import connected_components
-from recordflow.operators.lineage import materialize
+from recordflow.operators.lineage import materialize, save
 from recordflow.operators.ordering import top_with_ties
 from recordflow.operators.routing import DEFAULT_BUCKET, route_by_prefix
 from recordflow.sinks.text import key_value_line, write_buckets, write_rejects, write_sorted_lines
@@ -35,10 +35,10 @@ from recordflow.sources.lines import read_job_lines, read_table
 
 TRAFFIC_TABLE = "traffic_log"
 
-# Largest |milliseconds| whose microsecond timestamp still fits in 64 bits.
 #: Prefixes and buckets of a second set of carriers.
 ALTERNATIVE_ROUTES = {"133": 0, "166": 1, "188": 2, "144": 3}
 
+# Largest |milliseconds| whose microsecond timestamp still fits in 64 bits.
 _MAX_EPOCH_MS = 9_223_372_036_854_775
 
 
@@ -333,9 +333,10 @@ def device_groups(lines: DataFrame) -> DataFrame:
     phones = comp.where(F.col("node").startswith("p")).select(
         F.substring("node", 2, 1 << 30).alias("phone"), "component"
     )
-    groups = phones.groupBy("component").agg(
+    # Saved, so that both sides of the join have an exchange of their own and a large group can be split.
+    groups = save(phones.groupBy("component").agg(
         F.min("phone").alias("group_phone"), F.count(F.lit(1)).alias("group_size")
-    )
+    ))
     return phones.join(groups, "component").select("phone", "group_phone", "group_size")
 
 

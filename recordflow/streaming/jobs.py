@@ -16,10 +16,10 @@ quarantined lines) are written once per micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordflow.operators.aggregates import int_div
+from recordflow.operators.aggregates import int_div, merge_totals
 from recordflow.operators.routing import route_by_prefix
 from recordflow.plans import service as service_plan
 from recordflow.plans import traffic as traffic_plan
@@ -41,8 +41,9 @@ SERVICE_SCHEMA = "file string, byte_offset bigint, value string"
 
 TOTALS_SCHEMA = "phone string, total bigint"
 COUNTS_SCHEMA = "word string, n bigint"
-CONTRIB_SCHEMA = "file string, brand string, repairs bigint, days bigint, batch bigint"
+CONTRIB_SCHEMA = "file string, part string, brand string, repairs bigint, days bigint"
 DELIVERY_SCHEMA = "file string, batch bigint"
+DELIVERIES_SCHEMA = "file string, part string, begins boolean, modified timestamp, batch int"
 KEYS_SCHEMA = "file string, byte_offset bigint"
 WINDOWS_SCHEMA = "bucket int, window_start timestamp, window_end timestamp, lines bigint, total bigint"
 NEWEST_SCHEMA = "newest_ms bigint"
@@ -279,55 +280,53 @@ def run_repair_ranking_stream(spark: SparkSession, landing: str, state: str, che
                               max_files: int = 4) -> None:
     """Keep per-brand repair sums and counts current as service export files land.
 
-    Each export file contributes per brand the count and sum of its used
-    lines' days; a file delivered again replaces its earlier contribution, so
-    re-deliveries are idempotent.  Micro-batch ``N`` records its files
-    (``{state}/deliveries``) and contributions (``{state}/contributions``),
-    then upserts ``{state}/brands``:
+    A delivery of an export file begins with the file's first line, at byte
+    offset 0, and replaces all earlier ones, whether they came in the same
+    micro-batch or before it.  Landed files with later lines alone go on with the
+    delivery in their own folder or, without one there, with the last to begin before them.
+    So a large export may land in parts, over several micro-batches.
 
-        brands(N) = brands(N-1) + contributions(N) - earlier contributions of N's files
+    Micro-batch ``N`` logs what landed (``{state}/deliveries``) with its sums
+    per brand (``{state}/contributions``), then upserts ``{state}/brands``:
 
-    Only the batches that last delivered the arriving files are read back, so
-    a micro-batch costs work in proportion to its own files.
+        brands(N) = brands(N-1) + what the arriving files count now - what they counted before
+
+    Sums are only read from batches that had some of the arriving files.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.distinct()
-        used = service_plan.repairs(lines)
-        contrib = used.groupBy("file", "brand").agg(
-            F.count(F.lit(1)).alias("repairs"), F.sum("used_days").cast("bigint").alias("days")
-        ).withColumn("batch", F.lit(batch_id))
-        write_batch(contrib, f"{state}/contributions", batch_id)
-        arrived = lines.select("file").distinct().withColumn("batch", F.lit(batch_id))
-        write_batch(arrived, f"{state}/deliveries", batch_id)
-
-        committed = [v for v in completed_versions(spark, f"{state}/brands") if v < batch_id]
-        parts = [read_batch(spark, f"{state}/contributions", CONTRIB_SCHEMA, batch_id)
-                 .select("brand", "repairs", "days")]
-        if committed:
-            parts.append(read_latest(spark, f"{state}/brands", BRANDS_SCHEMA, before=batch_id))
-            now = read_batch(spark, f"{state}/deliveries", DELIVERY_SCHEMA, batch_id).select("file")
-            delivered = spark.read.schema(DELIVERY_SCHEMA).parquet(
-                *[f"{state}/deliveries/batch={b}" for b in committed]
-            )
-            last = delivered.join(now, "file").groupBy("file").agg(F.max("batch").alias("batch"))
-            # at most one earlier batch per arriving file: a short list
-            batches = sorted(r.batch for r in last.select("batch").distinct().collect())
-            if batches:
-                old = spark.read.schema(CONTRIB_SCHEMA).parquet(
-                    *[f"{state}/contributions/batch={b}" for b in batches]
-                ).join(last, ["file", "batch"])
-                parts.append(old.select(
-                    "brand", (-F.col("repairs")).alias("repairs"), (-F.col("days")).alias("days")
-                ))
-        stacked = parts[0]
-        for p in parts[1:]:
-            stacked = stacked.unionByName(p)
-        brands = stacked.groupBy("brand").agg(
-            F.sum("repairs").alias("repairs"), F.sum("days").alias("days")
-        ).where(F.col("repairs") != 0)
-        write_version(brands, f"{state}/brands", batch_id)
-
-    _run(_source(spark, landing, SERVICE_SCHEMA, max_files), handle, checkpoint)
+        lines = batch.select("file", "byte_offset", "value", "_metadata.file_path", "_metadata.file_modification_time").distinct()
+        landed = lines.groupBy("file", F.col("file_path").alias("part")).agg(
+            F.min(F.col("byte_offset")).alias("_first"), F.max("file_modification_time").alias("modified"))
+        write_batch(landed.select("file", "part", (F.col("_first") == 0).alias("begins"), "modified", F.lit(batch_id).alias("batch")),
+                    f"{state}/deliveries", batch_id)
+        used = service_plan.parse_orders(lines).where("reason is null")
+        write_batch(used.groupBy("file", F.col("file_path").alias("part"), "brand").agg(F.count(F.lit(1)).alias("repairs"), F.sum("used_days").cast("bigint").alias("days")),
+                    f"{state}/contributions", batch_id)
+
+        now = read_batch(spark, f"{state}/deliveries", DELIVERIES_SCHEMA, batch_id)
+        again = _batches_with_files(spark, state, now, batch_id)
+        parts = now
+        if again:
+            before = spark.read.schema(DELIVERIES_SCHEMA).parquet(*[f"{state}/deliveries/batch={b}" for b in again])
+            parts = before.join(now.select("file").distinct(), "file").unionByName(now)
+        sums = spark.read.schema(CONTRIB_SCHEMA).parquet(*[f"{state}/contributions/batch={b}" for b in [*again, batch_id]])
+        signed = _counted_parts(parts).withColumn("sign", F.lit(1)).unionByName(
+            _counted_parts(parts.where(F.col("batch") < batch_id)).withColumn("sign", F.lit(-1)))
+        changes = sums.join(signed, ["file", "part"]).select(
+            "brand", (F.col("repairs") * F.col("sign")).alias("repairs"), (F.col("days") * F.col("sign")).alias("days"))
+        brands = read_latest(spark, f"{state}/brands", BRANDS_SCHEMA, before=batch_id)
+        write_version(merge_totals([brands, changes], "brand", "repairs", "days").where("repairs != 0"), f"{state}/brands", batch_id)
+
+    _run(_source(spark, landing, SERVICE_SCHEMA, max_files).select("*", "_metadata"), handle, checkpoint)
+
+
+def _counted_parts(parts: DataFrame) -> DataFrame:
+    """``file, part`` of the landed files ``parts`` that belong to the last delivery of their export file."""
+    order = F.struct("batch", "modified", "part")
+    folder = F.regexp_extract("part", "^(.*)/", 1)
+    last = F.max(F.when(F.col("begins"), F.struct(order.alias("order"), folder.alias("folder")))).over(Window.partitionBy("file"))
+    goes_on = ~F.col("begins") & ((folder == F.col("last.folder")) | (order > F.col("last.order")))
+    return parts.withColumn("last", last).where(F.col("last").isNull() | (order == F.col("last.order")) | goes_on).select("file", "part")
 
 
 def repair_ranking_table(spark: SparkSession, state: str) -> DataFrame:

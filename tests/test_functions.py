@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.dates import lenient_date
 from recordflow.functions.text import parse_int32, split_fields, split_lines, word_tokens
+from recordflow.operators.routing import route_by_prefix
 
 
 def _eval(spark, values, expr_fn, schema="s string"):
@@ -56,3 +57,13 @@ def test_split_lines(spark):
     values = ["a\nb\n", "a\r\nb", "a\rb\r\n", "\n", "a\n\n", "x"]
     got = _eval(spark, values, split_lines)
     assert got == [["a", "b"], ["a", "b"], ["a", "b"], [""], ["a", ""], ["x"]]
+
+
+def test_longest_fitting_prefix_routes(spark):
+    phones = spark.createDataFrame([("1341",), ("1350",), ("134",), ("1",), ("",), (None,)], "p string")
+
+    def buckets(routes):
+        return [r[0] for r in phones.select(route_by_prefix("p", routes, 9)).collect()]
+
+    assert buckets({"13": 0, "134": 1, "1350": 2}) == [1, 2, 1, 9, 9, 9]
+    assert buckets({}) == [9] * 6

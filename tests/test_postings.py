@@ -121,3 +121,11 @@ def test_salary_job_output(spark, scratch):
     text = "".join(open(p, encoding="utf-8").read()
                    for p in sorted(glob.glob(os.path.join(out, "part-*"))))
     assert text == "3-5年  12\n3-5年  15\n10年以上  30\n"
+
+
+def test_records_of_three_lines(spark, scratch):
+    rows = [("a.csv", n * 10, bytes([97 + n])) for n in range(7)]
+    byte_lines(spark, rows).write.parquet(f"{scratch}/in")
+    for keep, want in ((False, ["abc", "def"]), (True, ["abc", "def", "g"])):
+        postings.run_paired_records(spark, f"{scratch}/in", f"{scratch}/out", keep_partial=keep, n=3)
+        assert [r.value for r in spark.read.text(f"{scratch}/out").collect()] == want

@@ -3,6 +3,7 @@ import os
 from conftest import line_table
 
 from recordflow.plans import service
+from recordflow.sinks.text import formatted_line, write_named_report
 
 HEADER = ",".join(f"h{i}" for i in range(27))
 
@@ -120,3 +121,10 @@ def test_monthly_and_quantiles(spark):
     assert monthly[("C", "2015-03-01")] == (1, 12)
     q = {r.brand: (r.p50, r.p90) for r in service.day_quantiles(df).collect()}
     assert q["D"][0] in (-4, -3) and q["B"] == (5, 5)
+
+
+def test_report_reads_back_any_brand(spark, scratch):
+    brands = ["a b", "x y", "x\u0085", "", " "]
+    report = spark.createDataFrame([(b, n) for n, b in enumerate(brands)], "brand string, avg_days bigint")
+    write_named_report(report, formatted_line("brand", "avg_days"), f"{scratch}/report", "avg_days", shards=2)
+    assert [r.brand for r in service.read_report(spark, f"{scratch}/report").orderBy("position").collect()] == brands

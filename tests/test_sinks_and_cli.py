@@ -42,3 +42,12 @@ def test_command_line_word_count(spark, scratch):
     out = os.path.join(scratch, "out")
     cli.main(["word_count", src, out, "--drop-empty"])
     assert _read_parts(out).decode() == "a\t2\nb\t1\n"
+
+
+def test_command_line_routes_and_record_length(spark, scratch):
+    src, out = f"{scratch}/log", f"{scratch}/out"
+    line_table(spark, [("a", 0, "1\t134\td\t1\t2\t200"), ("a", 20, "1\t139\td\t1\t2\t200"), ("a", 40, "1\t2\td\t1\t2\t200")]).write.parquet(src)
+    cli.main(["traffic_by_prefix", src, out, "--route", "13=5", "--route", "134=6", "--default", "7"])
+    assert sorted(n for n in os.listdir(out) if n.startswith("bucket")) == ["bucket=5", "bucket=6", "bucket=7"]
+    cli.main(["paired_records", src, f"{out}2", "--lines", "3"])
+    assert len(_read_parts(f"{out}2").splitlines()) == 1

@@ -1,11 +1,12 @@
 import datetime as dt
 import os
+import time
 
 from conftest import line_table
 
 from recordflow.plans import service, traffic, words
 from recordflow.streaming import jobs
-from recordflow.streaming.merge import merge_day, running_totals
+from recordflow.streaming.merge import merge_day, merge_days, running_totals
 
 T = dt.datetime(2026, 3, 2)
 
@@ -95,13 +96,51 @@ def test_merge_days_in_any_order_and_again(spark, scratch):
     store = os.path.join(scratch, "store")
     merge_day(log, "2026-03-03", store)
     # leftovers of an interrupted merge: a partial whose running version never committed
-    spark.createDataFrame([("13100000000", 999, 1)], "phone string, total bigint, lines bigint") \
-        .write.parquet(os.path.join(store, "partials", "day=2026-03-01", "v=1"))
+    spark.createDataFrame([("2026-03-03", 1, "13100000000", 999, 1)], "day string, version int, phone string, total bigint, lines bigint") \
+        .write.parquet(os.path.join(store, "partials", "version=1"))
     for day in ("2026-03-01", "2026-03-02", "2026-03-01", "2026-03-03"):
         merge_day(log, day, store)
     assert _same(running_totals(spark, store), traffic.phone_totals(log))
 
 
+def test_merge_all_days_at_once(spark, scratch):
+    log = _traffic_files(spark)
+    undated = line_table(spark, [("flow/x.log", 0, "1\t13400000001\td\t1\t2\t200", None)], True)
+    store = os.path.join(scratch, "store")
+    merge_day(log, "2026-03-02", store)
+    for _ in range(2):
+        merge_days(log.unionByName(undated), store)
+        assert _same(running_totals(spark, store), traffic.phone_totals(log.unionByName(undated)))
+    for _ in range(2):  # a day of which nothing is left
+        merge_day(log.where("file not like '%2026-03-02%'"), "2026-03-02", store)
+        assert _same(running_totals(spark, store), traffic.phone_totals(log.where("file not like '%2026-03-02%'").unionByName(undated)))
+
+
+def _orders(spark, brands, first=0):
+    """An export file with a header at offset 0 and an order of one day for each brand."""
+    values = ["header"] + [",".join(["S"] * 5 + ["15/1/1", "15/1/2"] + ["x"] * 6 + [b] + ["x"] * 12 + ["维修"]) for b in brands]
+    return line_table(spark, [("s/1.csv", n * 10, v) for n, v in enumerate(values) if n >= first])
+
+
+def test_repair_ranking_stream_takes_the_last_copy_and_joins_parts(spark, scratch):
+    landing, state, ckpt = (os.path.join(scratch, n) for n in ("landing", "state", "ckpt"))
+
+    def run():
+        jobs.run_repair_ranking_stream(spark, f"{landing}/*", state, ckpt)
+        return {r.brand: r.repairs for r in jobs.repair_ranking_table(spark, state).collect()}
+
+    _land(_orders(spark, "AAB").coalesce(1), landing, 0)
+    time.sleep(0.1)
+    _land(_orders(spark, "AC").coalesce(1), landing, 1)
+    assert run() == {"A": 1, "C": 1}  # a corrected copy in the same micro-batch
+    _land(_orders(spark, "ACDD", first=3).coalesce(1), landing, 2)
+    assert run() == {"A": 1, "C": 1, "D": 2}  # more lines of the same file
+    _orders(spark, "EEEE").repartitionByRange(3, "byte_offset").write.parquet(f"{landing}/wave3")
+    assert run() == {"E": 4}  # a new copy in several parts
+    _land(_orders(spark, "").coalesce(1), landing, 4)
+    assert run() == {}
+
+
 def test_windows_drop_records_behind_the_watermark(spark, scratch):
     base = 1772359200000  # 2026-03-01 10:00 UTC
     hour = 3_600_000
