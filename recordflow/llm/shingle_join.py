@@ -396,6 +396,7 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size of each document's set of 3-word runs, and the smallest id among the documents it links with."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     found = save(similar_groups(docs, size=3, percent=90))
-    smallest = found.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("_first"))
+    # Saved, so that both sides of the join have an exchange of their own and a large group can be split.
+    smallest = save(found.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("_first")))
     return found.join(smallest, "group", "left").select(
         "doc_id", "n_shingles", F.coalesce("_first", "doc_id").alias("component_id"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.operators.lineage import save
+
 RULES_SCHEMA = "host string, path string, verdict string"
 
 #: Host, path and verdict of the rules that `page_verdicts` applies.
@@ -133,7 +135,8 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", default: str
     fits = found.join(
         stored, F.substring("_digest", 1, PREFIX_DIGITS) == F.substring("_rule_digest", 1, PREFIX_DIGITS)
     ).where((F.col("_digest") == F.col("_rule_digest")) & F.startswith("path", "_rule_path"))
-    best = fits.groupBy("host", "path").agg(F.max("_found").alias("_found"))
+    # Saved, so that both sides of the join have an exchange of their own and a very common URL can be split.
+    best = save(fits.groupBy("host", "path").agg(F.max("_found").alias("_found")))
     return own.join(best, ["host", "path"], "left").select(
         *[own[c] for c in own.columns],
         F.col("_found.rule").alias("rule"),
