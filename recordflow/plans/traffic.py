@@ -34,6 +34,7 @@ from recordflow.sinks.text import key_value_line, write_buckets, write_rejects,
 from recordflow.sources.lines import read_job_lines, read_table
 
 TRAFFIC_TABLE = "traffic_log"
+HOST_FIELD = 4
 
 #: Prefixes and buckets of a second set of carriers.
 ALTERNATIVE_ROUTES = {"133": 0, "166": 1, "188": 2, "144": 3}
@@ -43,7 +44,7 @@ _MAX_EPOCH_MS = 9_223_372_036_854_775
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
-    """Parse every line: adds ``n_fields, phone, device, up, down, status, record_ms, reason, total``.
+    """Parse every line: adds ``n_fields, phone, device, host, up, down, status, record_ms, reason, total``.
 
     ``reason`` is null for a valid line, else ``too_few_fields`` (under three
     fields) or ``bad_amount`` (an amount that is not a 32-bit integer).
@@ -54,13 +55,14 @@ def parse_records(lines: DataFrame) -> DataFrame:
         "n_fields": F.size,
         "phone": lambda f: F.when(F.size(f) >= 3, F.get(f, 1)),
         "device": lambda f: F.when(F.size(f) >= 5, F.get(f, 2)),
+        "host": lambda f: F.get(f, HOST_FIELD),
         "_up_text": lambda f: F.when(F.size(f) >= 3, F.try_element_at(f, F.lit(-3))),
         "_down_text": lambda f: F.when(F.size(f) >= 3, F.try_element_at(f, F.lit(-2))),
         "status": lambda f: F.try_element_at(f, F.lit(-1)),
         "_time_text": lambda f: F.get(f, 0),
     })
     parsed = fields.select(
-        *lines.columns, "n_fields", "phone", "device",
+        *lines.columns, "n_fields", "phone", "device", "host",
         parse_int32("_up_text").alias("up"),
         parse_int32("_down_text").alias("down"),
         "status",

@@ -23,16 +23,22 @@ _MS_PER_DAY = 86_400_000
 _FIRST_MS, _LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
-def _records(lines: DataFrame) -> DataFrame:
+def has_date() -> F.Column:
+    """Whether ``record_ms`` is a time in the years 1 to 9999; false for null."""
+    return F.coalesce(F.col("record_ms").between(_FIRST_MS, _LAST_MS), F.lit(False))
+
+
+def timed_records(lines: DataFrame) -> DataFrame:
     """``phone, record_ms, total`` of valid lines whose time is in the years 1 to 9999."""
-    return valid_lines(lines, "phone", "record_ms", "total").where(F.col("record_ms").between(_FIRST_MS, _LAST_MS)).select("phone", "record_ms", "total")
+    return valid_lines(lines, "phone", "record_ms", "total").where(has_date()).select("phone", "record_ms", "total")
 
 
 def _chunk(chunk_ms: int) -> F.Column:
     return F.floor(F.col("record_ms") / chunk_ms)
 
 
-def _day() -> F.Column:
+def utc_day() -> F.Column:
+    """The UTC date of ``record_ms``."""
     return F.date_from_unix_date(F.floor(F.col("record_ms") / _MS_PER_DAY).cast("int"))
 
 
@@ -45,7 +51,7 @@ def sessions(lines: DataFrame, pause_ms: int = 30 * 60_000, chunk_ms: int = CHUN
     chunks fit into its time, however many records it has.
     """
     parts = ["phone", "_chunk", "_part"]
-    at_time = _records(lines).groupBy("phone", "record_ms").agg(F.count(F.lit(1)).alias("lines"), F.sum("total").alias("total"))
+    at_time = timed_records(lines).groupBy("phone", "record_ms").agg(F.count(F.lit(1)).alias("lines"), F.sum("total").alias("total"))
     within = Window.partitionBy("phone", "_chunk").orderBy("record_ms")
     begins = F.coalesce(F.col("record_ms") - F.lag("record_ms").over(within) > pause_ms, F.lit(True)).cast("int")
     marked = at_time.withColumn("_chunk", _chunk(chunk_ms)).withColumn("_begins", begins)
@@ -67,9 +73,9 @@ def quota_reached(lines: DataFrame, quota: int = 1_000_000, chunk_ms: int = CHUN
     time.  Amounts may be negative, so a sum can reach the quota and fall below it again.
     """
     month = ["phone", "month"]
-    at_time = _records(lines).groupBy("phone", "record_ms").agg(F.sum("total").alias("total"))
+    at_time = timed_records(lines).groupBy("phone", "record_ms").agg(F.sum("total").alias("total"))
     # A chunk belongs to one month, as borders of months cut it.
-    at_time = save(at_time.select("*", F.trunc(_day(), "month").alias("month"), _chunk(chunk_ms).alias("_chunk")))
+    at_time = save(at_time.select("*", F.trunc(utc_day(), "month").alias("month"), _chunk(chunk_ms).alias("_chunk")))
     chunks = at_time.groupBy(*month, "_chunk").agg(F.sum("total").alias("_sum"))
     earlier = Window.partitionBy(*month).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     before = save(chunks.select(*month, "_chunk", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before")))
@@ -85,7 +91,7 @@ def usage_spikes(lines: DataFrame, factor: int = 10, days: int = 7) -> DataFrame
     Days are those of the records' own times (UTC); days without lines add
     nothing to ``before``, the sum over the days before, which must be above 0.
     """
-    daily = _records(lines).groupBy("phone", _day().alias("day")).agg(F.sum("total").alias("total"))
+    daily = timed_records(lines).groupBy("phone", utc_day().alias("day")).agg(F.sum("total").alias("total"))
     week = Window.partitionBy("phone").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
     found = daily.withColumn("before", F.sum("total").over(week))
     return found.where((F.col("before") > 0) & (F.col("total") * days >= F.col("before") * factor))
@@ -111,12 +117,12 @@ def traffic_usage_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- the same queries as DuckDB SQL over the traffic_log table, used by the tests ----
 
-_RECORDS_SQL = _VALID_TRAFFIC_SQL + f"""
+TIMED_RECORDS_SQL = _VALID_TRAFFIC_SQL + f"""
 , records AS (
   SELECT phone, record_ms, total, day FROM timed WHERE record_ms BETWEEN {_FIRST_MS} AND {_LAST_MS}
 )"""
 
-TRAFFIC_SESSIONS_SQL = _RECORDS_SQL + """
+TRAFFIC_SESSIONS_SQL = TIMED_RECORDS_SQL + """
 , marked AS (
   SELECT *, coalesce(record_ms - lag(record_ms) OVER w > 1800000, true)::INTEGER AS begins
   FROM records WINDOW w AS (PARTITION BY phone ORDER BY record_ms)
@@ -127,7 +133,7 @@ SELECT phone, epoch_ms(min(record_ms)) AS session_start, epoch_ms(max(record_ms)
        count(*) AS lines, sum(total)::BIGINT AS total
 FROM numbered GROUP BY phone, session"""
 
-TRAFFIC_QUOTA_REACHED_SQL = _RECORDS_SQL + """
+TRAFFIC_QUOTA_REACHED_SQL = TIMED_RECORDS_SQL + """
 , running AS (
   SELECT phone, CAST(date_trunc('month', day) AS DATE) AS month, record_ms,
          sum(total) OVER (PARTITION BY phone, date_trunc('month', day) ORDER BY record_ms)::BIGINT AS used
@@ -136,7 +142,7 @@ TRAFFIC_QUOTA_REACHED_SQL = _RECORDS_SQL + """
 SELECT phone, month, epoch_ms(min(record_ms)) AS reached_at, arg_min(used, record_ms) AS used
 FROM running WHERE used >= 1000000 GROUP BY phone, month"""
 
-TRAFFIC_USAGE_SPIKES_SQL = _RECORDS_SQL + """
+TRAFFIC_USAGE_SPIKES_SQL = TIMED_RECORDS_SQL + """
 , daily AS (SELECT phone, day, sum(total)::BIGINT AS total FROM records GROUP BY phone, day),
 joined AS (
   SELECT a.phone, a.day, a.total, sum(b.total)::BIGINT AS before

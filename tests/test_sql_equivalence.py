@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from recordflow.plans import files, service, traffic, usage, words
+from recordflow.plans import audience, billing, files, service, traffic, usage, words
 
 CASES = [
     (words.word_count, words.WORD_COUNT_SQL),
@@ -46,6 +46,8 @@ CASES = [
     (usage.traffic_sessions, usage.TRAFFIC_SESSIONS_SQL),
     (usage.traffic_quota_reached, usage.TRAFFIC_QUOTA_REACHED_SQL),
     (usage.traffic_usage_spikes, usage.TRAFFIC_USAGE_SPIKES_SQL),
+    (billing.traffic_charges, billing.TRAFFIC_CHARGES_SQL),
+    (audience.traffic_shared_audience, audience.TRAFFIC_SHARED_AUDIENCE_SQL),
     (files.file_inventory, files.FILE_INVENTORY_SQL),
     (files.file_inventory_recursive, files.FILE_INVENTORY_RECURSIVE_SQL),
     (files.folder_sizes, files.FOLDER_SIZES_SQL),
@@ -56,7 +58,7 @@ def _norm(v):
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
-        return int(v)
+        return int(v) if v == int(v) else v
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
     return v
