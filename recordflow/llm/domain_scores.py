@@ -10,6 +10,10 @@ once, in batches of a few MB.  Each batch sends its distinct words and pairs,
 with their counts in it, to buckets by ranges of their hashes; a bucket adds up
 what all batches sent and answers each with the sums of its own.  So no process
 holds a whole model, and a word that every text has is one number per batch.
+With many buckets, a batch deals to a few wide ranges of hashes instead.  In each
+range, some batches are added up and dealt on together, until ranges are as
+narrow as buckets; answers come back the same way.  So the rows that a batch
+sends don't become more as the corpus grows.
 
 Counts of the background are scaled to the size of the target, so that smoothing
 treats both alike.  Before a document is scored, the counts of its own text are
@@ -27,9 +31,12 @@ from pyspark.sql import functions as F
 
 from recordflow.llm.value_buckets import pack_sorted, unpack_sorted
 from recordflow.llm.word_hashes import hashed_words, mixed
+from recordflow.operators.lineage import save
 
 #: Bytes of text in a batch, and behind the counts of a bucket.
 BATCH_BYTES, BUCKET_BYTES = 4 << 20, 16 << 20
+#: Ranges of hashes that a batch deals its keys to at most.
+MAX_RANGES = 256
 #: Occurrences that the word's own frequency counts for in a pair's.
 SMOOTHING = 10.0
 
@@ -102,21 +109,80 @@ class _Batch:
         return counts[same]
 
 
-def _add_up(table: pa.Table) -> pa.Table:
-    """Answers each batch of a bucket with the sums of its keys over all batches, and with the bucket's sizes.
+class _Ranges:
+    """Ranges of hashes, in ``levels`` steps from all hashes to buckets, each of which cuts a range into ``width``."""
 
-    Sizes are the bucket's distinct words and, for each sum, how often they occur.
-    """
+    def __init__(self, buckets: int, most: int):
+        self.levels = next(n for n in range(1, 65) if most ** n >= buckets)
+        self.width = next(n for n in range(1, most + 1) if n ** self.levels >= buckets)
+
+    def _ends(self, keys: np.ndarray, level: int, first: int) -> np.ndarray:
+        """Where the keys of each range from number ``first`` on begin, with a last end."""
+        count = self.width ** level
+        lowest = np.array([((first + n) << 64) // count for n in range(self.width)], np.uint64)
+        return np.append(np.searchsorted(keys, lowest), len(keys))
+
+    def deal(self, keys: np.ndarray, counts: np.ndarray, batch: int, level: int = 1, first: int = 0) -> pa.Table:
+        """One row for each range, also for empty ones, which are to be told the sizes."""
+        ends = self._ends(keys, level, first)
+        parts = [slice(a, b) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        return pa.table([first + np.arange(self.width), np.full(self.width, batch), pa.array([pack_sorted(keys[p]) for p in parts], pa.binary()),
+                         pa.array([_pack_counts(counts[:, p]) for p in parts], pa.binary())], schema=_COUNTS)
+
+    def collect(self, keys: np.ndarray, answers: pa.Table, level: int = 1, first: int = 0) -> tuple[np.ndarray, list[int]]:
+        """The sums of the keys that were dealt, and the sizes of all these ranges together."""
+        answers = answers.sort_by("_bucket")
+        sums = np.concatenate([_unpack_counts(data, _SUMS * n).reshape(_SUMS, -1) for data, n in zip(
+            answers.column("counts").to_pylist(), np.diff(self._ends(keys, level, first)).tolist(), strict=True)], axis=1)
+        return sums, np.sum(answers.column("sizes").to_pylist(), axis=0).tolist()
+
+
+def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys of all rows in order, their sums, and where among them each row's keys are."""
     own = [unpack_sorted(keys, np.uint64) for keys in table.column("keys").to_pylist()]
     counts = [_unpack_counts(data, _SUMS * len(keys)).reshape(_SUMS, -1)
               for data, keys in zip(table.column("counts").to_pylist(), own, strict=True)]
     keys, places = np.unique(np.concatenate(own), return_inverse=True)
     sums = np.stack([np.bincount(places, c, len(keys)).astype(np.int64) for c in np.concatenate(counts, axis=1)])
+    return keys, sums, np.split(places, np.cumsum([len(k) for k in own])[:-1])
+
+
+def _answers(table: pa.Table, sums: np.ndarray, places: list[np.ndarray], sizes: list[int]) -> pa.Table:
+    """For each row the sums of its keys, and the sizes."""
+    return pa.table([table.column("_bucket"), table.column("_batch"), pa.array([_pack_counts(sums[:, part]) for part in places], pa.binary()),
+                     pa.array([sizes] * len(places), pa.list_(pa.int64()))], schema=_ANSWERS)
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """Answers each batch of a bucket with the sums of its keys over all batches, and with the bucket's sizes.
+
+    Sizes are the bucket's distinct words and, for each sum, how often they occur.
+    """
+    keys, sums, places = _merged(table)
     words = (keys & _KIND) == _WORD
-    sizes = [int(words.sum()), *sums[:, words].sum(axis=1).tolist()]
-    answers = [_pack_counts(sums[:, part]) for part in np.split(places, np.cumsum([len(k) for k in own])[:-1])]
-    return pa.table([table.column("_bucket"), table.column("_batch"), pa.array(answers, pa.binary()),
-                     pa.array([sizes] * len(own), pa.list_(pa.int64()))], schema=_ANSWERS)
+    return _answers(table, sums, places, [int(words.sum()), *sums[:, words].sum(axis=1).tolist()])
+
+
+def _summed(counts: DataFrame, ranges: _Ranges, level: int = 1) -> DataFrame:
+    """The answers to all rows that were dealt to ranges of this level."""
+    if level == ranges.levels:
+        return counts.groupBy("_bucket").applyInArrow(_add_up, _ANSWERS_DDL)
+
+    def deal_on(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        keys, sums, _ = _merged(table)
+        return ranges.deal(keys, sums, key[1].as_py(), level + 1, key[0].as_py() * ranges.width)
+
+    def answer(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, _, places = _merged(table)
+        sums, sizes = ranges.collect(keys, answers, level + 1, key[0].as_py() * ranges.width)
+        return _answers(table, sums, places, sizes)
+
+    # As many batches go on together as a range is cut into, so what a task holds stays the same.
+    counts = save(counts)
+    group = F.floor(F.col("_batch") / ranges.width).alias("_group")
+    answers = _summed(counts.groupBy("_bucket", group).applyInArrow(deal_on, _COUNTS_DDL), ranges, level + 1)
+    dealt_from = answers.groupBy(F.floor(F.col("_bucket") / ranges.width).alias("_from"), F.col("_batch").alias("_group"))
+    return counts.groupBy("_bucket", group).cogroup(dealt_from).applyInArrow(answer, _ANSWERS_DDL)
 
 
 def _losses(word: np.ndarray, before: np.ndarray, pair: np.ndarray, total: np.ndarray, vocabulary: int) -> np.ndarray:
@@ -155,7 +221,7 @@ def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     uniform.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    batches, buckets = total // BATCH_BYTES + 1, total // BUCKET_BYTES + 1
+    batches, ranges = total // BATCH_BYTES + 1, _Ranges(total // BUCKET_BYTES + 1, MAX_RANGES)
     place = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
     # The target's ids go to the batches of their documents, as rows of their own.
     wanted = target.select(F.col("doc_id").cast("bigint")).where("doc_id is not null").distinct()
@@ -163,19 +229,9 @@ def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
         wanted.select("doc_id", F.lit(None).cast("string").alias("text"), F.lit(True).alias("_marks")))
     batched = rows.withColumn("_batch", F.pmod(place, F.lit(batches)))
 
-    def cuts(keys: np.ndarray) -> np.ndarray:
-        """Where each bucket's keys begin, with a last end."""
-        lowest = np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)
-        return np.append(np.searchsorted(keys, lowest), len(keys))
-
     def count(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         batch = _Batch(table)
-        if not len(batch.keys):
-            return _COUNTS.empty_table()
-        counts, ends = batch.counts(), cuts(batch.keys)
-        parts = [slice(a, b) for a, b in zip(ends[:-1], ends[1:], strict=True)]  # also empty ones, to be told the sizes
-        return pa.table([np.arange(buckets), np.full(buckets, key[0].as_py()), pa.array([pack_sorted(batch.keys[p]) for p in parts], pa.binary()),
-                         pa.array([_pack_counts(counts[:, p]) for p in parts], pa.binary())], schema=_COUNTS)
+        return ranges.deal(batch.keys, batch.counts(), key[0].as_py()) if len(batch.keys) else _COUNTS.empty_table()
 
     def score(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table):
@@ -183,15 +239,12 @@ def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
         batch = _Batch(table)
         means, none = np.zeros((2, len(batch.sizes))), batch.sizes == 0
         if len(batch.keys):
-            answers = answers.sort_by("_bucket")
-            sums = np.concatenate([_unpack_counts(data, _SUMS * n).reshape(_SUMS, -1) for data, n in zip(
-                answers.column("counts").to_pylist(), np.diff(cuts(batch.keys)).tolist(), strict=True)], axis=1)
-            vocabulary, *totals = np.sum(answers.column("sizes").to_pylist(), axis=0).tolist()
+            sums, (vocabulary, *totals) = ranges.collect(batch.keys, answers)
             means = _mean_losses(batch, sums, np.array(totals), vocabulary)
         return pa.table([batch.doc_ids, batch.sizes, pa.array(means[0], mask=none), pa.array(means[1], mask=none),
                          pa.array(means[0] - means[1], mask=none)], schema=_SCORES)
 
-    sums = batched.groupBy("_batch").applyInArrow(count, _COUNTS_DDL).groupBy("_bucket").applyInArrow(_add_up, _ANSWERS_DDL)
+    sums = _summed(batched.groupBy("_batch").applyInArrow(count, _COUNTS_DDL), ranges)
     return batched.groupBy("_batch").cogroup(sums.groupBy("_batch")).applyInArrow(score, _SCORES_DDL)
 
 

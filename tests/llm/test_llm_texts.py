@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from recordflow.llm import domain_scores
 from recordflow.llm.domain_scores import score_documents
 from recordflow.llm.language_id import UNDETERMINED, identify, train
 from recordflow.llm.packing import pack_documents
@@ -19,6 +20,7 @@ from recordflow.llm.repeats import remove_repeats
 from recordflow.llm.shingle_join import keep_one_of_each_group, similar_groups
 from recordflow.llm.token_files import TokenFile, read_tokens, write_file, write_tokens
 from recordflow.llm.token_ids import TextEncoder
+from recordflow.operators.lineage import save
 
 SCHEMA = "doc_id bigint, text string, lang string, n_words string"
 
@@ -238,6 +240,32 @@ def test_scores_take_off_all_copies_of_a_text(spark):
         assert r.background_loss == pytest.approx(loss(words[r.doc_id], total, total / sum(map(len, everything)), everything))
 
 
+def test_rows_of_word_counts_grow_with_the_texts(spark, monkeypatch):
+    """Scores don't depend on how hashes are cut into ranges, and a batch always deals to a few of them."""
+    rng = random.Random(8)
+    texts = [(n, " ".join(rng.choices(_words(rng, 300, "ab"[n % 2]), k=60))) for n in range(240)]
+    docs, target = (spark.createDataFrame(rows, ddl) for rows, ddl in ((texts, "doc_id bigint, text string"), ([(n,) for n in range(0, 90, 3)], "doc_id bigint")))
+    want = sorted(map(tuple, score_documents(docs, target).collect()))
+    sent = []
+
+    def counted(df):
+        saved = save(df)
+        sent.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(domain_scores, "save", counted)
+    monkeypatch.setattr(domain_scores, "MAX_RANGES", 3)
+    monkeypatch.setattr(domain_scores, "BATCH_BYTES", 2000)
+    size = sum(len(text) for _, text in texts)
+    for levels in (1, 2, 3):
+        sent.clear()
+        monkeypatch.setattr(domain_scores, "BUCKET_BYTES", size // 3 ** levels + 1)
+        got = sorted(map(tuple, score_documents(docs, target).collect()))
+        assert len(sent) == levels - 1 and all(rows <= 3 * (size // 2000 + 1 + 3 * 3) for rows in sent)
+        assert [r[:2] for r in got] == [r[:2] for r in want]
+        assert np.allclose(np.array([r[2:] for r in got], float), np.array([r[2:] for r in want], float))
+
+
 def test_empty_tables_give_empty_results(spark, tokenizer, tmp_path):
     none = spark.createDataFrame([], SCHEMA)
     assert similar_groups(none).isEmpty()
