@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Vectors of a block, about.
-BLOCK_ROWS = 512
+#: Vectors of a block, about.  Each block is sent once for every other one, so larger ones are copied less often.
+BLOCK_ROWS = 2048
+#: Vectors of a block that are compared with another block at once.
+SLICE_ROWS = 512
 
 BLOCKS_DDL = "part string, block bigint, ids binary, weights binary, vectors binary"
 
@@ -20,20 +24,29 @@ def is_finite(vector: str) -> Column:
     return F.coalesce(~odd, F.lit(False))
 
 
+def block_counts(rows: DataFrame) -> DataFrame:
+    """``part, _blocks``: how many blocks the rows of each part are dealt to."""
+    return rows.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("_blocks"))
+
+
+def slices(count: int) -> Iterator[slice]:
+    """Parts of a block of ``count`` vectors, one after another."""
+    return (slice(at, at + SLICE_ROWS) for at in range(0, count, SLICE_ROWS))
+
+
 def blocks(rows: DataFrame) -> DataFrame:
     """Packs ``rows(part, id, weight, vector)`` into one row per block, numbered from 0 in each part.
 
     A part's vectors have equal lengths; a large part has as many blocks as its size asks for.
     """
-    counts = rows.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("_blocks"))
 
     def pack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        vectors = np.array(table.column("vector").to_pylist(), np.float64)
+        vectors = table.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64)
         ids, weights = (table.column(c).to_numpy().astype("<i8").tobytes() for c in ("id", "weight"))
         return pa.table({"part": [key[0]], "block": [key[1]], "ids": [ids], "weights": [weights],
                          "vectors": [vectors.tobytes()]})
 
-    numbered = rows.join(counts, "part").withColumn("block", F.pmod(F.xxhash64("id"), "_blocks")).drop("_blocks")
+    numbered = rows.join(block_counts(rows), "part").withColumn("block", F.pmod(F.xxhash64("id"), "_blocks")).drop("_blocks")
     return numbered.groupBy("part", "block").applyInArrow(pack, BLOCKS_DDL)
 
 

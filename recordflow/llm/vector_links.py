@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm.vector_blocks import blocks, is_finite, read_block
+from recordflow.llm.vector_blocks import blocks, is_finite, read_block, slices
 from recordflow.operators.graph import connected_components
 from recordflow.operators.lineage import save
 
@@ -104,7 +104,8 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         held = sorted(table.to_pylist(), key=lambda r: r["block"])
         (ids, weights, x), (other_ids, other_weights, y) = read_block(held[0]), read_block(held[-1])
-        i, j = close_pairs(x, y, axes[x.shape[1]], least)
+        found = [(part.start + i, j) for part in slices(len(x)) for i, j in [close_pairs(x[part], y, axes[x.shape[1]], least)]]
+        i, j = (np.concatenate(side) for side in zip(*found, strict=True))
         if len(held) == 1:
             i, j = i[i != j], j[i != j]
             links = np.bincount(i, weights[j], len(ids))

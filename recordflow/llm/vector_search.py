@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordflow.llm.vector_blocks import blocks, is_finite, read_block
+from recordflow.llm.vector_blocks import block_counts, blocks, is_finite, read_block, slices
 
 #: Up to here double precision holds every whole number.
 _EXACT = 2.0 ** 53
@@ -61,7 +61,7 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 2
         F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("_asks"),
     )
-    asked, offered = blocks(rows.where("_asks").drop("_asks")), blocks(rows.drop("_asks"))
+    asked, offered = rows.where("_asks").drop("_asks"), rows.drop("_asks")
 
     def search(key: tuple[pa.Scalar, ...], asked: pa.Table, offered: pa.Table) -> pa.Table:
         found = {"query_id": [], "vec_id": [], "score": []}
@@ -69,20 +69,20 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 2
             (query_ids, _, q), (ids, _, c) = read_block(asked.to_pylist()[0]), read_block(offered.to_pylist()[0])
             order = np.argsort(ids)
             ids, c = ids[order], c[order]
-            scores, alive = best_candidates(q, c, k, query_ids[:, None] == ids[None, :])
-            first = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            for query, row, best in zip(query_ids.tolist(), scores, first, strict=True):
-                best = [n for n in best if row[n] != -np.inf]
-                found["query_id"] += [query] * len(best)
-                found["vec_id"] += ids[alive[best]].tolist()
-                found["score"] += [int(row[n]) for n in best]
+            for part in slices(len(q)):
+                scores, alive = best_candidates(q[part], c, k, query_ids[part, None] == ids[None, :])
+                first = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+                for query, row, best in zip(query_ids[part].tolist(), scores, first, strict=True):
+                    best = [n for n in best if row[n] != -np.inf]
+                    found["query_id"] += [query] * len(best)
+                    found["vec_id"] += ids[alive[best]].tolist()
+                    found["score"] += [int(row[n]) for n in best]
         return pa.table({name: pa.array(values, pa.int64()) for name, values in found.items()})
 
     def paired(own: DataFrame, name: str, other: DataFrame, other_name: str) -> DataFrame:
-        """Each block once for every block of the other side."""
-        counts = other.groupBy("part").agg(F.max("block").alias("_last"))
-        return own.join(counts, "part").withColumnRenamed("block", name).withColumn(
-            other_name, F.explode(F.sequence(F.lit(0), F.col("_last")))).drop("_last")
+        """The blocks of rows, each once for every block of the other side."""
+        return blocks(own).join(block_counts(other), "part").withColumnRenamed("block", name).withColumn(
+            other_name, F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).drop("_blocks")
 
     keys = ("part", "_asked", "_offered")
     left, right = paired(asked, "_asked", offered, "_offered"), paired(offered, "_offered", asked, "_asked")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from recordflow.llm import vector_blocks
 from recordflow.llm.mixing import mix_sources, source_targets
 from recordflow.llm.url_filter import PAGE_RULES, PAGE_VERDICTS_SQL, RULES_SCHEMA, judge_urls, page_verdicts
 from recordflow.llm.vector_links import linked_vectors
@@ -92,7 +93,11 @@ def _sound(v):
     return bool(v) and all(x is not None and np.isfinite(x) for x in v)
 
 
-def test_links_equal_those_of_all_pairs(spark, vectors):
+@pytest.mark.parametrize(("block", "one_label"), [(200, False), (2048, True)])
+def test_links_equal_those_of_all_pairs(spark, vectors, monkeypatch, block, one_label):
+    """Over several blocks of a label, and over several slices of one block."""
+    monkeypatch.setattr(vector_blocks, "BLOCK_ROWS", block)
+    vectors = [(n, 1 if one_label else label, v) for n, label, v in vectors]
     links, root = Counter(), {r[0]: r[0] for r in vectors}
 
     def find(n):
@@ -100,7 +105,7 @@ def test_links_equal_those_of_all_pairs(spark, vectors):
             n = root[n]
         return n
 
-    for label in (0, 1, 2):
+    for label in {r[1] for r in vectors} - {None}:
         own = [r for r in vectors if r[1] == label and _sound(r[2]) and len(r[2]) == 16 and any(r[2])]
         x = np.array([r[2] for r in own])
         x /= np.linalg.norm(x, axis=1, keepdims=True)
@@ -114,7 +119,9 @@ def test_links_equal_those_of_all_pairs(spark, vectors):
     assert linked_vectors(spark.createDataFrame([], "vec_id bigint, label int, embedding array<float>")).isEmpty()
 
 
-def test_matches_equal_those_of_a_full_search(spark, vectors):
+@pytest.mark.parametrize("block", [200, 2048])
+def test_matches_equal_those_of_a_full_search(spark, vectors, monkeypatch, block):
+    monkeypatch.setattr(vector_blocks, "BLOCK_ROWS", block)
     own = {r[0]: [int(np.floor(256 * x)) for x in np.float32(r[2]).astype(float)] for r in vectors if _sound(r[2])}
     want = []
     for query in (n for n in own if n % 50 == 0):
