@@ -3,12 +3,13 @@
 A tariff applies to all phones that begin with its prefix, from its first day on
 until a later one for the same prefix.  Records are summed per phone and day
 before anything is priced, so a phone with a large share of all records has one
-row for each day, and only different phones are matched with prefixes.
+row for each day, and only different phones are matched with prefixes.  Prices are
+looked up by prefix and day, so a prefix may have any number of tariffs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.operators.lineage import save
@@ -20,17 +21,29 @@ from recordflow.sources.lines import read_job_lines, read_table
 TARIFF_TABLE = "tariffs"
 
 
-def phone_tariffs(phones: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """``phone, tariff``: every tariff whose prefix begins the phone, whatever its first day.
+def longest_prefixes(daily: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Adds ``prefix`` to ``phone, day, ...``: the longest one that begins the phone and has a tariff by then, else null.
 
-    ``tariff`` is ``(size, valid_from, tariff_id, price_per_mb)``; of those that
-    are valid on a day, the greatest applies.
+    A phone is matched with each of its prefixes once, however many tariffs these have.
     """
-    longest = F.least(F.length("phone"), tariffs.select(F.max(F.length("prefix"))).scalar())
-    sizes = F.when(longest.isNotNull(), F.sequence(F.lit(0), longest))
-    prefixes = phones.select("phone", F.explode(sizes).alias("_size")).withColumn("prefix", F.substring("phone", F.lit(1), F.col("_size")))
-    tariff = F.struct(F.length("prefix").alias("size"), "valid_from", "tariff_id", "price_per_mb").alias("tariff")
-    return prefixes.join(tariffs.select("prefix", tariff), "prefix").select("phone", "tariff")
+    first = save(tariffs.groupBy("prefix").agg(F.min("valid_from").alias("_since")))
+    sizes = first.select(F.collect_set(F.length("prefix"))).scalar()
+    begins = daily.select("phone").distinct().select("phone", F.explode(sizes).alias("_size")).where(F.col("_size") <= F.length("phone"))
+    known = begins.withColumn("prefix", F.substring("phone", F.lit(1), F.col("_size"))).join(first, "prefix").groupBy("phone").agg(
+        F.collect_list(F.struct("_size", "_since")).alias("_known"))
+    longest = F.array_max(F.filter("_known", lambda prefix: prefix["_since"] <= F.col("day")))["_size"]
+    return daily.join(known, "phone", "left").withColumn("prefix", F.substring("phone", F.lit(1), longest)).drop("_known")
+
+
+def prefix_prices(days: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """``prefix, day, price`` for each different ``prefix, day``: the price of the prefix's latest tariff by then.
+
+    Tariffs and days are put in order together, so a prefix has no more rows than there are dates.
+    """
+    begun = tariffs.select("prefix", F.col("valid_from").alias("day"), F.struct("tariff_id", "price_per_mb").alias("_tariff"))
+    dates = days.select("prefix", "day").distinct().unionByName(begun, allowMissingColumns=True)
+    latest = F.last("_tariff", ignorenulls=True).over(Window.partitionBy("prefix").orderBy("day"))
+    return dates.groupBy("prefix", "day").agg(F.max("_tariff").alias("_tariff")).select("prefix", "day", latest["price_per_mb"].alias("price"))
 
 
 def charges(lines: DataFrame, tariffs: DataFrame) -> DataFrame:
@@ -42,9 +55,8 @@ def charges(lines: DataFrame, tariffs: DataFrame) -> DataFrame:
     exact until it is rounded, once, to hundredths, halves away from zero.
     """
     daily = save(timed_records(lines).groupBy("phone", utc_day().alias("day")).agg(F.sum("total").alias("total")))
-    known = phone_tariffs(daily.select("phone").distinct(), tariffs).withColumnRenamed("phone", "_phone")
-    valid = (F.col("phone") == F.col("_phone")) & (F.col("tariff.valid_from") <= F.col("day"))
-    priced = daily.join(known, valid, "left").groupBy("phone", "day", "total").agg(F.max("tariff")["price_per_mb"].alias("price"))
+    placed = save(longest_prefixes(daily, tariffs))
+    priced = placed.join(prefix_prices(placed.where("prefix is not null"), tariffs), ["prefix", "day"], "left")
     monthly = priced.groupBy("phone", F.trunc("day", "month").alias("month")).agg(
         F.sum("total").alias("total"), F.sum(F.when(F.col("price").isNull(), F.col("total")).otherwise(0)).alias("unrated"),
         F.sum(F.col("total").cast("decimal(19,0)") * F.col("price").cast("decimal(9,4)")).alias("_micros"))

@@ -44,6 +44,33 @@ def test_no_tariffs(spark):
     assert _owed(spark, [(0, "13", 5), (0, "", 7)], []) == [("13", 3, 5, 5, Decimal(0)), ("d", 3, 7, 7, Decimal(0))]
 
 
+def _most_rows(plan):
+    """The most rows that one step of a plan gave when it ran."""
+    metrics, steps = plan.metrics(), plan.children()
+    own = metrics.apply("numOutputRows").value() if metrics.contains("numOutputRows") else 0
+    return max([own, *(_most_rows(steps.apply(n)) for n in range(steps.size()))])
+
+
+def test_rows_do_not_multiply_with_the_tariffs_of_a_prefix(spark):
+    days, phones = range(25), ["1380", "1381", "1382"]
+    tariffs = _tariffs(spark, [(day, prefix, day, str(day)) for day in days for prefix in ("13", "138")])
+    lines = line_table(spark, [(phone, day, _record(day, phone, 1_000_000)) for phone in phones for day in days])
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan that ran is then the one that is asked for
+    try:
+        owed = charges(lines, tariffs)
+        assert {(r.phone, r.charge) for r in owed.collect()} == {(phone, Decimal(sum(days))) for phone in phones}
+        assert _most_rows(owed._jdf.queryExecution().executedPlan()) <= len(days) * len(phones) + tariffs.count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_shorter_prefix_until_the_longer_one_begins(spark):
+    tariffs = [(1, "", 0, "1"), (2, "1380", 3, "5"), (3, "13801", 0, "9"), (4, "13", 1, "2"), (5, "13", 4, "3")]
+    records = [(day, "1380", 1_000_000) for day in range(5)] + [(4, "2", 1_000_000)]
+    assert _owed(spark, records, tariffs) == [("1380", 3, 5_000_000, 0, Decimal(1 + 2 + 2 + 5 + 5)), ("2", 3, 1_000_000, 0, Decimal(1))]
+
+
 def test_job_sets_unused_lines_aside(spark, scratch):
     texts = [_record(0, "13", 2_000_000), "x\t13\td\t1\t1\t200", "short", _record(0, "13", "1a")]
     line_table(spark, [("a.log", n, text) for n, text in enumerate(texts)]).write.parquet(f"{scratch}/in")
