@@ -111,21 +111,17 @@ def mix_sources(
     )
     small = small.withColumns({
         "_rate": F.greatest(F.lit(0.0), F.least(F.lit(float(most)), left_rate)),
-        "_chunk": F.pmod(F.xxhash64("doc_id", "size"), F.ceil(F.col("_rows") / CHUNK_ROWS)),
+        # One key, null sources included, so that rows are shuffled once for their order and for the join.
+        "_chunk": F.struct("source", F.pmod(F.xxhash64("doc_id", "size"), F.ceil(F.col("_rows") / CHUNK_ROWS)).alias("number")),
     })
-    chunks = small.groupBy("source", "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("source").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.select(
-        F.col("source").alias("_of"), F.col("_chunk").alias("_of_chunk"),
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
-    )
+    chunks = small.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_chunk.source").orderBy("_chunk.number").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select("_chunk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     # Every other chunk runs from large to small, so sizes stay alike where two chunks meet.
-    by_size = Window.partitionBy("source", "_chunk").orderBy(
-        F.when(F.col("_chunk") % 2 == 0, F.col("size")).otherwise(-F.col("size")), "doc_id"
-    )
-    small = small.withColumn("_place", F.row_number().over(by_size)).join(
-        chunks, F.col("source").eqNullSafe(F.col("_of")) & (F.col("_chunk") == F.col("_of_chunk"))
+    by_size = Window.partitionBy("_chunk").orderBy(
+        F.when(F.col("_chunk.number") % 2 == 0, F.col("size")).otherwise(-F.col("size")), "doc_id"
     )
+    small = small.withColumn("_place", F.row_number().over(by_size)).join(chunks, "_chunk")
     small = _copies(small, F.col("_rate"), F.col("_place") + F.col("_before"), seed + 1)
     kept = [c for c in large.columns if c != "_rows"]
     return large.select(kept).unionByName(small.select(kept))

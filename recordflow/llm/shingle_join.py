@@ -37,6 +37,8 @@ from recordflow.operators.lineage import save
 WORDS = 4
 #: Counters of the table that tells rare shingles from frequent ones, and the rows it is summed in.
 COUNTERS, SLICES = 1 << 20, 64
+#: Bits that tell most documents whose texts are compared from the others.
+WANTED_BITS = 1 << 24
 #: Signatures before each one that tell whether two sets have met already.
 EARLIER = 8
 #: Signatures that are looked up at once, and in one bucket.
@@ -287,6 +289,17 @@ def _outline_distance(a: str, b: str) -> F.Column:
     return F.aggregate(F.sequence(F.lit(0), length - 1), F.lit(0), lambda n, k: n + F.bit_count(word(a, k).bitwiseXOR(word(b, k))))
 
 
+def _likely_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without nearly all rows whose ``doc_id, text_id`` are not in ``wanted``, told by a bitmap of fixed size."""
+    bit = F.pmod(F.xxhash64("doc_id", "text_id"), F.lit(WANTED_BITS))
+    bits = wanted.select(bit.alias("_bit")).groupBy(F.bitmap_bucket_number("_bit").alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("_bits"))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (place % 8).cast("int")) == 1
+    return docs.join(F.broadcast(bits), (F.bitmap_bucket_number(bit) == F.col("_part")) & is_set, "left_semi")
+
+
 def _alike(pairs: DataFrame, docs: DataFrame, samples: DataFrame, size: int, percent: int, classes: np.ndarray) -> DataFrame:
     """Those of the pairs ``src, dst`` of set ids whose sets are alike, by comparing the whole sets."""
     first, second = (samples.select(F.col("set_id").alias(end), F.struct("outline", "n").alias(name)) for end, name in (("src", "_a"), ("dst", "_b")))
@@ -314,8 +327,10 @@ def _alike(pairs: DataFrame, docs: DataFrame, samples: DataFrame, size: int, per
 
     wanted = pairs.select(F.col("src").alias("set_id")).union(pairs.select("dst")).distinct().join(samples.select("set_id", "sample"), "set_id")
     # Saved, so that its size is known before texts are shuffled for the join: a small table needs no shuffle.
-    wanted = save(wanted.select("set_id", "sample.*").withColumnsRenamed({"doc_id": "_doc_id", "text_id": "_text_id"}))
-    texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_id") == F.col("_text_id")))
+    wanted = save(wanted.select("set_id", "sample.*"))
+    few = _likely_among(docs, wanted)
+    wanted = wanted.withColumnsRenamed({"doc_id": "_doc_id", "text_id": "_text_id"})
+    texts = few.join(wanted, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_id") == F.col("_text_id")))
     found = save(texts.select("text", "set_id").mapInArrow(sets, "set_id bigint, shingles binary"))
     first = found.withColumnsRenamed({"set_id": "src", "shingles": "_a"})
     second = found.withColumnsRenamed({"set_id": "dst", "shingles": "_b"})
@@ -385,11 +400,13 @@ def keep_one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) ->
     found = save(similar_groups(docs, size, percent))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")
     first = found.where("group is not null").groupBy("group").agg(F.min(order).alias("_first")).select("_first.*")
-    first = first.select(F.col("doc_id").alias("_doc_id"), F.col("text_id").alias("_text_id"))
-    named = docs.withColumn("_text", F.xxhash64("text"))
-    kept = named.join(first, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_text") == F.col("_text_id")), "left_semi")
+    # Equal keys without nulls for both steps, so that texts are shuffled once.
+    name = {"_unnamed": F.col("doc_id").isNull(), "_id": F.coalesce("doc_id", F.lit(0))}
+    first = first.select(*[c.alias(k) for k, c in name.items()], F.col("text_id").alias("_text"))
     blank = ~F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    return kept.where(~blank).dropDuplicates(["doc_id", "_text"]).unionByName(named.where(blank)).select(docs.columns)
+    named = docs.where(~blank).withColumns(name | {"_text": F.xxhash64("text")})
+    kept = named.dropDuplicates(first.columns).join(first, first.columns, "left_semi")
+    return kept.select(docs.columns).unionByName(docs.where(blank))
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
